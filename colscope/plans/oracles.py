@@ -1,0 +1,7 @@
+"""Reference SQL (DuckDB dialect) for the jobs whose results SQL can state.
+
+Tables are views under their own names. Each statement is written
+independently of the Spark code and is used by the tests to check it.
+"""
+
+ORACLES: dict[str, str] = {}
