@@ -3,12 +3,16 @@
 For each column of a table the profile holds the row, null, distinct and
 empty-string counts, the null rate and, for numeric columns, the range.
 
-Exact distinct counts are the costly part. Putting several ``count(DISTINCT)``
-in one aggregate makes Spark expand every row once per column, so each column
-is profiled by its own branch instead: ``groupBy(value).count()`` (partially
-aggregated on the map side, so a hot value costs one row per task) followed by
-one small aggregate over the distinct values. Each branch reads only its own
-column from a columnar source; the branches are unioned into one plan.
+Exact distinct counts are the costly part. Several ``count(DISTINCT)`` in one
+aggregate make Spark copy every row once per column, and one aggregate per
+column means one scan and one shuffle per column. Instead the table is read
+once: every value is turned into a canonical text key (equal exactly when
+Spark's grouping says the values are equal) and the row is unpivoted into
+``(column, key, number)`` entries, which one ``groupBy(column, key)`` counts
+with map-side partial aggregation, so a value carried by a third of the rows
+costs one row per task. A second, tiny aggregate per column turns those counts
+into metrics. Nested columns (arrays, maps, structs) keep their own typed
+grouping so that their equality is Spark's.
 """
 
 from __future__ import annotations
@@ -20,8 +24,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from colscope.functions.columns import groupable, is_numeric, is_text, qcol
+from colscope.functions.columns import groupable, is_nested, is_numeric, is_text, qcol
 from colscope.functions.rates import pct
+from colscope.functions.text import value_text
 from colscope.functions.times import ts_literal
 from colscope.operators.common import with_scalars
 from colscope.schemas import PCT, PROFILE_COLUMNS, PROFILE_SCHEMA
@@ -31,72 +36,146 @@ def empty_profile(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([], PROFILE_SCHEMA)
 
 
-def _finish(metrics: DataFrame, table_name: str, column_name: str, data_type: str,
-            profiled_at: Column) -> DataFrame:
-    """Shape one column's metrics row into the profile schema."""
-    return metrics.select(
-        F.lit(table_name).alias("table_name"),
-        F.lit(column_name).alias("column_name"),
-        F.lit(data_type).alias("data_type"),
+def value_key(field: T.StructField) -> Column:
+    """Text that is equal exactly when two values of the column group together.
+
+    Doubles and floats: -0.0 is 0.0 and every NaN is 'NaN'. Timestamps use
+    their microseconds since the epoch (text in a local zone can repeat at a
+    clock change). Binary is base64. NULL stays NULL.
+    """
+    c, dtype = qcol(field.name), field.dataType
+    if isinstance(dtype, (T.DoubleType, T.FloatType)):
+        d = c.cast("double")
+        return F.when(d == 0, F.lit("0.0")).otherwise(d.cast("string"))
+    if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
+        return F.unix_micros(c.cast("timestamp")).cast("string") \
+            if isinstance(dtype, T.TimestampType) else c.cast("string")
+    if isinstance(dtype, T.BinaryType):
+        return F.base64(c)
+    if is_nested(dtype):
+        return F.to_json(groupable(c, dtype))
+    return c.cast("string")
+
+
+def _number(field: T.StructField) -> Column:
+    if is_numeric(field.dataType):
+        return qcol(field.name).cast("double")
+    return F.lit(None).cast("double")
+
+
+def long_value_counts(df: DataFrame, keys: tuple[str, ...] = (),
+                      with_text: bool = False) -> DataFrame:
+    """``(keys..., col, key, n, num[, text])``: rows per distinct value of every column.
+
+    ``col`` is the column's position, ``key`` its canonical value text (NULL
+    for NULL values) and ``num`` the value as a double for numeric columns.
+    With ``with_text`` the display text of the value is added as ``text``.
+    """
+    fields = [f for f in df.schema.fields if f.name not in keys]
+    positions = {f.name: i for i, f in enumerate(df.schema.fields)}
+    key_cols = [qcol(k) for k in keys]
+    extra = [F.max("text").alias("text")] if with_text else []
+    parts = []
+    scalar = [f for f in fields if not is_nested(f.dataType)]
+    if scalar:
+        entries = []
+        for f in scalar:
+            members = [F.lit(positions[f.name]).alias("col"), value_key(f).alias("key"),
+                       _number(f).alias("num")]
+            if with_text:
+                members.append(value_text(_normalized(f), f.dataType).alias("text"))
+            entries.append(F.struct(*members))
+        parts.append(df.select(*key_cols, F.inline(F.array(*entries)))
+                     .groupBy(*keys, "col", "key")
+                     .agg(F.count(F.lit(1)).alias("n"), F.max("num").alias("num"), *extra))
+    for f in fields:
+        if is_nested(f.dataType):
+            typed = df.select(*key_cols, groupable(qcol(f.name), f.dataType).alias("v")) \
+                .groupBy(*keys, "v").agg(F.count(F.lit(1)).alias("n"))
+            cols = [*keys, F.lit(positions[f.name]).alias("col"),
+                    F.to_json(F.col("v")).alias("key"), "n",
+                    F.lit(None).cast("double").alias("num")]
+            if with_text:
+                cols.append(F.to_json(F.col("v")).alias("text"))
+            parts.append(typed.select(*cols))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def _normalized(field: T.StructField) -> Column:
+    """The value with -0.0 shown as 0.0, as grouping treats them alike."""
+    c = qcol(field.name)
+    if isinstance(field.dataType, (T.DoubleType, T.FloatType)):
+        return F.when(c == 0, F.lit(0.0).cast(field.dataType)).otherwise(c)
+    return c
+
+
+def column_catalog(spark: SparkSession, schema: T.StructType,
+                   skip: tuple[str, ...] = ()) -> DataFrame:
+    """One row per column: position, name, type name and type class flags."""
+    rows = [(i, f.name, f.dataType.simpleString(), is_text(f.dataType), is_numeric(f.dataType))
+            for i, f in enumerate(schema.fields) if f.name not in skip]
+    return spark.createDataFrame(
+        rows, "col int, column_name string, data_type string, is_text boolean, "
+              "is_numeric boolean")
+
+
+def metrics_from_counts(counts: DataFrame, catalog: DataFrame,
+                        keys: tuple[str, ...] = ()) -> DataFrame:
+    """Per-column metrics from long value counts, with names and types attached.
+
+    The catalog is one row per column of the schema, so broadcasting it is
+    bounded by the schema, not the data.
+    """
+    k = F.col("key")
+    per_col = counts.groupBy(*keys, "col").agg(
+        F.sum("n").alias("row_count"),
+        F.coalesce(F.sum(F.when(k.isNull(), F.col("n"))), F.lit(0)).alias("null_count"),
+        F.count(k).alias("distinct_count"),
+        F.min("num").alias("min_value"), F.max("num").alias("max_value"),
+        F.coalesce(F.sum(F.when(k == "", F.col("n"))), F.lit(0)).alias("empties"))
+    joined = per_col.join(F.broadcast(catalog), "col", "inner")
+    return joined.select(
+        *keys, "col", "column_name", "data_type",
         F.col("row_count").cast("long").alias("row_count"),
         F.col("null_count").cast("long").alias("null_count"),
         pct(F.col("null_count"), F.col("row_count")).cast(PCT).alias("null_pct"),
         F.col("distinct_count").cast("long").alias("distinct_count"),
-        F.col("min_value").cast("double").alias("min_value"),
-        F.col("max_value").cast("double").alias("max_value"),
-        F.col("empty_string_count").cast("long").alias("empty_string_count"),
-        profiled_at.alias("profiled_at"),
-    )
-
-
-def _value_metrics(counts: DataFrame, dtype: T.DataType,
-                   keys: tuple[str, ...] = ()) -> DataFrame:
-    """Metrics of one column from its ``(keys..., v, n)`` value counts."""
-    v, n = F.col("v"), F.col("n")
-    numeric = is_numeric(dtype)
-    grouped = counts.groupBy(*keys) if keys else counts
-    return grouped.agg(
-        F.coalesce(F.sum(n), F.lit(0)).alias("row_count"),
-        F.coalesce(F.sum(F.when(v.isNull(), n)), F.lit(0)).alias("null_count"),
-        F.count(v).alias("distinct_count"),
-        (F.min(v.cast("double")) if numeric else F.lit(None).cast("double")).alias("min_value"),
-        (F.max(v.cast("double")) if numeric else F.lit(None).cast("double")).alias("max_value"),
-        (F.coalesce(F.sum(F.when(v == "", n)), F.lit(0)) if is_text(dtype)
-         else F.lit(0)).alias("empty_string_count"),
-    )
-
-
-def column_value_counts(df: DataFrame, field: T.StructField,
-                        keys: tuple[str, ...] = ()) -> DataFrame:
-    """``(keys..., v, n)``: each distinct value of one column (NULL included)
-    within each key group, with its number of rows."""
-    return (df.select(*[qcol(k) for k in keys],
-                      groupable(qcol(field.name), field.dataType).alias("v"))
-            .groupBy(*keys, "v").agg(F.count(F.lit(1)).alias("n")))
+        F.when(F.col("is_numeric"), F.col("min_value")).alias("min_value"),
+        F.when(F.col("is_numeric"), F.col("max_value")).alias("max_value"),
+        F.when(F.col("is_text"), F.col("empties")).otherwise(F.lit(0))
+        .cast("long").alias("empty_string_count"))
 
 
 def profile_table(df: DataFrame, table_name: str,
                   profiled_at: dt.datetime | str) -> DataFrame:
     """Exact profile of every column of ``df``, one row per column in schema order."""
     spark = df.sparkSession
-    at = ts_literal(profiled_at)
-    branches = []
-    for field in df.schema.fields:
-        metrics = _value_metrics(column_value_counts(df, field), field.dataType)
-        branches.append(_finish(metrics, table_name, field.name,
-                                field.dataType.simpleString(), at))
-    if not branches:
+    if not df.schema.fields:
         return empty_profile(spark)
-    return reduce(DataFrame.unionByName, branches)
+    catalog = column_catalog(spark, df.schema)
+    metrics = metrics_from_counts(long_value_counts(df), catalog)
+    # An empty table has no value counts at all: its columns come from the catalog.
+    full = catalog.join(metrics.drop("column_name", "data_type"), "col", "left")
+    return full.orderBy("col").select(
+        F.lit(table_name).alias("table_name"), "column_name", "data_type",
+        F.coalesce("row_count", F.lit(0)).cast("long").alias("row_count"),
+        F.coalesce("null_count", F.lit(0)).cast("long").alias("null_count"),
+        "null_pct",
+        F.coalesce("distinct_count", F.lit(0)).cast("long").alias("distinct_count"),
+        "min_value", "max_value",
+        F.coalesce("empty_string_count", F.lit(0)).cast("long").alias("empty_string_count"),
+        ts_literal(profiled_at).alias("profiled_at"))
 
 
 def profile_table_approx(df: DataFrame, table_name: str, profiled_at: dt.datetime | str,
-                         rsd: float = 0.02) -> DataFrame:
-    """Profile with HyperLogLog++ distinct counts, in a single aggregate.
+                         lg_config_k: int = 14) -> DataFrame:
+    """Profile with HyperLogLog distinct counts, in a single aggregate.
 
     Every metric of every column comes from one scan and one aggregation with
-    map-side partial results, so no value-level shuffle happens at all; only
-    the distinct counts are estimates (relative standard deviation ``rsd``).
+    map-side partial results (per-task sketches are merged), so no value-level
+    shuffle happens at all. Only the distinct counts are estimates: sketches
+    of ``2**lg_config_k`` buckets over the canonical value keys, about 0.8%
+    standard error at the default and exact for small counts.
     """
     spark = df.sparkSession
     fields = df.schema.fields
@@ -106,7 +185,8 @@ def profile_table_approx(df: DataFrame, table_name: str, profiled_at: dt.datetim
     for i, field in enumerate(fields):
         c = groupable(qcol(field.name), field.dataType)
         aggs.append(F.count(c).alias(f"nn{i}"))
-        aggs.append(F.approx_count_distinct(c, rsd).alias(f"dc{i}"))
+        aggs.append(F.hll_sketch_estimate(F.hll_sketch_agg(value_key(field), lg_config_k))
+                    .alias(f"dc{i}"))
         if is_numeric(field.dataType):
             aggs.append(F.min(c.cast("double")).alias(f"mn{i}"))
             aggs.append(F.max(c.cast("double")).alias(f"mx{i}"))
@@ -128,46 +208,30 @@ def profile_table_approx(df: DataFrame, table_name: str, profiled_at: dt.datetim
             .alias("empty_string_count"),
         ))
     rows = wide.select(F.inline(F.array(*entries)))
-    return _shape_inline(rows, table_name, ts_literal(profiled_at))
-
-
-def _shape_inline(rows: DataFrame, table_name: str, at: Column) -> DataFrame:
     return rows.select(
-        F.lit(table_name).alias("table_name"),
-        "column_name", "data_type",
+        F.lit(table_name).alias("table_name"), "column_name", "data_type",
         F.col("row_count").cast("long").alias("row_count"),
         F.col("null_count").cast("long").alias("null_count"),
         pct(F.col("null_count"), F.col("row_count")).cast(PCT).alias("null_pct"),
         F.col("distinct_count").cast("long").alias("distinct_count"),
         "min_value", "max_value",
         F.col("empty_string_count").cast("long").alias("empty_string_count"),
-        at.alias("profiled_at"),
-    )
+        ts_literal(profiled_at).alias("profiled_at"))
 
 
 def profile_by_key(df: DataFrame, key: Column, key_name: str) -> DataFrame:
     """Profile every column separately within each value of ``key``.
 
-    Returns ``key_name, column_name`` and the metric columns (no table name or
-    run time): the per-group series that a daily profile needs. NULL keys form
-    one group.
+    Returns ``key_name, column_name`` and the metric columns: the per-group
+    series that a daily profile needs. NULL keys form one group.
     """
-    keyed = df.withColumn(key_name, key)
-    branches = []
-    for field in df.schema.fields:
-        counts = column_value_counts(keyed, field, keys=(key_name,))
-        m = _value_metrics(counts, field.dataType, keys=(key_name,))
-        branches.append(m.select(
-            F.col(key_name),
-            F.lit(field.name).alias("column_name"),
-            F.col("row_count").cast("long").alias("row_count"),
-            F.col("null_count").cast("long").alias("null_count"),
-            pct(F.col("null_count"), F.col("row_count")).cast(PCT).alias("null_pct"),
-            F.col("distinct_count").cast("long").alias("distinct_count"),
-            "min_value", "max_value",
-            F.col("empty_string_count").cast("long").alias("empty_string_count"),
-        ))
-    return reduce(DataFrame.unionByName, branches)
+    spark = df.sparkSession
+    keyed = df.select(key.alias(key_name), *[qcol(c) for c in df.columns])
+    catalog = column_catalog(spark, keyed.schema, skip=(key_name,))
+    metrics = metrics_from_counts(long_value_counts(keyed, keys=(key_name,)), catalog,
+                                  keys=(key_name,))
+    return metrics.select(key_name, "column_name", "row_count", "null_count", "null_pct",
+                          "distinct_count", "min_value", "max_value", "empty_string_count")
 
 
 def profile_sampled(df: DataFrame, table_name: str, fraction: float = 0.1,
@@ -179,35 +243,33 @@ def profile_sampled(df: DataFrame, table_name: str, fraction: float = 0.1,
     uniqueness is claimed: a sample cannot prove that a value never repeats.
     """
     spark = df.sparkSession
-    fields = df.schema.fields
-    if not fields:
+    if not df.schema.fields:
         return spark.createDataFrame([], _SAMPLED_SCHEMA)
-    kept = F.rand(seed) < F.lit(fraction)
-    marked = df.withColumn("__kept", kept)
+    marked = df.withColumn("__kept", F.rand(seed) < F.lit(fraction))
     rows = marked.agg(F.count(F.lit(1)).alias("row_count"),
                       F.count_if(F.col("__kept")).alias("sample_rows"))
     sample = marked.where(F.col("__kept")).drop("__kept")
-    branches = []
-    for field in fields:
-        m = _value_metrics(column_value_counts(sample, field), field.dataType)
-        branches.append(m.select(
-            F.lit(field.name).alias("column_name"),
-            F.lit(field.dataType.simpleString()).alias("data_type"),
-            pct(F.col("null_count"), F.col("row_count")).cast(PCT).alias("null_pct"),
-            F.col("distinct_count").cast("long").alias("distinct_count"),
-            "min_value", "max_value",
-            (pct(F.col("empty_string_count"), F.col("row_count") - F.col("null_count"))
-             if is_text(field.dataType) else
-             F.when(F.col("row_count") > F.col("null_count"), F.lit(0)))
-            .cast(PCT).alias("empty_string_pct"),
-        ))
-    per_column = reduce(DataFrame.unionByName, branches)
-    return with_scalars(per_column, rows).select(
+    catalog = column_catalog(spark, df.schema)
+    m = metrics_from_counts(long_value_counts(sample), catalog)
+    full = catalog.join(m.drop("column_name", "data_type"), "col", "left")
+    non_null = F.col("m_rows") - F.col("m_nulls")
+    per_column = full.select(
+        "col", "column_name", "data_type", "is_text",
+        F.coalesce("row_count", F.lit(0)).alias("m_rows"),
+        F.coalesce("null_count", F.lit(0)).alias("m_nulls"),
+        F.coalesce("distinct_count", F.lit(0)).alias("distinct_count"),
+        "min_value", "max_value",
+        F.coalesce("empty_string_count", F.lit(0)).alias("m_empty"))
+    out = with_scalars(per_column, rows)
+    return out.orderBy("col").select(
         F.lit(table_name).alias("table_name"), "column_name", "data_type",
         F.col("row_count").cast("long").alias("row_count"),
         F.col("sample_rows").cast("long").alias("sample_rows"),
         F.lit(float(fraction)).alias("sample_fraction"),
-        "null_pct", "distinct_count", "min_value", "max_value", "empty_string_pct")
+        pct(F.col("m_nulls"), F.col("m_rows")).cast(PCT).alias("null_pct"),
+        F.col("distinct_count").cast("long"), "min_value", "max_value",
+        F.when(F.col("is_text"), pct(F.col("m_empty"), non_null))
+        .otherwise(F.when(non_null > 0, F.lit(0))).cast(PCT).alias("empty_string_pct"))
 
 
 _SAMPLED_SCHEMA = T.StructType([

@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 
 from colscope.functions.columns import groupable, is_nested, qcol
 from colscope.functions.text import value_text
+from colscope.operators.profile import column_catalog, long_value_counts
 
 TOP_SCHEMA = T.StructType([
     T.StructField("table_name", T.StringType()),
@@ -65,10 +66,12 @@ def top_values(df: DataFrame, table_name: str, k: int = 20, salt_buckets: int =
     fields = [f for f in df.schema.fields if columns is None or f.name in columns]
     if not fields:
         return df.sparkSession.createDataFrame([], TOP_SCHEMA)
-    parts = [_column_counts(df, f).select(F.lit(f.name).alias("column_name"),
-                                          _text_of(f).alias("value"), "value_count")
-             for f in fields]
-    ranked = rank_top(reduce(DataFrame.unionByName, parts), k, salt_buckets)
+    picked = df.select(*[qcol(f.name) for f in fields])
+    catalog = column_catalog(df.sparkSession, picked.schema).select("col", "column_name")
+    counts = long_value_counts(picked, with_text=True).where(F.col("key").isNotNull())
+    named = counts.join(F.broadcast(catalog), "col").select(
+        "column_name", F.col("text").alias("value"), F.col("n").alias("value_count"))
+    ranked = rank_top(named, k, salt_buckets)
     return ranked.select(F.lit(table_name).alias("table_name"), "column_name",
                          F.col("value_rank").cast("int"), "value",
                          F.col("value_count").cast("long"))

@@ -13,7 +13,7 @@ from colscope.functions.columns import groupable, is_numeric, is_text, qcol
 from colscope.functions.rates import pct
 from colscope.functions.times import ts_literal
 from colscope.operators import drift
-from colscope.operators.profile import profile_table
+from colscope.operators.profile import column_catalog, long_value_counts, profile_table
 from colscope.operators.snapshots import baseline_profile, latest_profile
 from colscope.plans.history_checks import replay_history
 from colscope.schemas import PCT, PROFILE_COLUMNS
@@ -22,17 +22,24 @@ from colscope.sources.history import read_history, store_snapshot
 from colscope.sources.tables import read_table
 
 
-def snapshot_drift(df: DataFrame, table_name: str, time_column: str, cutoff, current_at) -> DataFrame:
-    """Catch-all drift between the rows loaded before ``cutoff`` and all rows."""
+def snapshot_drift(df: DataFrame, table_name: str, time_column: str, cutoff, current_at,
+                   history_path: str) -> DataFrame:
+    """Catch-all drift between the rows loaded before ``cutoff`` and all rows.
+
+    Both states are profiled into the history first, so the comparison reads
+    stored profiles and never rescans the table.
+    """
     before = df.where(qcol(time_column).isNotNull() & (qcol(time_column) < ts_literal(cutoff)))
-    history = profile_table(before, table_name, cutoff).unionByName(
-        profile_table(df, table_name, current_at))
+    store_snapshot(profile_table(before, table_name, cutoff), history_path)
+    store_snapshot(profile_table(df, table_name, current_at), history_path)
+    history = read_history(df.sparkSession, history_path)
     return drift.compare_snapshots(latest_profile(history), baseline_profile(history))
 
 
 def snapshot_drift_orders(spark: SparkSession, folder: str) -> DataFrame:
     return snapshot_drift(read_table(spark, folder, "customer_orders"), "customer_orders",
-                          "created_at", "2024-05-01 00:00:00", "2024-07-01 00:00:00")
+                          "created_at", "2024-05-01 00:00:00", "2024-07-01 00:00:00",
+                          run_dir(spark, "snapshot_history"))
 
 
 def cumulative_daily_profiles(df: DataFrame, table_name: str, time_column: str,
@@ -51,41 +58,40 @@ def cumulative_daily_profiles(df: DataFrame, table_name: str, time_column: str,
     entry = F.greatest(F.date_add(F.to_date(qcol(time_column)), 1), d0)
     rows = df.where(qcol(time_column).isNotNull()).withColumn("__entry", entry) \
         .where(F.col("__entry") <= d1)
-    days = spark.range(1).select(F.explode(F.sequence(d0, d1)).alias("day"))
-    parts = []
-    for field in df.schema.fields:
-        v = groupable(qcol(field.name), field.dataType)
-        counted = rows.select(F.col("__entry").alias("day"), v.alias("v")) \
-            .groupBy("day", "v").agg(F.count(F.lit(1)).alias("n"))
-        numeric = is_numeric(field.dataType)
-        added = counted.groupBy("day").agg(
-            F.sum("n").alias("rows"),
-            F.sum(F.when(F.col("v").isNull(), F.col("n")).otherwise(0)).alias("nulls"),
-            (F.sum(F.when(F.col("v") == "", F.col("n")).otherwise(0)) if is_text(field.dataType)
-             else F.lit(0)).alias("empties"),
-            (F.min(F.col("v").cast("double")) if numeric else F.lit(None).cast("double")).alias("lo"),
-            (F.max(F.col("v").cast("double")) if numeric else F.lit(None).cast("double")).alias("hi"))
-        firsts = counted.where(F.col("v").isNotNull()).groupBy("v").agg(
-            F.min("day").alias("day")).groupBy("day").agg(F.count(F.lit(1)).alias("new_values"))
-        per_day = days.join(added, "day", "left").join(firsts, "day", "left")
-        w = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        running = per_day.select(
-            "day",
-            F.sum(F.coalesce("rows", F.lit(0))).over(w).alias("row_count"),
-            F.sum(F.coalesce("nulls", F.lit(0))).over(w).alias("null_count"),
-            F.sum(F.coalesce("new_values", F.lit(0))).over(w).alias("distinct_count"),
-            F.min("lo").over(w).alias("min_value"),
-            F.max("hi").over(w).alias("max_value"),
-            F.sum(F.coalesce("empties", F.lit(0))).over(w).alias("empty_string_count"))
-        parts.append(running.select(
-            F.lit(table_name).alias("table_name"), F.lit(field.name).alias("column_name"),
-            F.lit(field.dataType.simpleString()).alias("data_type"),
-            F.col("row_count").cast("long"), F.col("null_count").cast("long"),
-            pct(F.col("null_count"), F.col("row_count")).cast(PCT).alias("null_pct"),
-            F.col("distinct_count").cast("long"), "min_value", "max_value",
-            F.col("empty_string_count").cast("long"),
-            F.col("day").cast("timestamp").alias("profiled_at")))
-    return reduce(DataFrame.unionByName, parts).select(*PROFILE_COLUMNS)
+    rows = rows.select(F.col("__entry").alias("day"), *[qcol(c) for c in df.columns])
+    counts = long_value_counts(rows, keys=("day",))
+    k = F.col("key")
+    added = counts.groupBy("col", "day").agg(
+        F.sum("n").alias("rows"),
+        F.sum(F.when(k.isNull(), F.col("n")).otherwise(0)).alias("nulls"),
+        F.sum(F.when(k == "", F.col("n")).otherwise(0)).alias("empties"),
+        F.min("num").alias("lo"), F.max("num").alias("hi"))
+    firsts = counts.where(k.isNotNull()).groupBy("col", "key").agg(F.min("day").alias("day")) \
+        .groupBy("col", "day").agg(F.count(F.lit(1)).alias("new_values"))
+    catalog = column_catalog(spark, rows.schema, skip=("day",))
+    # One row per column and day: bounded by the schema and the date range.
+    grid = catalog.withColumn("day", F.explode(F.sequence(d0, d1)))
+    per_day = grid.join(added, ["col", "day"], "left").join(firsts, ["col", "day"], "left")
+    w = Window.partitionBy("col").orderBy("day").rowsBetween(Window.unboundedPreceding,
+                                                              Window.currentRow)
+    running = per_day.select(
+        "col", "day", "column_name", "data_type", "is_text", "is_numeric",
+        F.sum(F.coalesce("rows", F.lit(0))).over(w).alias("row_count"),
+        F.sum(F.coalesce("nulls", F.lit(0))).over(w).alias("null_count"),
+        F.sum(F.coalesce("new_values", F.lit(0))).over(w).alias("distinct_count"),
+        F.min("lo").over(w).alias("min_value"),
+        F.max("hi").over(w).alias("max_value"),
+        F.sum(F.coalesce("empties", F.lit(0))).over(w).alias("empty_string_count"))
+    return running.select(
+        F.lit(table_name).alias("table_name"), "column_name", "data_type",
+        F.col("row_count").cast("long"), F.col("null_count").cast("long"),
+        pct(F.col("null_count"), F.col("row_count")).cast(PCT).alias("null_pct"),
+        F.col("distinct_count").cast("long"),
+        F.when(F.col("is_numeric"), F.col("min_value")).alias("min_value"),
+        F.when(F.col("is_numeric"), F.col("max_value")).alias("max_value"),
+        F.when(F.col("is_text"), F.col("empty_string_count")).otherwise(F.lit(0))
+        .cast("long").alias("empty_string_count"),
+        F.col("day").cast("timestamp").alias("profiled_at"))
 
 
 def daily_drift(df: DataFrame, table_name: str, time_column: str, first_day: dt.date,

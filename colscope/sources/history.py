@@ -1,16 +1,25 @@
 """The stored profile history.
 
-Snapshots are stored as parquet partitioned by run time and table, and are
-written with dynamic partition overwrite: storing a snapshot replaces exactly
-the (run, table) partitions it covers. A retry or a rerun with the same run
-time therefore leaves one row per key, and since Spark stages the files of a
-job and moves partitions only when the job commits, a stopped write leaves
-the previous partitions untouched. The history is read back with an explicit
-schema, so partition values are never re-inferred.
+The history is parquet partitioned by run time, one partition per run.
+Storing a snapshot replaces exactly the rows whose (table, column, run time)
+the snapshot holds and keeps every other row, copies included:
+
+1. the stored partitions of the snapshot's runs are read (partition pruning
+   keeps this to those runs) and rows whose key the snapshot holds dropped;
+2. the merged rows are staged as parquet under the history folder;
+3. the staged runs replace their partitions with dynamic partition overwrite.
+
+Spark stages a job's files and moves partitions only at job commit, so a
+stopped write leaves the previous partitions in place and a rerun of the same
+snapshot yields the same history. One writer per history is assumed. The
+history is read back with an explicit schema, so partition values are never
+re-inferred.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -18,34 +27,53 @@ from pyspark.sql import types as T
 from colscope.schemas import PROFILE_COLUMNS, PROFILE_SCHEMA
 
 RUN_PART = "run_id"
-TABLE_PART = "table_key"
-_STORED_SCHEMA = T.StructType(PROFILE_SCHEMA.fields + [
-    T.StructField(RUN_PART, T.StringType()), T.StructField(TABLE_PART, T.StringType())])
+KEY = ["table_name", "column_name", "profiled_at"]
+_STORED_SCHEMA = T.StructType(PROFILE_SCHEMA.fields + [T.StructField(RUN_PART, T.StringType())])
 
 
-def _partitioned(profile: DataFrame) -> DataFrame:
-    return profile.select(*PROFILE_COLUMNS).withColumns({
-        RUN_PART: F.date_format(F.col("profiled_at"), "yyyyMMdd'T'HHmmss.SSSSSS"),
-        # Table names may hold any character; partition folders use a digest.
-        TABLE_PART: F.substring(F.sha2(F.col("table_name"), 256), 1, 16),
-    })
+def _run_id(col):
+    return F.date_format(col, "yyyyMMdd'T'HHmmss.SSSSSS")
 
 
-def store_snapshot(profile: DataFrame, history_path: str) -> None:
-    """Add a snapshot, replacing rows already stored for its (run, table) pairs."""
-    (_partitioned(profile).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy(RUN_PART, TABLE_PART).parquet(history_path))
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+    p, fs = _fs(spark, path)
+    return fs.exists(p)
+
+
+def _write_runs(rows: DataFrame, history_path: str) -> None:
+    (rows.repartition(RUN_PART).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic")
+     .partitionBy(RUN_PART).parquet(history_path))
+
+
+def store_snapshot(profile: DataFrame, history_path: str) -> None:
+    """Add a snapshot, replacing stored rows with the same (table, column, run time)."""
+    spark = profile.sparkSession
+    snap = profile.select(*PROFILE_COLUMNS).withColumn(RUN_PART, _run_id(F.col("profiled_at")))
+    if not _exists(spark, history_path):
+        _write_runs(snap, history_path)
+        return
+    runs = snap.select(RUN_PART).distinct()
+    stored = spark.read.schema(_STORED_SCHEMA).parquet(history_path) \
+        .join(runs, RUN_PART, "left_semi")
+    kept = stored.join(snap.select(*KEY).distinct(), KEY, "left_anti")
+    staging = f"{history_path}/_staging_{uuid.uuid4().hex}"
+    kept.unionByName(snap).write.parquet(staging)
+    try:
+        _write_runs(spark.read.schema(_STORED_SCHEMA).parquet(staging), history_path)
+    finally:
+        p, fs = _fs(spark, staging)
+        fs.delete(p, True)
 
 
 def stored_runs(spark: SparkSession, history_path: str) -> DataFrame:
-    """Distinct run times already stored (read from partition values only)."""
+    """Distinct run times already stored."""
     return read_history(spark, history_path).select("profiled_at").distinct()
 
 

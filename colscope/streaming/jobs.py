@@ -14,7 +14,8 @@ from colscope.functions.rates import pct
 from colscope.functions.times import ts_literal
 from colscope.operators import drift
 from colscope.operators.checks import distinct_keys
-from colscope.operators.profile import profile_table
+from colscope.operators.profile import (column_catalog, long_value_counts, metrics_from_counts,
+                                        profile_table)
 from colscope.operators.snapshots import dedupe_history
 from colscope.schemas import PCT, PROFILE_COLUMNS
 from colscope.sources.findings_files import typed_findings
@@ -36,56 +37,27 @@ def _run(stream: DataFrame, checkpoint: str, handler=None, sink_path: str | None
         raise query.exception()
 
 
-def _value_key(field: T.StructField) -> Column:
-    """Text that is equal exactly when two values of the column are equal."""
-    c, dtype = qcol(field.name), field.dataType
-    if isinstance(dtype, (T.DoubleType, T.FloatType)):
-        d = c.cast("double")
-        return F.when(d == 0, F.lit("0.0")).otherwise(d.cast("string"))
-    if isinstance(dtype, T.BinaryType):
-        return F.base64(c)
-    if isinstance(dtype, (T.ArrayType, T.MapType, T.StructType, T.VariantType)):
-        return F.to_json(groupable(c, dtype))
-    return c.cast("string")
-
-
 def value_partials(batch: DataFrame) -> DataFrame:
-    """``(column_name, key, num, n)``: each column's value counts in a batch."""
-    parts = []
-    for field in batch.schema.fields:
-        num = qcol(field.name).cast("double") if is_numeric(field.dataType) \
-            else F.lit(None).cast("double")
-        parts.append(batch.select(F.lit(field.name).alias("column_name"),
-                                  _value_key(field).alias("key"), num.alias("num"))
-                     .groupBy("column_name", "key").agg(F.count(F.lit(1)).alias("n"),
-                                                        F.max("num").alias("num")))
-    return reduce(DataFrame.unionByName, parts)
+    """``(col, key, n, num)``: each column's value counts in one micro-batch."""
+    return long_value_counts(batch)
 
 
 def profile_from_partials(partials: DataFrame, schema: T.StructType, table_name: str,
                           profiled_at) -> DataFrame:
     """Merge value partials of all batches into the eleven-column profile."""
-    merged = partials.groupBy("column_name", "key").agg(F.sum("n").alias("n"),
-                                                        F.max("num").alias("num"))
-    types = partials.sparkSession.createDataFrame(
-        [(f.name, f.dataType.simpleString(), is_text(f.dataType), i)
-         for i, f in enumerate(schema.fields)],
-        "column_name string, data_type string, is_text boolean, position int")
-    per_col = merged.groupBy("column_name").agg(
-        F.sum("n").alias("row_count"),
-        F.coalesce(F.sum(F.when(F.col("key").isNull(), F.col("n"))), F.lit(0)).alias("null_count"),
-        F.count("key").alias("distinct_count"),
-        F.min("num").alias("min_value"), F.max("num").alias("max_value"),
-        F.coalesce(F.sum(F.when(F.col("key") == "", F.col("n"))), F.lit(0)).alias("empties"))
-    return types.join(per_col, "column_name", "left").orderBy("position").select(
+    spark = partials.sparkSession
+    merged = partials.groupBy("col", "key").agg(F.sum("n").alias("n"), F.max("num").alias("num"))
+    catalog = column_catalog(spark, schema)
+    metrics = metrics_from_counts(merged, catalog)
+    full = catalog.join(metrics.drop("column_name", "data_type"), "col", "left")
+    return full.orderBy("col").select(
         F.lit(table_name).alias("table_name"), "column_name", "data_type",
         F.coalesce("row_count", F.lit(0)).cast("long").alias("row_count"),
         F.coalesce("null_count", F.lit(0)).cast("long").alias("null_count"),
-        pct(F.col("null_count"), F.col("row_count")).cast(PCT).alias("null_pct"),
+        "null_pct",
         F.coalesce("distinct_count", F.lit(0)).cast("long").alias("distinct_count"),
         "min_value", "max_value",
-        F.when(F.col("is_text"), F.coalesce("empties", F.lit(0))).otherwise(F.lit(0))
-        .cast("long").alias("empty_string_count"),
+        F.coalesce("empty_string_count", F.lit(0)).cast("long").alias("empty_string_count"),
         ts_literal(profiled_at).alias("profiled_at"))
 
 
