@@ -22,7 +22,8 @@ def _plain_double_text(col: Column) -> Column:
     Spark prints doubles from 1e7 up and below 1e-3 with an exponent
     (``1.0E7``); this rewrites exponents from -4 to 15 in plain form
     (``10000000.0``, ``0.0001``) and keeps larger or smaller magnitudes in
-    exponent form as ``1e+16`` / ``1e-05``.
+    exponent form as ``1e+16`` / ``1e-05``. NaN and infinities print as
+    ``nan``, ``inf`` and ``-inf``.
     """
     s = col.cast("string")
     m = r"^(-?)(\d)\.(\d+)E(-?\d+)$"
@@ -44,7 +45,11 @@ def _plain_double_text(col: Column) -> Column:
     sci_form = F.concat(sign, sci_mant, F.lit("e"),
                         F.when(exp < 0, F.lit("-")).otherwise(F.lit("+")),
                         F.lpad(F.abs(exp).cast("string"), 2, "0"))
-    return (F.when(~s.rlike(m), s)
+    special = (F.when(F.isnan(col), F.lit("nan"))
+               .when(col == F.lit(float("inf")), F.lit("inf"))
+               .when(col == F.lit(float("-inf")), F.lit("-inf")))
+    return (F.when(special.isNotNull(), special)
+            .when(~s.rlike(m), s)
             .when((exp >= 0) & (exp < 16), pos_form)
             .when((exp < 0) & (exp >= -4), neg_form)
             .otherwise(sci_form))

@@ -324,3 +324,29 @@ FROM c FULL OUTER JOIN b
   ON c.table_name = b.table_name AND c.column_name = b.column_name AND c.run_at = b.run_at
 WHERE c.data_type IS NULL OR b.data_type IS NULL OR c.data_type <> b.data_type
 """
+
+SUGGEST_CHECKS_FROM_HISTORY_SQL = _PAIR + """,
+x AS (SELECT c.*, b.null_pct AS b_null_pct,
+             c.row_count > 0 AND c.null_count = 0 AND c.distinct_count = c.row_count AS is_key,
+             CASE WHEN c.row_count - c.null_count > 0 THEN
+               (20000 * c.empty_string_count + (c.row_count - c.null_count))
+               // (2 * (c.row_count - c.null_count)) END AS empty_cents
+      FROM c LEFT JOIN b USING (table_name, column_name)),
+r AS (
+  SELECT table_name, column_name, 1 AS k, 'unique' AS check_name, NULL AS bp, NULL AS tm,
+         NULL AS mp FROM x WHERE is_key
+  UNION ALL SELECT table_name, column_name, 2, 'not_null', NULL, NULL, NULL FROM x WHERE is_key
+  UNION ALL SELECT table_name, column_name, 3, 'not_null', NULL, NULL, NULL FROM x
+    WHERE NOT is_key AND null_count = 0 AND row_count > 0
+  UNION ALL SELECT table_name, column_name, 4, 'no_null_drift', b_null_pct, 3, NULL FROM x
+    WHERE NOT is_key AND b_null_pct > 0 AND null_pct > 0
+  UNION ALL SELECT table_name, column_name, 5, 'no_empty_strings', NULL, NULL,
+         greatest(30, round_even(2 * empty_cents / 100.0, 0)) FROM x
+    WHERE NOT is_key AND empty_cents > 0)
+SELECT table_name, column_name, check_name,
+       CAST(row_number() OVER (PARTITION BY table_name, column_name ORDER BY k) AS INTEGER)
+         AS position,
+       CAST(bp AS DECIMAL(5,2)) AS baseline_pct, CAST(tm AS DECIMAL(5,2)) AS threshold_multiplier,
+       CAST(mp AS DECIMAL(5,2)) AS max_pct
+FROM r
+"""

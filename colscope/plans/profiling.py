@@ -104,3 +104,65 @@ def profile_jdbc_table(spark: SparkSession, url: str, table: str, partition_colu
         df = lower_case_columns(df)
     df.write.mode("overwrite").parquet(staging_path)
     return profile_table(spark.read.parquet(staging_path), table_name, profiled_at)
+
+
+# Reference SQL (DuckDB) for the profiling jobs. Columns are listed with their
+# Spark type names and kind: 'num' gets a range, 'text' an empty-string count.
+ORDERS_COLUMNS = [("id", "bigint", "num"), ("customer_id", "bigint", "num"),
+                  ("amount", "double", "num"), ("status", "string", "text"),
+                  ("email", "string", "text"), ("note", "string", "text"),
+                  ("created_at", "timestamp", "other")]
+CUSTOMERS_COLUMNS = [("id", "bigint", "num"), ("name", "string", "text"),
+                     ("email", "string", "text"), ("phone", "string", "text"),
+                     ("signup_source", "string", "text"), ("created_at", "timestamp", "other")]
+READINGS_COLUMNS = [
+    ("reading_id", "bigint", "num"), ("device_id", "bigint", "num"),
+    ("ts", "timestamp_ntz", "other"), ("reading_date", "date", "other"),
+    ("temperature", "float", "num"), ("humidity", "decimal(7,3)", "num"),
+    ("pressure_hpa", "double", "num"), ("battery_pct", "smallint", "num"),
+    ("signal_dbm", "tinyint", "num"), ("is_online", "boolean", "other"),
+    ("firmware", "string", "text"), ("payload", "binary", "other"),
+    ("tags", "array<string>", "other"), ("location", "struct<lat:double,lon:double>", "other"),
+    ("sample_mode", "int", "num"), ("zone_code", "string", "text"),
+    ("duty_ratio", "double", "num"), ("size_mm", "int", "num"),
+    ("legacy_code", "string", "text"), ("schema_version", "int", "num"),
+    ("counter", "bigint", "num")]
+
+
+def _rate_sql(num: str, den: str) -> str:
+    return (f"CASE WHEN {den} > 0 THEN CAST(((20000 * ({num}) + ({den})) // (2 * ({den})))"
+            f" / 100.0 AS DECIMAL(5,2)) END")
+
+
+def column_profile_sql(table: str, columns, source: str | None = None,
+                       at: str = "2024-07-01 00:00:00", group: str | None = None) -> str:
+    """One SELECT per column, joined by UNION ALL, for the eleven-column profile."""
+    parts = []
+    for name, dtype, kind in columns:
+        c = f'"{name}"'
+        rng = (f"CAST(min({c}) AS DOUBLE), CAST(max({c}) AS DOUBLE)" if kind == "num"
+               else "CAST(NULL AS DOUBLE), CAST(NULL AS DOUBLE)")
+        empty = f"count(*) FILTER (WHERE {c} = '')" if kind == "text" else "0"
+        head = f"{group} AS day, " if group else f"'{table}' AS table_name, "
+        tail = "" if group else f", TIMESTAMPTZ '{at}+00' AS profiled_at"
+        parts.append(
+            f"SELECT {head}'{name}' AS column_name, "
+            + ("" if group else f"'{dtype}' AS data_type, ")
+            + f"count(*) AS row_count, count(*) - count({c}) AS null_count, "
+            f"{_rate_sql(f'count(*) - count({c})', 'count(*)')} AS null_pct, "
+            f"count(DISTINCT {c}) AS distinct_count, {rng}, {empty} AS empty_string_count"
+            f"{tail} FROM {source or table}" + (f" GROUP BY {group}" if group else ""))
+    return "\nUNION ALL\n".join(parts)
+
+
+PROFILE_TABLE_ORDERS_SQL = column_profile_sql("customer_orders", ORDERS_COLUMNS)
+PROFILE_WIDE_READINGS_SQL = column_profile_sql("sensor_readings", READINGS_COLUMNS)
+PROFILE_JDBC_CUSTOMERS_SQL = column_profile_sql("customers", CUSTOMERS_COLUMNS)
+PROFILE_SCHEMA_HISTORY_SQL = "\nUNION ALL\n".join([
+    column_profile_sql("customers", CUSTOMERS_COLUMNS),
+    column_profile_sql("customer_orders", ORDERS_COLUMNS),
+    column_profile_sql("sensor_readings", READINGS_COLUMNS)])
+HISTORY_UPSERT_SQL = ("SELECT * FROM column_profiles\nUNION ALL\n" + PROFILE_SCHEMA_HISTORY_SQL)
+DAILY_PROFILE_ORDERS_SQL = column_profile_sql(
+    "customer_orders", ORDERS_COLUMNS,
+    source="(SELECT *, CAST(created_at AS DATE) AS day FROM customer_orders)", group="day")

@@ -15,7 +15,8 @@ from colscope.functions.times import ts_literal
 from colscope.operators import drift
 from colscope.operators.profile import column_catalog, long_value_counts, profile_table
 from colscope.operators.snapshots import baseline_profile, latest_profile
-from colscope.plans.history_checks import replay_history
+from colscope.plans.history_checks import catch_all_sql, replay_history
+from colscope.plans.profiling import ORDERS_COLUMNS, column_profile_sql
 from colscope.schemas import PCT, PROFILE_COLUMNS
 from colscope.session import run_dir
 from colscope.sources.history import read_history, store_snapshot
@@ -117,3 +118,31 @@ def daily_drift_backfill(spark: SparkSession, folder: str) -> DataFrame:
     return daily_drift(read_table(spark, folder, "customer_orders"), "customer_orders",
                        "created_at", dt.date(2024, 1, 1), dt.date(2024, 7, 1),
                        run_dir(spark, "daily_history"))
+
+
+# Reference SQL (DuckDB) for the replay jobs, profiling every state directly.
+
+SNAPSHOT_DRIFT_ORDERS_SQL = (
+    "WITH c AS (" + column_profile_sql("customer_orders", ORDERS_COLUMNS) + "),\n"
+    "b AS (" + column_profile_sql(
+        "customer_orders", ORDERS_COLUMNS, at="2024-05-01 00:00:00",
+        source="(SELECT * FROM customer_orders WHERE created_at IS NOT NULL "
+               "AND created_at < TIMESTAMPTZ '2024-05-01 00:00:00+00')") + ")\n"
+    + catch_all_sql())
+
+_STATES = ("(SELECT o.*, d.day AS state_day FROM customer_orders o JOIN "
+           "(SELECT CAST(unnest(generate_series(DATE '2024-01-01', DATE '2024-07-01', "
+           "INTERVAL 1 DAY)) AS DATE) AS day) d "
+           "ON o.created_at IS NOT NULL AND o.created_at < CAST(d.day AS TIMESTAMPTZ))")
+_DAILY = column_profile_sql("customer_orders", ORDERS_COLUMNS, source=_STATES,
+                            group="state_day")
+DAILY_DRIFT_BACKFILL_SQL = f"""
+WITH p AS ({_DAILY}),
+prof AS (SELECT p.*, 'customer_orders' AS table_name,
+                CASE column_name WHEN 'status' THEN 'string' WHEN 'email' THEN 'string'
+                     WHEN 'note' THEN 'string' WHEN 'amount' THEN 'double'
+                     WHEN 'created_at' THEN 'timestamp' ELSE 'bigint' END AS data_type FROM p),
+c AS (SELECT *, day AS run_at FROM prof WHERE day >= DATE '2024-01-02'),
+b AS (SELECT *, day + 1 AS run_at FROM prof WHERE day < DATE '2024-07-01')
+SELECT CAST(run_at AS DATE) AS as_of, table_name, column_name, check_type, message FROM (
+""" + catch_all_sql("run_at") + ")"

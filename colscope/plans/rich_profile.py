@@ -14,7 +14,9 @@ from colscope.operators.snapshots import baseline_profile, latest_profile
 from colscope.operators.suggest import (suggest_accepted_values, suggest_from_history,
                                         suggest_outlier_rules)
 from colscope.operators.top_values import approx_top_values, top_values
-from colscope.plans.profiling import BUSINESS_TABLES, RUN_TIME, profile_schema
+from colscope.plans.profiling import (BUSINESS_TABLES, CUSTOMERS_COLUMNS, ORDERS_COLUMNS,
+                                      PROFILE_SCHEMA_HISTORY_SQL, READINGS_COLUMNS, RUN_TIME,
+                                      profile_schema)
 from colscope.session import run_dir
 from colscope.sources.tables import discover_tables, read_table
 
@@ -145,3 +147,135 @@ def suggest_checks_from_history(spark: SparkSession, folder: str) -> DataFrame:
     out = run_dir(spark, "suggested_rules")
     rules.write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
+
+
+# Reference SQL (DuckDB) for the rich-profile jobs.
+
+_CARD = f"""
+WITH p AS ({PROFILE_SCHEMA_HISTORY_SQL})
+SELECT table_name, column_name,
+       CASE WHEN row_count > 0 THEN CAST(((20000 * distinct_count + row_count) // (2 * row_count))
+            / 100.0 AS DECIMAL(5,2)) END AS distinct_pct,
+       distinct_count > 0 AND distinct_count = row_count - null_count AS is_unique,
+       CASE WHEN row_count - null_count > 0 THEN
+         CASE WHEN data_type = 'string' THEN CAST(((20000 * empty_string_count + row_count - null_count)
+              // (2 * (row_count - null_count))) / 100.0 AS DECIMAL(5,2)) ELSE 0.00 END END
+         AS empty_string_pct,
+       row_count > 0 AND null_count = 0 AND distinct_count = row_count AS is_key,
+       data_type, row_count, null_count, distinct_count
+FROM p
+"""
+PROFILE_CARDINALITY_SQL = f"""
+SELECT table_name, column_name, distinct_pct, is_unique, empty_string_pct FROM ({_CARD})
+"""
+
+
+def _percentile_sql(table: str, columns) -> str:
+    parts = []
+    for name, _dtype, kind in columns:
+        if kind != "num":
+            continue
+        v = f'CAST("{name}" AS DOUBLE)'
+        qs = ", ".join(f"quantile_cont({v}, {q}) FILTER (WHERE NOT isnan({v}))"
+                       for q in (0.25, 0.5, 0.75, 0.95))
+        parts.append(f"SELECT '{table}' AS table_name, '{name}' AS column_name, {qs} FROM {table}")
+    return "\nUNION ALL\n".join(parts)
+
+
+PROFILE_PERCENTILES_EXACT_SQL = (_percentile_sql("customer_orders", ORDERS_COLUMNS)
+                                 + "\nUNION ALL\n"
+                                 + _percentile_sql("sensor_readings", READINGS_COLUMNS))
+
+def _outlier_rules_sql() -> str:
+    rows = []
+    for table, columns in (("customer_orders", ORDERS_COLUMNS),
+                           ("sensor_readings", READINGS_COLUMNS)):
+        for name, _dtype, kind in columns:
+            if kind != "num":
+                continue
+            v = f'CAST("{name}" AS DOUBLE)'
+            rows.append(
+                f"SELECT '{table}' AS table_name, '{name}' AS column_name, "
+                f"quantile_cont({v}, 0.25) FILTER (WHERE NOT isnan({v})) AS p25, "
+                f"quantile_cont({v}, 0.75) FILTER (WHERE NOT isnan({v})) AS p75, "
+                f"count(*) > 0 AND count(\"{name}\") = count(*) "
+                f"AND count(DISTINCT \"{name}\") = count(*) AS is_key FROM {table}")
+    quartiles = "\nUNION ALL\n".join(rows)
+    return f"""
+WITH q AS ({quartiles})
+SELECT table_name, column_name, round_even(p25 - 1.5 * (p75 - p25), 2) AS lower_bound,
+       round_even(p75 + 1.5 * (p75 - p25), 2) AS upper_bound
+FROM q WHERE NOT is_key AND p75 - p25 > 0
+"""
+
+
+SUGGEST_OUTLIER_RULES_SQL = _outlier_rules_sql()
+
+
+def _outlier_counts_sql() -> str:
+    rows = []
+    for table, columns in (("customer_orders", ORDERS_COLUMNS),
+                           ("sensor_readings", READINGS_COLUMNS)):
+        for name, _dtype, kind in columns:
+            if kind != "num":
+                continue
+            v = f'CAST("{name}" AS DOUBLE)'
+            rows.append(
+                f"SELECT r.table_name, r.column_name, r.lower_bound, r.upper_bound, "
+                f"count(*) FILTER (WHERE {v} < r.lower_bound) AS n_below, "
+                f"count(*) FILTER (WHERE {v} > r.upper_bound) AS n_above "
+                f"FROM {table}, rules r WHERE r.table_name = '{table}' AND r.column_name = '{name}' "
+                f"GROUP BY ALL")
+    return f"WITH rules AS ({SUGGEST_OUTLIER_RULES_SQL})\n" + "\nUNION ALL\n".join(rows)
+
+
+OUTLIER_SUMMARY_SQL = _outlier_counts_sql()
+
+
+def _value_text_sql(name: str, dtype: str) -> str:
+    c = f'"{name}"'
+    if dtype == "timestamp":
+        return (f"strftime({c}, '%Y-%m-%d %H:%M:%S') || CASE WHEN rtrim(strftime({c}, '%f'), '0') = ''"
+                f" THEN '' ELSE '.' || rtrim(strftime({c}, '%f'), '0') END")
+    return f"CAST({c} AS VARCHAR)"
+
+
+def _top_values_sql(table: str, columns, k: int = 20) -> str:
+    parts = [f"SELECT '{table}' AS table_name, '{name}' AS column_name, "
+             f"{_value_text_sql(name, dtype)} AS value, count(*) AS value_count "
+             f"FROM {table} WHERE \"{name}\" IS NOT NULL GROUP BY \"{name}\""
+             for name, dtype, _kind in columns]
+    counted = "\nUNION ALL\n".join(parts)
+    return f"""
+SELECT table_name, column_name, value_rank, value, value_count FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY table_name, column_name
+                                    ORDER BY value_count DESC, value) AS INTEGER) AS value_rank
+  FROM ({counted})) WHERE value_rank <= {k}
+"""
+
+
+PROFILE_TOP_VALUES_SQL = (_top_values_sql("customers", CUSTOMERS_COLUMNS) + "\nUNION ALL\n"
+                          + _top_values_sql("customer_orders", ORDERS_COLUMNS))
+
+
+def _accepted_values_sql() -> str:
+    parts = []
+    for table, columns in (("customers", CUSTOMERS_COLUMNS), ("customer_orders", ORDERS_COLUMNS),
+                           ("sensor_readings", READINGS_COLUMNS)):
+        for name, dtype, _kind in columns:
+            if dtype in ("binary", "array<string>", "struct<lat:double,lon:double>"):
+                continue
+            parts.append(f"SELECT '{table}' AS table_name, '{name}' AS column_name, "
+                         f"{_value_text_sql(name, dtype)} AS value, count(*) AS n "
+                         f"FROM {table} WHERE \"{name}\" IS NOT NULL GROUP BY \"{name}\"")
+    counted = "\nUNION ALL\n".join(parts)
+    return f"""
+WITH card AS ({_CARD}), v AS ({counted})
+SELECT v.table_name, v.column_name, list(v.value ORDER BY v.n DESC, v.value) AS accepted_values
+FROM v JOIN card USING (table_name, column_name)
+WHERE card.distinct_count BETWEEN 1 AND 20 AND card.distinct_pct < 5 AND NOT card.is_unique
+GROUP BY v.table_name, v.column_name
+"""
+
+
+SUGGEST_ACCEPTED_VALUES_SQL = _accepted_values_sql()

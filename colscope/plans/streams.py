@@ -44,3 +44,19 @@ def stream_profile_runs(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.stream_profile_runs(spark, _path(spark, folder, "customer_orders"),
                                     "customer_orders", base + "/history", base + "/drift", base,
                                     dt.datetime(2024, 7, 1, tzinfo=dt.timezone.utc))
+
+
+# Reference SQL (DuckDB) for the streamed daily null rate.
+STREAM_DAILY_NULL_RATE_SQL = """
+SELECT CAST(created_at AS DATE) AS day, count(*) AS row_count,
+       count(*) - count(email) AS null_count,
+       CAST(((20000 * (count(*) - count(email)) + count(*)) // (2 * count(*))) / 100.0
+            AS DECIMAL(5,2)) AS null_pct
+FROM customer_orders GROUP BY 1
+"""
+
+STREAM_ORPHAN_ORDERS_SQL = """
+SELECT o.* FROM customer_orders o
+WHERE o.customer_id IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM customers c WHERE c.id = o.customer_id)
+"""

@@ -20,7 +20,7 @@ from colscope.operators.snapshots import dedupe_history
 from colscope.schemas import PCT, PROFILE_COLUMNS
 from colscope.sources.findings_files import typed_findings
 from colscope.sources.history import read_history, store_snapshot
-from colscope.streaming.sources import stream_table, write_batch
+from colscope.streaming.sources import read_batches, stream_table, write_batch
 
 
 def _run(stream: DataFrame, checkpoint: str, handler=None, sink_path: str | None = None,
@@ -76,8 +76,8 @@ def stream_profile(spark: SparkSession, source: str, table_name: str, state_dir:
         write_batch(value_partials(batch), partials, batch_id)
 
     _run(stream, f"{state_dir}/checkpoint", handle)
-    return profile_from_partials(spark.read.parquet(partials), stream.schema, table_name,
-                                 profiled_at)
+    stored = read_batches(spark, partials, "col int, key string, n long, num double")
+    return profile_from_partials(stored, stream.schema, table_name, profiled_at)
 
 
 def stream_daily_null_rate(spark: SparkSession, source: str, time_column: str, column: str,
@@ -102,7 +102,9 @@ def stream_daily_null_rate(spark: SparkSession, source: str, time_column: str, c
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-    latest = spark.read.parquet(updates).groupBy("day").agg(
+    stored = read_batches(spark, updates, "day date, row_count long, null_count long",
+                          with_batch_id=True)
+    latest = stored.groupBy("day").agg(
         F.max_by(F.struct("row_count", "null_count"), "batch_id").alias("s"))
     return latest.select("day", F.col("s.row_count").alias("row_count"),
                          F.col("s.null_count").alias("null_count"),
@@ -128,7 +130,7 @@ def stream_orphans(spark: SparkSession, source: str, column: str, reference: Dat
         write_batch(flagged, quarantine, batch_id)
 
     _run(stream, f"{state_dir}/checkpoint", handle)
-    return spark.read.schema(stream.schema).parquet(quarantine)
+    return read_batches(spark, quarantine, stream.schema)
 
 
 def stream_findings(spark: SparkSession, source: str, table: str, state_dir: str,
@@ -169,6 +171,5 @@ def stream_profile_runs(spark: SparkSession, source: str, table_name: str, histo
         write_batch(report, drift_path, batch_id)
 
     _run(stream, f"{state_dir}/checkpoint", handle)
-    return spark.read.schema(
-        "table_name string, column_name string, check_type string, message string, "
-        "run_at timestamp, batch_id int").parquet(drift_path)
+    return read_batches(spark, drift_path, "table_name string, column_name string, "
+                                           "check_type string, message string, run_at timestamp")

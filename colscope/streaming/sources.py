@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 
 def _is_file(spark: SparkSession, path: str) -> bool:
@@ -30,3 +31,15 @@ def stream_table(spark: SparkSession, path: str, max_files_per_trigger: int | No
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     """Idempotent batch output: the batch's own partition, overwritten."""
     df.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+
+
+def read_batches(spark: SparkSession, path: str, schema, with_batch_id: bool = False) -> DataFrame:
+    """All batch outputs under ``path`` (empty when no batch has run yet)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    exists = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+    if isinstance(schema, str):
+        schema = T.DataType.fromDDL(schema)
+    full = T.StructType(schema.fields + [T.StructField("batch_id", T.IntegerType())])
+    df = spark.read.schema(full).parquet(path) if exists else spark.createDataFrame([], full)
+    return df if with_batch_id else df.drop("batch_id")
