@@ -185,7 +185,9 @@ def profile_table_approx(df: DataFrame, table_name: str, profiled_at: dt.datetim
     for i, field in enumerate(fields):
         c = groupable(qcol(field.name), field.dataType)
         aggs.append(F.count(c).alias(f"nn{i}"))
-        aggs.append(F.hll_sketch_estimate(F.hll_sketch_agg(value_key(field), lg_config_k))
+        # Sketches skip empty strings, so keys carry a one-character prefix.
+        keyed = F.concat(F.lit("v"), value_key(field))
+        aggs.append(F.hll_sketch_estimate(F.hll_sketch_agg(keyed, lg_config_k))
                     .alias(f"dc{i}"))
         if is_numeric(field.dataType):
             aggs.append(F.min(c.cast("double")).alias(f"mn{i}"))
