@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 from colscope.functions.rates import pct
 from colscope.operators.checks import distinct_keys, value_counts
 from colscope.schemas import PCT
+from colscope.operators.common import literal_frame
 
 TEXT_TYPES = ("string",)
 
@@ -117,7 +118,7 @@ def infer_keys(tables: dict[str, DataFrame], profile: DataFrame, min_share: floa
             (-F.col("ratio")).alias("neg"), "fk_target_table", "fk_target_column")).alias("b")) \
             .select("table_name", "column_name", "b.fk_target_table", "b.fk_target_column")
     else:
-        best = spark.createDataFrame([], "table_name string, column_name string, "
+        best = literal_frame(spark, [], "table_name string, column_name string, "
                                          "fk_target_table string, fk_target_column string")
     if declared is not None:
         keep = best.join(declared, ["table_name", "column_name"], "left_anti")

@@ -18,6 +18,7 @@ from colscope.functions.columns import qcol
 from colscope.functions.rates import pct
 from colscope.functions.text import PATTERNS
 from colscope.functions.times import as_instant, ts_literal, whole_hours
+from colscope.operators.common import literal_frame
 
 
 def check_null_rate(df: DataFrame, column: str, baseline_pct: float,
@@ -106,7 +107,7 @@ def detect_patterns(df: DataFrame, columns: list[str], min_match: float = 0.8) -
     ``min_match`` of them. One aggregate over the table counts all matches.
     """
     if not columns:
-        return df.sparkSession.createDataFrame([], "column_name string, pattern string")
+        return literal_frame(df.sparkSession, [], "column_name string, pattern string")
     aggs = []
     for i, name in enumerate(columns):
         c = qcol(name).cast("string")
@@ -146,7 +147,7 @@ def check_patterns(df: DataFrame, columns: list[str], min_match: float = 0.8,
                              F.lit(name).alias("column_name"),
                              F.lit(detected[name]).alias("pattern"), "value", "n_records"))
     if not parts:
-        return spark.createDataFrame(
+        return literal_frame(spark,
             [], "table_name string, column_name string, pattern string, value string, "
                 "n_records bigint")
     return reduce(DataFrame.unionByName, parts)

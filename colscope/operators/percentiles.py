@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from colscope.functions.columns import is_numeric, qcol
+from colscope.operators.common import literal_frame
 
 QUANTILES = (0.25, 0.5, 0.75, 0.95)
 PERCENTILE_SCHEMA = T.StructType([
@@ -57,7 +58,7 @@ def approx_percentiles(df: DataFrame, table_name: str, columns: list[str] | None
     """Approximate percentiles (rank error ``1/accuracy``) in one aggregate."""
     cols = numeric_columns(df) if columns is None else list(columns)
     if not cols:
-        return df.sparkSession.createDataFrame([], PERCENTILE_SCHEMA)
+        return literal_frame(df.sparkSession, [], PERCENTILE_SCHEMA)
     qs = F.array(*[F.lit(q) for q in QUANTILES])
     wide = df.agg(*[F.percentile_approx(_valid(c), qs, accuracy).alias(f"p{i}")
                     for i, c in enumerate(cols)])
@@ -129,7 +130,7 @@ def exact_order_statistics(df: DataFrame, columns: list[str], targets: dict[str,
         bid = brackets.setdefault((c, lo, hi, below), len(brackets))
         lookup.append((c, r, bid, below))
     if not lookup:
-        return spark.createDataFrame([], "column_name string, rank long, value double")
+        return literal_frame(spark, [], "column_name string, rank long, value double")
     members = [F.when(_within(c, lo, hi).isNotNull(),
                       F.struct(F.lit(bid).alias("bid"), _valid(c).alias("v")))
                for (c, lo, hi, _below), bid in brackets.items()]
@@ -140,7 +141,7 @@ def exact_order_statistics(df: DataFrame, columns: list[str], targets: dict[str,
                                                              Window.currentRow)
     cum = counted.withColumn("cum", F.sum("n").over(w))
     # One row per wanted rank: bounded by the schema, not the data.
-    wanted = spark.createDataFrame(lookup, "column_name string, rank long, bid int, below long")
+    wanted = literal_frame(spark, lookup, "column_name string, rank long, bid int, below long")
     upto = F.col("below") + F.col("cum")
     return cum.join(F.broadcast(wanted), "bid") \
         .where((upto > F.col("rank")) & (upto - F.col("n") <= F.col("rank"))) \
@@ -164,7 +165,7 @@ def exact_percentiles(df: DataFrame, table_name: str, columns: list[str] | None
     spark = df.sparkSession
     cols = numeric_columns(df) if columns is None else list(columns)
     if not cols:
-        return spark.createDataFrame([], PERCENTILE_SCHEMA)
+        return literal_frame(spark, [], PERCENTILE_SCHEMA)
     row = df.agg(*[F.count(_valid(c)).alias(f"n{i}") for i, c in enumerate(cols)]).first()
     counts = {c: row[f"n{i}"] for i, c in enumerate(cols)}
     targets: dict[str, set[int]] = {}
@@ -180,7 +181,7 @@ def exact_percentiles(df: DataFrame, table_name: str, columns: list[str] | None
             targets.setdefault(c, set()).update({k, k2})
             plan.append((c, q, k, k2, frac))
     stats = exact_order_statistics(df, cols, targets, counts, accuracy, max_bracket)
-    spec = spark.createDataFrame(
+    spec = literal_frame(spark,
         [(c, f"p{int(q * 100)}", k, k2, float(frac)) for c, q, k, k2, frac in plan],
         "column_name string, q string, k long, k2 long, frac double")
     lo = stats.select("column_name", F.col("rank").alias("k"), F.col("value").alias("x1"))
@@ -190,6 +191,6 @@ def exact_percentiles(df: DataFrame, table_name: str, columns: list[str] | None
         .otherwise(F.col("x1") + (F.col("x2") - F.col("x1")) * F.col("frac"))
     wide = joined.groupBy("column_name").pivot("q", ["p25", "p50", "p75", "p95"]) \
         .agg(F.first(value))
-    order = spark.createDataFrame([(c, i) for i, c in enumerate(cols)], "column_name string, i int")
+    order = literal_frame(spark, [(c, i) for i, c in enumerate(cols)], "column_name string, i int")
     return wide.join(order, "column_name").orderBy("i").select(
         F.lit(table_name).alias("table_name"), "column_name", "p25", "p50", "p75", "p95")

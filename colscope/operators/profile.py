@@ -30,10 +30,14 @@ from colscope.functions.text import value_text
 from colscope.functions.times import ts_literal
 from colscope.operators.common import with_scalars
 from colscope.schemas import PCT, PROFILE_COLUMNS, PROFILE_SCHEMA
+from colscope.operators.common import literal_frame
+
+
+LONG_TEXT = 64
 
 
 def empty_profile(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], PROFILE_SCHEMA)
+    return literal_frame(spark, [], PROFILE_SCHEMA)
 
 
 def value_key(field: T.StructField) -> Column:
@@ -41,9 +45,15 @@ def value_key(field: T.StructField) -> Column:
 
     Doubles and floats: -0.0 is 0.0 and every NaN is 'NaN'. Timestamps use
     their microseconds since the epoch (text in a local zone can repeat at a
-    clock change). Binary is base64. NULL stays NULL.
+    clock change). Binary is base64. Text longer than 64 characters is keyed
+    by its SHA-256 digest after a '#', so long values never cross a shuffle
+    whole; such a key is 65 characters long and cannot equal a raw key. NULL
+    stays NULL.
     """
     c, dtype = qcol(field.name), field.dataType
+    if is_text(dtype):
+        return F.when(F.length(c) > LONG_TEXT, F.concat(F.lit("#"), F.sha2(c, 256))) \
+            .otherwise(c.cast("string"))
     if isinstance(dtype, (T.DoubleType, T.FloatType)):
         d = c.cast("double")
         return F.when(d == 0, F.lit("0.0")).otherwise(d.cast("string"))
@@ -114,7 +124,7 @@ def column_catalog(spark: SparkSession, schema: T.StructType,
     """One row per column: position, name, type name and type class flags."""
     rows = [(i, f.name, f.dataType.simpleString(), is_text(f.dataType), is_numeric(f.dataType))
             for i, f in enumerate(schema.fields) if f.name not in skip]
-    return spark.createDataFrame(
+    return literal_frame(spark,
         rows, "col int, column_name string, data_type string, is_text boolean, "
               "is_numeric boolean")
 
@@ -154,9 +164,7 @@ def profile_table(df: DataFrame, table_name: str,
         return empty_profile(spark)
     catalog = column_catalog(spark, df.schema)
     metrics = metrics_from_counts(long_value_counts(df), catalog)
-    # An empty table has no value counts at all: its columns come from the catalog.
-    full = catalog.join(metrics.drop("column_name", "data_type"), "col", "left")
-    return full.orderBy("col").select(
+    return _per_column_rows(metrics, catalog).select(
         F.lit(table_name).alias("table_name"), "column_name", "data_type",
         F.coalesce("row_count", F.lit(0)).cast("long").alias("row_count"),
         F.coalesce("null_count", F.lit(0)).cast("long").alias("null_count"),
@@ -167,6 +175,17 @@ def profile_table(df: DataFrame, table_name: str,
         ts_literal(profiled_at).alias("profiled_at"))
 
 
+def _per_column_rows(metrics: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Every catalog column with its metrics, in schema order.
+
+    An empty table has no value counts, so its columns come from the catalog.
+    Both sides hold one row per column, so the join broadcasts the catalog and
+    the ordering sorts those rows in a single partition.
+    """
+    full = metrics.drop("column_name", "data_type").join(F.broadcast(catalog), "col", "right")
+    return full.coalesce(1).sortWithinPartitions("col")
+
+
 def profile_table_approx(df: DataFrame, table_name: str, profiled_at: dt.datetime | str,
                          lg_config_k: int = 14) -> DataFrame:
     """Profile with HyperLogLog distinct counts, in a single aggregate.
@@ -246,14 +265,14 @@ def profile_sampled(df: DataFrame, table_name: str, fraction: float = 0.1,
     """
     spark = df.sparkSession
     if not df.schema.fields:
-        return spark.createDataFrame([], _SAMPLED_SCHEMA)
+        return literal_frame(spark, [], _SAMPLED_SCHEMA)
     marked = df.withColumn("__kept", F.rand(seed) < F.lit(fraction))
     rows = marked.agg(F.count(F.lit(1)).alias("row_count"),
                       F.count_if(F.col("__kept")).alias("sample_rows"))
     sample = marked.where(F.col("__kept")).drop("__kept")
     catalog = column_catalog(spark, df.schema)
     m = metrics_from_counts(long_value_counts(sample), catalog)
-    full = catalog.join(m.drop("column_name", "data_type"), "col", "left")
+    full = _per_column_rows(m, catalog)
     non_null = F.col("m_rows") - F.col("m_nulls")
     per_column = full.select(
         "col", "column_name", "data_type", "is_text",
@@ -263,7 +282,7 @@ def profile_sampled(df: DataFrame, table_name: str, fraction: float = 0.1,
         "min_value", "max_value",
         F.coalesce("empty_string_count", F.lit(0)).alias("m_empty"))
     out = with_scalars(per_column, rows)
-    return out.orderBy("col").select(
+    return out.coalesce(1).sortWithinPartitions("col").select(
         F.lit(table_name).alias("table_name"), "column_name", "data_type",
         F.col("row_count").cast("long").alias("row_count"),
         F.col("sample_rows").cast("long").alias("sample_rows"),

@@ -17,6 +17,7 @@ from colscope.operators.cardinality import with_cardinality
 from colscope.operators.percentiles import exact_percentiles
 from colscope.operators.top_values import top_values
 from colscope.schemas import PCT, RULE_COLUMNS, RULE_SCHEMA
+from colscope.operators.common import literal_frame
 
 NULL_DRIFT_MULTIPLIER = 3
 MIN_EMPTY_STRING_LIMIT = 30
@@ -92,7 +93,7 @@ def suggest_outlier_rules(df: DataFrame, table_name: str, profile: DataFrame) ->
     numeric = [f.name for f in df.schema.fields
                if f.dataType.typeName() in _NUMERIC and f.name not in keys]
     if not numeric:
-        return df.sparkSession.createDataFrame(
+        return literal_frame(df.sparkSession,
             [], "table_name string, column_name string, lower_bound double, upper_bound double")
     return outlier_bounds(exact_percentiles(df, table_name, numeric))
 
@@ -117,7 +118,7 @@ def suggest_accepted_values(df: DataFrame, table_name: str, profile: DataFrame,
               if f.dataType.typeName() not in ("array", "map", "struct", "binary", "variant")}
     cols = [c for c in eligible if c in scalar]
     if not cols:
-        return df.sparkSession.createDataFrame(
+        return literal_frame(df.sparkSession,
             [], "table_name string, column_name string, accepted_values array<string>")
     tops = top_values(df, table_name, k=max_values, columns=cols)
     return tops.groupBy("table_name", "column_name").agg(
@@ -173,7 +174,7 @@ def suggest_checks(rich: DataFrame, baseline: DataFrame | None = None,
 
 
 def empty_rules(spark) -> DataFrame:
-    return spark.createDataFrame([], RULE_SCHEMA)
+    return literal_frame(spark, [], RULE_SCHEMA)
 
 
 def union_rules(parts: list[DataFrame]) -> DataFrame:

@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 from colscope.functions.columns import groupable, is_nested, qcol
 from colscope.functions.text import value_text
 from colscope.operators.profile import column_catalog, long_value_counts
+from colscope.operators.common import literal_frame
 
 TOP_SCHEMA = T.StructType([
     T.StructField("table_name", T.StringType()),
@@ -65,7 +66,7 @@ def top_values(df: DataFrame, table_name: str, k: int = 20, salt_buckets: int =
     """The ``k`` most frequent non-null values of every column with their counts."""
     fields = [f for f in df.schema.fields if columns is None or f.name in columns]
     if not fields:
-        return df.sparkSession.createDataFrame([], TOP_SCHEMA)
+        return literal_frame(df.sparkSession, [], TOP_SCHEMA)
     picked = df.select(*[qcol(f.name) for f in fields])
     catalog = column_catalog(df.sparkSession, picked.schema).select("col", "column_name")
     counts = long_value_counts(picked, with_text=True).where(F.col("key").isNotNull())
@@ -84,7 +85,7 @@ def approx_top_values(df: DataFrame, table_name: str, k: int = 20, sample_rows:
     fields = [f for f in df.schema.fields if not is_nested(f.dataType)
               and not isinstance(f.dataType, T.BinaryType)]
     if not fields:
-        return spark.createDataFrame([], TOP_SCHEMA)
+        return literal_frame(spark, [], TOP_SCHEMA)
     total = df.count()
     fraction = min(1.0, sample_rows / max(total, 1))
     sample = df if fraction >= 1.0 else df.sample(fraction=fraction, seed=seed)

@@ -19,6 +19,7 @@ from colscope.plans.profiling import (BUSINESS_TABLES, CUSTOMERS_COLUMNS, ORDERS
                                       profile_schema)
 from colscope.session import run_dir
 from colscope.sources.tables import discover_tables, read_table
+from colscope.operators.common import literal_frame
 
 WAREHOUSE_TABLES = ("customer", "orders", "lineitem", "part", "supplier", "nation", "region")
 
@@ -83,7 +84,7 @@ def orphan_counts(tables: dict[str, DataFrame], keys: DataFrame) -> DataFrame:
             F.lit(fk.fk_target_column).alias("target_column"),
             F.col("n_orphan_values").cast("long"), F.col("n_orphan_rows").cast("long")))
     if not parts:
-        return keys.sparkSession.createDataFrame(
+        return literal_frame(keys.sparkSession,
             [], "table_name string, column_name string, target_table string, "
                 "target_column string, n_orphan_values long, n_orphan_rows long")
     return reduce(DataFrame.unionByName, parts)
@@ -128,7 +129,7 @@ def outlier_summary(spark: SparkSession, folder: str) -> DataFrame:
             F.lit(name).alias("table_name"), "column_name", "lower_bound", "upper_bound",
             F.col("n_below").cast("long"), F.col("n_above").cast("long")))
     if not parts:
-        return spark.createDataFrame([], "table_name string, column_name string, lower_bound "
+        return literal_frame(spark, [], "table_name string, column_name string, lower_bound "
                                          "double, upper_bound double, n_below long, n_above long")
     return reduce(DataFrame.unionByName, parts)
 

@@ -14,6 +14,7 @@ from colscope.operators.percentiles import exact_percentiles
 from colscope.operators.suggest import outlier_bounds
 from colscope.plans.profiling import BUSINESS_TABLES
 from colscope.sources.tables import discover_tables, read_table
+from colscope.operators.common import literal_frame
 
 NOW = "2024-07-05 00:00:00"
 
@@ -62,7 +63,7 @@ def iqr_outliers(df: DataFrame, table_name: str, column: str) -> DataFrame:
     """Values outside 1.5 IQR of the column's own quartiles, with the bounds."""
     bounds = outlier_bounds(exact_percentiles(df, table_name, [column])).collect()
     if not bounds:
-        return df.sparkSession.createDataFrame(
+        return literal_frame(df.sparkSession,
             [], "outlier_value double, violation_type string, lower_bound double, "
                 "upper_bound double")
     lo, hi = bounds[0].lower_bound, bounds[0].upper_bound
@@ -90,7 +91,7 @@ def freshness_scan(tables: dict[str, DataFrame], now, max_hours: int = 48) -> Da
         parts.append(wide.select(F.inline(F.array(*entries)))
                      .select(F.lit(name).alias("table_name"), "column_name", "latest_value"))
     if not parts:
-        return next(iter(tables.values())).sparkSession.createDataFrame(
+        return literal_frame(next(iter(tables.values())).sparkSession,
             [], "table_name string, column_name string, latest_value timestamp, "
                 "hours_since long, is_stale boolean")
     hours = whole_hours(F.col("latest_value"), now_ts).cast("long")

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from colscope.schemas import PROFILE_COLUMNS, PROFILE_SCHEMA
+from colscope.operators.common import literal_frame
 
 RUN_PART = "run_id"
 KEY = ["table_name", "column_name", "profiled_at"]
@@ -80,5 +81,5 @@ def stored_runs(spark: SparkSession, history_path: str) -> DataFrame:
 def read_history(spark: SparkSession, history_path: str) -> DataFrame:
     """The stored history with the profile schema; empty if nothing is stored."""
     if not _exists(spark, history_path):
-        return spark.createDataFrame([], PROFILE_SCHEMA)
+        return literal_frame(spark, [], PROFILE_SCHEMA)
     return spark.read.schema(_STORED_SCHEMA).parquet(history_path).select(*PROFILE_COLUMNS)

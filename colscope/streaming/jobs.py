@@ -49,8 +49,8 @@ def profile_from_partials(partials: DataFrame, schema: T.StructType, table_name:
     merged = partials.groupBy("col", "key").agg(F.sum("n").alias("n"), F.max("num").alias("num"))
     catalog = column_catalog(spark, schema)
     metrics = metrics_from_counts(merged, catalog)
-    full = catalog.join(metrics.drop("column_name", "data_type"), "col", "left")
-    return full.orderBy("col").select(
+    full = metrics.drop("column_name", "data_type").join(F.broadcast(catalog), "col", "right")
+    return full.coalesce(1).sortWithinPartitions("col").select(
         F.lit(table_name).alias("table_name"), "column_name", "data_type",
         F.coalesce("row_count", F.lit(0)).cast("long").alias("row_count"),
         F.coalesce("null_count", F.lit(0)).cast("long").alias("null_count"),

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
+from colscope.operators.common import literal_frame
 
 
 def _is_file(spark: SparkSession, path: str) -> bool:
@@ -41,5 +42,5 @@ def read_batches(spark: SparkSession, path: str, schema, with_batch_id: bool = F
     if isinstance(schema, str):
         schema = T.DataType.fromDDL(schema)
     full = T.StructType(schema.fields + [T.StructField("batch_id", T.IntegerType())])
-    df = spark.read.schema(full).parquet(path) if exists else spark.createDataFrame([], full)
+    df = spark.read.schema(full).parquet(path) if exists else literal_frame(spark, [], full)
     return df if with_batch_id else df.drop("batch_id")
