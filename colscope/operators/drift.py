@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from colscope.functions.rates import cents, decimal_text, pct, rounded_ratio
@@ -195,3 +195,32 @@ def schema_changes(c: DataFrame, b: DataFrame, keys: list[str]) -> DataFrame:
             .when(F.col("baseline_type").isNull(), "column_added")
             .when(F.col("current_type") != F.col("baseline_type"), "type_changed"))
     return joined.withColumn("drift_type", kind).where(F.col("drift_type").isNotNull())
+
+
+def null_rate_anomalies(history: DataFrame, window_runs: int = 30, min_runs: int = 5,
+                        z_limit: float = 3.0) -> DataFrame:
+    """Columns whose newest null rate is far from their own recent runs.
+
+    For each (table, column), the null rate of its newest run is compared with
+    the mean and standard deviation of its previous ``window_runs`` runs (at
+    least ``min_runs`` of them). A column is reported when the rate differs by
+    more than ``z_limit`` standard deviations, or moves at all when the
+    previous rates never varied. Windows run per column over its own runs, so
+    their size is bounded by the number of runs, not by the data.
+    """
+    rate = F.col("null_pct").cast("double")
+    w = Window.partitionBy("table_name", "column_name").orderBy("profiled_at")
+    prev = w.rowsBetween(-window_runs, -1)
+    scored = history.where(F.col("null_pct").isNotNull()).select(
+        *ID, "profiled_at", rate.alias("rate"),
+        F.avg(rate).over(prev).alias("mean"), F.stddev_samp(rate).over(prev).alias("sd"),
+        F.count(rate).over(prev).alias("runs"),
+        F.row_number().over(w.orderBy(F.desc("profiled_at"))).alias("newest"))
+    z = (F.col("rate") - F.col("mean")) / F.col("sd")
+    flagged = scored.where((F.col("newest") == 1) & (F.col("runs") >= min_runs)).withColumn(
+        "z_score", F.when(F.col("sd") > 0, z))
+    return flagged.where(F.when(F.col("sd") > 0, F.abs(F.col("z_score")) > z_limit)
+                         .otherwise(F.col("rate") != F.col("mean"))).select(
+        *ID, "profiled_at", F.col("rate").alias("null_pct"),
+        F.round("mean", 4).alias("mean_null_pct"), F.round("sd", 4).alias("stddev_null_pct"),
+        F.col("runs").cast("int").alias("previous_runs"), F.round("z_score", 3).alias("z_score"))

@@ -350,3 +350,28 @@ SELECT table_name, column_name, check_name,
        CAST(mp AS DECIMAL(5,2)) AS max_pct
 FROM r
 """
+
+
+def null_rate_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    """Newest null rates far outside each column's own recent history."""
+    return drift.null_rate_anomalies(dedupe_history(_history(spark, folder)))
+
+
+NULL_RATE_ANOMALIES_SQL = f"""
+WITH h AS ({DEDUPED_HISTORY_SQL}),
+s AS (
+  SELECT table_name, column_name, profiled_at, CAST(null_pct AS DOUBLE) AS rate,
+         avg(CAST(null_pct AS DOUBLE)) OVER w AS mean,
+         stddev_samp(CAST(null_pct AS DOUBLE)) OVER w AS sd,
+         count(null_pct) OVER w AS runs,
+         row_number() OVER (PARTITION BY table_name, column_name ORDER BY profiled_at DESC) AS newest
+  FROM h WHERE null_pct IS NOT NULL
+  WINDOW w AS (PARTITION BY table_name, column_name ORDER BY profiled_at
+               ROWS BETWEEN 30 PRECEDING AND 1 PRECEDING))
+SELECT table_name, column_name, profiled_at, rate AS null_pct, round(mean, 4) AS mean_null_pct,
+       round(sd, 4) AS stddev_null_pct, CAST(runs AS INTEGER) AS previous_runs,
+       CASE WHEN sd > 0 THEN round((rate - mean) / sd, 3) END AS z_score
+FROM s
+WHERE newest = 1 AND runs >= 5
+  AND CASE WHEN sd > 0 THEN abs((rate - mean) / sd) > 3 ELSE rate <> mean END
+"""

@@ -43,11 +43,17 @@ def generate_suite(tables: dict[str, DataFrame], history_path: str, run_at) -> D
 
 
 def findings_run(tables: dict[str, DataFrame], history_path: str, report_path: str,
-                 run_at, min_severity: str = "LOW") -> DataFrame:
+                 run_at, min_severity: str = "LOW", rules_path: str | None = None) -> DataFrame:
     """Profile, store, compare with the previous stored run, run the derived
-    rules and publish every finding ranked by severity."""
-    rules = generate_suite(tables, history_path, run_at)
-    spark = rules.sparkSession
+    rules and publish every finding ranked by severity.
+
+    The derived rules are stored first (at ``rules_path``, or beside the
+    report), so the suite is computed once and the rule run reads a table.
+    """
+    rules_path = rules_path or report_path + "_rules"
+    generate_suite(tables, history_path, run_at).write.mode("overwrite").parquet(rules_path)
+    spark = next(iter(tables.values())).sparkSession
+    rules = spark.read.parquet(rules_path)
     history = read_history(spark, history_path)
     c, b = latest_profile(history), baseline_profile(history)
     drift_rows = drift.compare_snapshots(c, b)
@@ -77,11 +83,6 @@ def run_all_command(spark: SparkSession, folder: str) -> DataFrame:
     tables = discover_tables(spark, folder=folder, include=BUSINESS_TABLES)
     base = run_dir(spark, "run_all")
     store_snapshot(read_table(spark, folder, "column_profiles"), base + "/history")
-    findings_run(tables, base + "/history", base + "/report", RUN_TIME)
-    history = read_history(spark, base + "/history")
-    current, baseline = latest_profile(history), baseline_profile(history)
-    accepted = reduce(DataFrame.unionByName,
-                      [suggest_accepted_values(df, name, current) for name, df in tables.items()])
-    rules = suggest_checks(rich_profile(tables, current), baseline, accepted)
-    rules.write.mode("overwrite").parquet(base + "/rules")
+    findings_run(tables, base + "/history", base + "/report", RUN_TIME,
+                 rules_path=base + "/rules")
     return spark.read.parquet(base + "/rules")

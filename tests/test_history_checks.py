@@ -22,6 +22,7 @@ CASES = [
     (H.history_drift_replay, H.HISTORY_DRIFT_REPLAY_SQL),
     (H.per_table_baseline_drift, H.PER_TABLE_BASELINE_DRIFT_SQL),
     (H.schema_change_log, H.SCHEMA_CHANGE_LOG_SQL),
+    (H.null_rate_anomalies, H.NULL_RATE_ANOMALIES_SQL),
 ]
 
 
