@@ -82,12 +82,25 @@ def infer_keys(tables: dict[str, DataFrame], profile: DataFrame, min_share: floa
     """
     spark = profile.sparkSession
     card = with_cardinality(profile)
+    # Column statistics are metadata (one row per column): they rule out
+    # targets that are not nearly unique before any inclusion join runs.
+    stats = {(r.table_name, r.column_name): (r.non_null, r.distinct_count) for r in
+             card.select("table_name", "column_name", "distinct_count",
+                         (F.col("row_count") - F.col("null_count")).alias("non_null")).collect()}
+
+    def nearly_unique(table, column):
+        non_null, distinct = stats.get((table, column), (0, 0))
+        return bool(non_null) and distinct >= min_share * non_null
+
     candidates = []
     for t, tdf in tables.items():
         for f in tdf.schema.fields:
+            if not stats.get((t, f.name), (0, 0))[0]:
+                continue
             for u, udf in tables.items():
                 for g in udf.schema.fields:
-                    if names_match(t, f.name, u, g.name) and _comparable(f.dataType, g.dataType):
+                    if (names_match(t, f.name, u, g.name) and _comparable(f.dataType, g.dataType)
+                            and nearly_unique(u, g.name)):
                         candidates.append((t, f.name, u, g.name))
     shares = []
     for t, c, u, k in candidates:

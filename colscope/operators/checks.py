@@ -147,8 +147,8 @@ def check_patterns(df: DataFrame, columns: list[str], min_match: float = 0.8,
                              F.lit(name).alias("column_name"),
                              F.lit(detected[name]).alias("pattern"), "value", "n_records"))
     if not parts:
-        return literal_frame(spark,
-            [], "table_name string, column_name string, pattern string, value string, "
+        return literal_frame(
+            spark, [], "table_name string, column_name string, pattern string, value string, "
                 "n_records bigint")
     return reduce(DataFrame.unionByName, parts)
 

@@ -88,19 +88,29 @@ def exact_order_statistics(df: DataFrame, columns: list[str], targets: dict[str,
     while pending and rounds < max_rounds:
         rounds += 1
         items = sorted(pending)
-        aggs = []
-        for j, (c, r) in enumerate(items):
+        # Ranks whose current brackets coincide share one sketch.
+        groups: dict[tuple, list] = {}
+        for c, r in items:
             lo, hi, below, size = state[(c, r)]
             local = r - below
-            phis = [max(0.0, local / size - 3 * eps), min(1.0, (local + 1) / size + 3 * eps)]
-            aggs.append(F.percentile_approx(_within(c, lo, hi), F.array(*[F.lit(p) for p in phis]),
-                                            accuracy).alias(f"a{j}"))
-        approx = df.agg(*aggs).first()
+            phis = (max(0.0, local / size - 3 * eps), min(1.0, (local + 1) / size + 3 * eps))
+            groups.setdefault((c, lo, hi), []).append(((c, r), phis))
+        aggs = []
+        for g, ((c, lo, hi), members) in enumerate(groups.items()):
+            probs = [p for _, phis in members for p in phis]
+            aggs.append(F.percentile_approx(_within(c, lo, hi), F.array(*[F.lit(p) for p in probs]),
+                                            accuracy).alias(f"g{g}"))
+        approx_row = df.agg(*aggs).first()
+        approx = {}
+        for g, (_key, members) in enumerate(groups.items()):
+            values = approx_row[f"g{g}"]
+            for m, (target, _phis) in enumerate(members):
+                approx[target] = (values[2 * m], values[2 * m + 1])
         proposals = {}
         for j, (c, r) in enumerate(items):
             lo, hi, below, size = state[(c, r)]
             local = r - below
-            new_lo, new_hi = approx[f"a{j}"]
+            new_lo, new_hi = approx[(c, r)]
             if local / size - 3 * eps <= 0:
                 new_lo = lo
             if (local + 1) / size + 3 * eps >= 1:
@@ -168,6 +178,35 @@ def exact_percentiles(df: DataFrame, table_name: str, columns: list[str] | None
         return literal_frame(spark, [], PERCENTILE_SCHEMA)
     row = df.agg(*[F.count(_valid(c)).alias(f"n{i}") for i, c in enumerate(cols)]).first()
     counts = {c: row[f"n{i}"] for i, c in enumerate(cols)}
+    small = [c for c in cols if counts[c] <= max_bracket]
+    large = [c for c in cols if counts[c] > max_bracket]
+    parts = []
+    if small:
+        parts.append(_percentiles_in_memory(df, small, quantiles))
+    if large:
+        parts.append(_percentiles_by_brackets(df, large, counts, quantiles, accuracy,
+                                              max_bracket))
+    wide = reduce(DataFrame.unionByName, parts)
+    order = literal_frame(spark, [(c, i) for i, c in enumerate(cols)], "column_name string, i int")
+    return wide.join(F.broadcast(order), "column_name").coalesce(1).sortWithinPartitions("i") \
+        .select(F.lit(table_name).alias("table_name"), "column_name", "p25", "p50", "p75", "p95")
+
+
+def _percentiles_in_memory(df: DataFrame, cols: list[str], quantiles) -> DataFrame:
+    """Spark's exact ``percentile`` for columns of at most ``max_bracket`` values,
+    whose value maps are therefore bounded."""
+    qs = F.array(*[F.lit(q) for q in quantiles])
+    wide = df.agg(*[F.percentile(_valid(c), qs).alias(f"p{i}") for i, c in enumerate(cols)])
+    entries = [F.struct(F.lit(c).alias("column_name"),
+                        *[F.col(f"p{i}")[j].alias(f"p{int(q * 100)}")
+                          for j, q in enumerate(quantiles)]) for i, c in enumerate(cols)]
+    return wide.select(F.inline(F.array(*entries)))
+
+
+def _percentiles_by_brackets(df: DataFrame, cols: list[str], counts: dict[str, int], quantiles,
+                             accuracy: int, max_bracket: int) -> DataFrame:
+    """Percentiles of large columns from exactly located order statistics."""
+    spark = df.sparkSession
     targets: dict[str, set[int]] = {}
     plan = []
     for c in cols:
@@ -181,16 +220,13 @@ def exact_percentiles(df: DataFrame, table_name: str, columns: list[str] | None
             targets.setdefault(c, set()).update({k, k2})
             plan.append((c, q, k, k2, frac))
     stats = exact_order_statistics(df, cols, targets, counts, accuracy, max_bracket)
-    spec = literal_frame(spark,
-        [(c, f"p{int(q * 100)}", k, k2, float(frac)) for c, q, k, k2, frac in plan],
+    spec = literal_frame(
+        spark, [(c, f"p{int(q * 100)}", k, k2, float(frac)) for c, q, k, k2, frac in plan],
         "column_name string, q string, k long, k2 long, frac double")
     lo = stats.select("column_name", F.col("rank").alias("k"), F.col("value").alias("x1"))
     hi = stats.select("column_name", F.col("rank").alias("k2"), F.col("value").alias("x2"))
     joined = spec.join(lo, ["column_name", "k"], "left").join(hi, ["column_name", "k2"], "left")
     value = F.when((F.col("frac") == 0) | (F.col("x1") == F.col("x2")), F.col("x1")) \
         .otherwise(F.col("x1") + (F.col("x2") - F.col("x1")) * F.col("frac"))
-    wide = joined.groupBy("column_name").pivot("q", ["p25", "p50", "p75", "p95"]) \
+    return joined.groupBy("column_name").pivot("q", ["p25", "p50", "p75", "p95"]) \
         .agg(F.first(value))
-    order = literal_frame(spark, [(c, i) for i, c in enumerate(cols)], "column_name string, i int")
-    return wide.join(order, "column_name").orderBy("i").select(
-        F.lit(table_name).alias("table_name"), "column_name", "p25", "p50", "p75", "p95")

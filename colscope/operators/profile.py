@@ -124,8 +124,8 @@ def column_catalog(spark: SparkSession, schema: T.StructType,
     """One row per column: position, name, type name and type class flags."""
     rows = [(i, f.name, f.dataType.simpleString(), is_text(f.dataType), is_numeric(f.dataType))
             for i, f in enumerate(schema.fields) if f.name not in skip]
-    return literal_frame(spark,
-        rows, "col int, column_name string, data_type string, is_text boolean, "
+    return literal_frame(
+        spark, rows, "col int, column_name string, data_type string, is_text boolean, "
               "is_numeric boolean")
 
 

@@ -93,8 +93,8 @@ def suggest_outlier_rules(df: DataFrame, table_name: str, profile: DataFrame) ->
     numeric = [f.name for f in df.schema.fields
                if f.dataType.typeName() in _NUMERIC and f.name not in keys]
     if not numeric:
-        return literal_frame(df.sparkSession,
-            [], "table_name string, column_name string, lower_bound double, upper_bound double")
+        return literal_frame(
+            df.sparkSession, [], "table_name string, column_name string, lower_bound double, upper_bound double")
     return outlier_bounds(exact_percentiles(df, table_name, numeric))
 
 
@@ -118,8 +118,8 @@ def suggest_accepted_values(df: DataFrame, table_name: str, profile: DataFrame,
               if f.dataType.typeName() not in ("array", "map", "struct", "binary", "variant")}
     cols = [c for c in eligible if c in scalar]
     if not cols:
-        return literal_frame(df.sparkSession,
-            [], "table_name string, column_name string, accepted_values array<string>")
+        return literal_frame(
+            df.sparkSession, [], "table_name string, column_name string, accepted_values array<string>")
     tops = top_values(df, table_name, k=max_values, columns=cols)
     return tops.groupBy("table_name", "column_name").agg(
         F.array_sort(F.collect_list(F.struct("value_rank", "value"))).alias("ranked")) \

@@ -84,8 +84,8 @@ def orphan_counts(tables: dict[str, DataFrame], keys: DataFrame) -> DataFrame:
             F.lit(fk.fk_target_column).alias("target_column"),
             F.col("n_orphan_values").cast("long"), F.col("n_orphan_rows").cast("long")))
     if not parts:
-        return literal_frame(keys.sparkSession,
-            [], "table_name string, column_name string, target_table string, "
+        return literal_frame(
+            keys.sparkSession, [], "table_name string, column_name string, target_table string, "
                 "target_column string, n_orphan_values long, n_orphan_rows long")
     return reduce(DataFrame.unionByName, parts)
 

@@ -63,8 +63,8 @@ def iqr_outliers(df: DataFrame, table_name: str, column: str) -> DataFrame:
     """Values outside 1.5 IQR of the column's own quartiles, with the bounds."""
     bounds = outlier_bounds(exact_percentiles(df, table_name, [column])).collect()
     if not bounds:
-        return literal_frame(df.sparkSession,
-            [], "outlier_value double, violation_type string, lower_bound double, "
+        return literal_frame(
+            df.sparkSession, [], "outlier_value double, violation_type string, lower_bound double, "
                 "upper_bound double")
     lo, hi = bounds[0].lower_bound, bounds[0].upper_bound
     return checks.check_outliers(df, column, lo, hi).select(
@@ -91,8 +91,8 @@ def freshness_scan(tables: dict[str, DataFrame], now, max_hours: int = 48) -> Da
         parts.append(wide.select(F.inline(F.array(*entries)))
                      .select(F.lit(name).alias("table_name"), "column_name", "latest_value"))
     if not parts:
-        return literal_frame(next(iter(tables.values())).sparkSession,
-            [], "table_name string, column_name string, latest_value timestamp, "
+        return literal_frame(
+            next(iter(tables.values())).sparkSession, [], "table_name string, column_name string, latest_value timestamp, "
                 "hours_since long, is_stale boolean")
     hours = whole_hours(F.col("latest_value"), now_ts).cast("long")
     return reduce(DataFrame.unionByName, parts).select(
