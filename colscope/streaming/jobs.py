@@ -23,6 +23,10 @@ from colscope.sources.history import read_history, store_snapshot
 from colscope.streaming.sources import read_batches, stream_table, write_batch
 
 
+STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def _run(stream: DataFrame, checkpoint: str, handler=None, sink_path: str | None = None,
          timeout_s: int | None = None) -> None:
     """Run a stream until every available row is processed."""
@@ -139,8 +143,13 @@ def stream_findings(spark: SparkSession, source: str, table: str, state_dir: str
 
     Streaming deduplication remembers every id seen (in the checkpointed state
     store), so a copy in a later batch or after a restart is dropped; the file
-    sink commits each batch exactly once.
+    sink commits each batch exactly once. That state grows with the number of
+    distinct findings, so unless the session already names a state store the
+    RocksDB store is used, which keeps state on local disk instead of the JVM
+    heap (the choice is recorded in the checkpoint on the first start).
     """
+    if not spark.conf.get(STATE_STORE_CONF, None):
+        spark.conf.set(STATE_STORE_CONF, ROCKSDB_STATE_STORE)
     stream = stream_table(spark, source, max_files_per_trigger)
     typed = typed_findings(stream).dropDuplicates(["finding_id"])
     _run(typed, f"{state_dir}/checkpoint", sink_path=table)
