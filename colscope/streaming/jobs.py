@@ -23,6 +23,12 @@ from colscope.sources.history import read_history, store_snapshot
 from colscope.streaming.sources import read_batches, stream_table, write_batch
 
 
+def _path_exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
 STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -121,12 +127,16 @@ def stream_orphans(spark: SparkSession, source: str, column: str, reference: Dat
                    max_files_per_trigger: int | None = None) -> DataFrame:
     """Quarantine streamed rows whose ``column`` has no match in ``reference``.
 
-    Each micro-batch is anti-joined with the reference keys as an ordinary
-    batch job, so adaptive execution splits a hot key; flagged rows go to the
+    The reference's distinct keys are written once to the state folder; each
+    micro-batch is anti-joined with that stored key table as an ordinary batch
+    job, so adaptive execution splits a hot key, and flagged rows go to the
     batch's own quarantine partition.
     """
     stream = stream_table(spark, source, max_files_per_trigger)
-    keys = distinct_keys(reference, reference_column, name="__ref_key")
+    keys_path = f"{state_dir}/reference_keys"
+    if not _path_exists(spark, keys_path):
+        distinct_keys(reference, reference_column, name="__ref_key").write.parquet(keys_path)
+    keys = spark.read.parquet(keys_path)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         flagged = batch.where(qcol(column).isNotNull()).join(
