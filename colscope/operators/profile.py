@@ -29,7 +29,7 @@ from colscope.functions.rates import pct
 from colscope.functions.text import value_text
 from colscope.functions.times import ts_literal
 from colscope.operators.common import with_scalars
-from colscope.schemas import PCT, PROFILE_COLUMNS, PROFILE_SCHEMA
+from colscope.schemas import PCT, PROFILE_SCHEMA
 from colscope.operators.common import literal_frame
 
 

@@ -40,6 +40,7 @@ def run_times(history: DataFrame) -> DataFrame:
 
 
 def _at_runs(history: DataFrame, runs: DataFrame) -> DataFrame:
+    """Deduplicated rows of the given runs; ``runs`` is a one-row aggregate."""
     return dedupe_history(history.join(F.broadcast(runs), on="profiled_at", how="left_semi"))
 
 

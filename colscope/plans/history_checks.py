@@ -82,11 +82,12 @@ def replay_history(history: DataFrame) -> DataFrame:
     """Catch-all drift of every run against the previous run of the whole history."""
     h = dedupe_history(history)
     runs = consecutive_runs(history)
-    cur = h.join(F.broadcast(runs.select("profiled_at")), "profiled_at", "left_semi") \
+    # One row per run: small, but growing with the history's age, so the join
+    # strategy is left to adaptive execution rather than forced.
+    cur = h.join(runs.select("profiled_at"), "profiled_at", "left_semi") \
         .withColumn("run_at", F.col("profiled_at"))
-    base = h.join(F.broadcast(runs.select(F.col("previous_at").alias("profiled_at"),
-                                          F.col("profiled_at").alias("run_at"))),
-                  "profiled_at", "inner")
+    base = h.join(runs.select(F.col("previous_at").alias("profiled_at"),
+                              F.col("profiled_at").alias("run_at")), "profiled_at", "inner")
     return drift.compare_snapshots(cur, base, keys=["run_at"])
 
 

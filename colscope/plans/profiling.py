@@ -10,8 +10,6 @@ from pyspark.sql import functions as F
 from colscope.functions.times import ts_literal
 from colscope.operators.profile import (profile_by_key, profile_sampled, profile_table,
                                         profile_table_approx)
-from colscope.operators.snapshots import KEY
-from colscope.schemas import PROFILE_COLUMNS
 from colscope.session import run_dir
 from colscope.sources.history import read_history, store_snapshot
 from colscope.sources.jdbc import lower_case_columns, read_jdbc_table

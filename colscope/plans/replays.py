@@ -3,13 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from colscope.functions.columns import groupable, is_numeric, is_text, qcol
+from colscope.functions.columns import qcol
 from colscope.functions.rates import pct
 from colscope.functions.times import ts_literal
 from colscope.operators import drift
@@ -17,7 +14,7 @@ from colscope.operators.profile import column_catalog, long_value_counts, profil
 from colscope.operators.snapshots import baseline_profile, latest_profile
 from colscope.plans.history_checks import catch_all_sql, replay_history
 from colscope.plans.profiling import ORDERS_COLUMNS, column_profile_sql
-from colscope.schemas import PCT, PROFILE_COLUMNS
+from colscope.schemas import PCT
 from colscope.session import run_dir
 from colscope.sources.history import read_history, store_snapshot
 from colscope.sources.tables import read_table
