@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from colscope.functions.columns import qcol
 from colscope.functions.rates import pct
-from colscope.functions.text import PATTERNS
+from colscope.functions.text import PATTERNS, value_text
 from colscope.functions.times import as_instant, ts_literal, whole_hours
 from colscope.operators.common import literal_frame
 
@@ -93,8 +93,12 @@ def check_not_null(df: DataFrame, column: str) -> DataFrame:
 
 
 def check_accepted_values(df: DataFrame, column: str, values: list[str]) -> DataFrame:
-    """Non-null values whose exact text is not in ``values``, with their rows."""
-    text = qcol(column).cast("string")
+    """Non-null values whose exact text is not in ``values``, with their rows.
+
+    Values are compared in the text form that value listings use
+    (``value_text``): strings unchanged, integers plain, booleans lower case.
+    """
+    text = value_text(qcol(column), df.schema[column].dataType)
     return df.where(text.isNotNull() & ~text.isin(list(values))) \
         .groupBy(text.alias("value")).agg(F.count(F.lit(1)).alias("n_records"))
 
