@@ -11,8 +11,8 @@ from pyspark.sql import types as T
 
 from colscope.functions.rates import pct
 from colscope.operators.checks import distinct_keys, value_counts
-from colscope.schemas import PCT
 from colscope.operators.common import literal_frame
+from colscope.schemas import PCT
 
 TEXT_TYPES = ("string",)
 
@@ -81,12 +81,17 @@ def infer_keys(tables: dict[str, DataFrame], profile: DataFrame, min_share: floa
     (``table_name, column_name, fk_target_table, fk_target_column``) win.
     """
     spark = profile.sparkSession
-    card = with_cardinality(profile)
-    # Column statistics are metadata (one row per column): they rule out
-    # targets that are not nearly unique before any inclusion join runs.
-    stats = {(r.table_name, r.column_name): (r.non_null, r.distinct_count) for r in
-             card.select("table_name", "column_name", "distinct_count",
-                         (F.col("row_count") - F.col("null_count")).alias("non_null")).collect()}
+    # Column statistics are metadata (one row per column): read once, they rule
+    # out targets that are not nearly unique before any inclusion join runs,
+    # and later joins use them as a literal frame instead of re-profiling.
+    rows = with_cardinality(profile).select(
+        "table_name", "column_name", "is_key", "distinct_count",
+        (F.col("row_count") - F.col("null_count")).alias("non_null")).collect()
+    stats = {(r.table_name, r.column_name): (r.non_null, r.distinct_count) for r in rows}
+    card = literal_frame(spark, [(r.table_name, r.column_name, bool(r.is_key), r.distinct_count,
+                                  r.non_null) for r in rows],
+                         "table_name string, column_name string, is_key boolean, "
+                         "distinct_count long, non_null long")
 
     def nearly_unique(table, column):
         non_null, distinct = stats.get((table, column), (0, 0))
@@ -114,12 +119,11 @@ def infer_keys(tables: dict[str, DataFrame], profile: DataFrame, min_share: floa
     base = card.select("table_name", "column_name", F.col("is_key").alias("is_primary_key"))
     if shares:
         cand = reduce(DataFrame.unionByName, shares)
-        src = card.select("table_name", "column_name",
-                          (F.col("row_count") - F.col("null_count")).alias("non_null"))
+        src = card.select("table_name", "column_name", "non_null")
         tgt = card.select(F.col("table_name").alias("fk_target_table"),
                           F.col("column_name").alias("fk_target_column"),
                           F.col("distinct_count").alias("t_distinct"),
-                          (F.col("row_count") - F.col("null_count")).alias("t_non_null"))
+                          F.col("non_null").alias("t_non_null"))
         share = F.lit(min_share).cast("decimal(10,4)")
         ok = cand.join(src, ["table_name", "column_name"]).join(
             tgt, ["fk_target_table", "fk_target_column"]) \

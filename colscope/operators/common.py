@@ -36,3 +36,10 @@ def literal_frame(spark: SparkSession, rows, schema) -> DataFrame:
     structs = [F.struct(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(row, fields)])
                for row in rows]
     return spark.range(1).select(F.inline(F.array(*structs)))
+
+
+def small_frame(df: DataFrame) -> DataFrame:
+    """Compute a frame bounded by a schema (such as a profile, one row per
+    column) once and keep it as literal rows, so later steps that use it
+    several times do not recompute it from the data."""
+    return literal_frame(df.sparkSession, [tuple(r) for r in df.collect()], df.schema)

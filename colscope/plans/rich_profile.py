@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from colscope.operators.cardinality import infer_keys, with_cardinality
 from colscope.operators.checks import distinct_keys, value_counts
+from colscope.operators.common import small_frame
 from colscope.operators.percentiles import approx_percentiles, exact_percentiles
 from colscope.operators.snapshots import baseline_profile, latest_profile
 from colscope.operators.suggest import (suggest_accepted_values, suggest_from_history,
@@ -55,9 +56,14 @@ def approx_top_values_job(spark: SparkSession, folder: str) -> DataFrame:
     return _per_table(spark, folder, ("customers", "customer_orders"), approx_top_values)
 
 
+def _profile(tables: dict[str, DataFrame]) -> DataFrame:
+    """The tables' profile, computed once (one row per column)."""
+    return small_frame(profile_schema(tables, RUN_TIME))
+
+
 def keys_of(spark: SparkSession, folder: str, names) -> DataFrame:
     tables = _tables(spark, folder, names)
-    return infer_keys(tables, profile_schema(tables, RUN_TIME))
+    return infer_keys(tables, _profile(tables))
 
 
 def infer_keys_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -92,11 +98,11 @@ def orphan_counts(tables: dict[str, DataFrame], keys: DataFrame) -> DataFrame:
 
 def orphan_summary(spark: SparkSession, folder: str) -> DataFrame:
     tables = _tables(spark, folder, BUSINESS_TABLES)
-    return orphan_counts(tables, infer_keys(tables, profile_schema(tables, RUN_TIME)))
+    return orphan_counts(tables, infer_keys(tables, _profile(tables)))
 
 
 def outlier_rules(tables: dict[str, DataFrame]) -> DataFrame:
-    prof = profile_schema(tables, RUN_TIME)
+    prof = _profile(tables)
     return reduce(DataFrame.unionByName,
                   [suggest_outlier_rules(df, name, prof) for name, df in tables.items()])
 
@@ -136,7 +142,7 @@ def outlier_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def suggest_accepted_values_job(spark: SparkSession, folder: str) -> DataFrame:
     tables = _tables(spark, folder, BUSINESS_TABLES)
-    prof = profile_schema(tables, RUN_TIME)
+    prof = _profile(tables)
     return reduce(DataFrame.unionByName,
                   [suggest_accepted_values(df, name, prof) for name, df in tables.items()])
 
