@@ -28,7 +28,7 @@ from colscope.functions.columns import groupable, is_nested, is_numeric, is_text
 from colscope.functions.rates import pct
 from colscope.functions.text import value_text
 from colscope.functions.times import ts_literal
-from colscope.operators.common import with_scalars
+from colscope.operators.common import literal_frame, with_scalars
 from colscope.schemas import PCT, PROFILE_SCHEMA
 from colscope.operators.common import literal_frame
 
@@ -40,31 +40,68 @@ def empty_profile(spark: SparkSession) -> DataFrame:
     return literal_frame(spark, [], PROFILE_SCHEMA)
 
 
+KEY_TYPE = "struct<l:bigint,d:double,s:string>"
+_INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.BooleanType)
+
+
 def value_key(field: T.StructField) -> Column:
-    """Text that is equal exactly when two values of the column group together.
-
-    Doubles and floats: -0.0 is 0.0 and every NaN is 'NaN'. Timestamps use
-    their microseconds since the epoch (text in a local zone can repeat at a
-    clock change). Binary is base64. Text longer than 64 characters is keyed
-    by its SHA-256 digest after a '#', so long values never cross a shuffle
-    whole; such a key is 65 characters long and cannot equal a raw key. NULL
-    stays NULL.
+    """A typed key that is equal exactly when two values of the column group together.
+
+    The key is a ``struct<l bigint, d double, s string>`` with one field set:
+    integers, booleans, dates (days) and timestamps (microseconds since the
+    epoch) as ``l``; floats and doubles as ``d``, which Spark's grouping
+    already normalises (every NaN is one value, -0.0 is 0.0); everything else
+    as text in ``s``. Text longer than 64 characters is keyed by its SHA-256
+    digest after a '#', so long values never cross a shuffle whole; such a
+    key is 65 characters long and cannot equal a raw key. NULL values have a
+    NULL key.
     """
     c, dtype = qcol(field.name), field.dataType
-    if is_text(dtype):
-        return F.when(F.length(c) > LONG_TEXT, F.concat(F.lit("#"), F.sha2(c, 256))) \
+    none_l, none_d, none_s = (F.lit(None).cast("bigint"), F.lit(None).cast("double"),
+                              F.lit(None).cast("string"))
+    if isinstance(dtype, _INTEGRAL):
+        parts = (c.cast("bigint"), none_d, none_s)
+    elif isinstance(dtype, T.DateType):
+        parts = (F.unix_date(c).cast("bigint"), none_d, none_s)
+    elif isinstance(dtype, T.TimestampType):
+        parts = (F.unix_micros(c), none_d, none_s)
+    elif isinstance(dtype, (T.DoubleType, T.FloatType)):
+        parts = (none_l, c.cast("double"), none_s)
+    elif is_text(dtype):
+        text = F.when(F.length(c) > LONG_TEXT, F.concat(F.lit("#"), F.sha2(c, 256))) \
             .otherwise(c.cast("string"))
+        parts = (none_l, none_d, text)
+    elif isinstance(dtype, T.BinaryType):
+        parts = (none_l, none_d, F.base64(c))
+    elif is_nested(dtype):
+        parts = (none_l, none_d, F.to_json(groupable(c, dtype)))
+    else:
+        parts = (none_l, none_d, c.cast("string"))
+    key = F.struct(parts[0].alias("l"), parts[1].alias("d"), parts[2].alias("s"))
+    return F.when(c.isNotNull(), key)
+
+
+def sketch_key(field: T.StructField) -> Column:
+    """Input for a distinct-count sketch: a long where the value is integral,
+    else text (prefixed, since sketches skip empty strings)."""
+    c, dtype = qcol(field.name), field.dataType
+    if isinstance(dtype, _INTEGRAL):
+        return c.cast("bigint")
+    if isinstance(dtype, T.DateType):
+        return F.unix_date(c).cast("bigint")
+    if isinstance(dtype, T.TimestampType):
+        return F.unix_micros(c)
     if isinstance(dtype, (T.DoubleType, T.FloatType)):
         d = c.cast("double")
-        return F.when(d == 0, F.lit("0.0")).otherwise(d.cast("string"))
-    if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
-        return F.unix_micros(c.cast("timestamp")).cast("string") \
-            if isinstance(dtype, T.TimestampType) else c.cast("string")
-    if isinstance(dtype, T.BinaryType):
-        return F.base64(c)
-    if is_nested(dtype):
-        return F.to_json(groupable(c, dtype))
-    return c.cast("string")
+        text = F.when(F.isnan(d), F.lit("NaN")).when(d == 0, F.lit("0.0")) \
+            .otherwise(d.cast("string"))
+    elif isinstance(dtype, T.BinaryType):
+        text = F.base64(c)
+    elif is_nested(dtype):
+        text = F.to_json(groupable(c, dtype))
+    else:
+        text = c.cast("string")
+    return F.concat(F.lit("v"), text)
 
 
 def _number(field: T.StructField) -> Column:
@@ -102,8 +139,10 @@ def long_value_counts(df: DataFrame, keys: tuple[str, ...] = (),
         if is_nested(f.dataType):
             typed = df.select(*key_cols, groupable(qcol(f.name), f.dataType).alias("v")) \
                 .groupBy(*keys, "v").agg(F.count(F.lit(1)).alias("n"))
-            cols = [*keys, F.lit(positions[f.name]).alias("col"),
-                    F.to_json(F.col("v")).alias("key"), "n",
+            key = F.when(F.col("v").isNotNull(), F.struct(
+                F.lit(None).cast("bigint").alias("l"), F.lit(None).cast("double").alias("d"),
+                F.to_json(F.col("v")).alias("s")))
+            cols = [*keys, F.lit(positions[f.name]).alias("col"), key.alias("key"), "n",
                     F.lit(None).cast("double").alias("num")]
             if with_text:
                 cols.append(F.to_json(F.col("v")).alias("text"))
@@ -129,31 +168,50 @@ def column_catalog(spark: SparkSession, schema: T.StructType,
               "is_numeric boolean")
 
 
-def metrics_from_counts(counts: DataFrame, catalog: DataFrame,
-                        keys: tuple[str, ...] = ()) -> DataFrame:
+def lookup(values: dict[int, object], col: Column) -> Column:
+    """``values[col]`` as an expression over a literal map (no join)."""
+    return F.element_at(F.create_map(*[x for k, v in values.items()
+                                       for x in (F.lit(k), F.lit(v))]), col)
+
+
+def metrics_from_counts(counts: DataFrame, schema: T.StructType,
+                        keys: tuple[str, ...] = (), skip: tuple[str, ...] = (),
+                        pad: bool = False) -> DataFrame:
     """Per-column metrics from long value counts, with names and types attached.
 
-    The catalog is one row per column of the schema, so broadcasting it is
-    bounded by the schema, not the data.
+    Names, types and type classes come from the schema through literal map
+    lookups, so no join is needed. With ``pad`` every column gets a zero-count
+    entry first, so columns of an empty table still get a row.
     """
+    spark = counts.sparkSession
+    fields = [(i, f) for i, f in enumerate(schema.fields) if f.name not in skip]
+    if pad:
+        zero = literal_frame(spark, [(i,) for i, _ in fields], "col int").select(
+            "col", F.lit(None).cast(KEY_TYPE).alias("key"), F.lit(0).cast("long").alias("n"),
+            F.lit(None).cast("double").alias("num"))
+        counts = counts.select("col", "key", "n", "num").unionByName(zero)
     k = F.col("key")
     per_col = counts.groupBy(*keys, "col").agg(
         F.sum("n").alias("row_count"),
         F.coalesce(F.sum(F.when(k.isNull(), F.col("n"))), F.lit(0)).alias("null_count"),
         F.count(k).alias("distinct_count"),
         F.min("num").alias("min_value"), F.max("num").alias("max_value"),
-        F.coalesce(F.sum(F.when(k == "", F.col("n"))), F.lit(0)).alias("empties"))
-    joined = per_col.join(F.broadcast(catalog), "col", "inner")
-    return joined.select(
-        *keys, "col", "column_name", "data_type",
+        F.coalesce(F.sum(F.when(k["s"] == "", F.col("n"))), F.lit(0)).alias("empties"))
+    c = F.col("col")
+    numeric = c.isin([i for i, f in fields if is_numeric(f.dataType)] or [-1])
+    text = c.isin([i for i, f in fields if is_text(f.dataType)] or [-1])
+    return per_col.select(
+        *keys, "col",
+        lookup({i: f.name for i, f in fields}, c).alias("column_name"),
+        lookup({i: f.dataType.simpleString() for i, f in fields}, c).alias("data_type"),
         F.col("row_count").cast("long").alias("row_count"),
         F.col("null_count").cast("long").alias("null_count"),
         pct(F.col("null_count"), F.col("row_count")).cast(PCT).alias("null_pct"),
         F.col("distinct_count").cast("long").alias("distinct_count"),
-        F.when(F.col("is_numeric"), F.col("min_value")).alias("min_value"),
-        F.when(F.col("is_numeric"), F.col("max_value")).alias("max_value"),
-        F.when(F.col("is_text"), F.col("empties")).otherwise(F.lit(0))
-        .cast("long").alias("empty_string_count"))
+        F.when(numeric, F.col("min_value")).alias("min_value"),
+        F.when(numeric, F.col("max_value")).alias("max_value"),
+        F.when(text, F.col("empties")).otherwise(F.lit(0)).cast("long").alias("empty_string_count"),
+        text.alias("is_text"))
 
 
 def profile_table(df: DataFrame, table_name: str,
@@ -162,9 +220,8 @@ def profile_table(df: DataFrame, table_name: str,
     spark = df.sparkSession
     if not df.schema.fields:
         return empty_profile(spark)
-    catalog = column_catalog(spark, df.schema)
-    metrics = metrics_from_counts(long_value_counts(df), catalog)
-    return _per_column_rows(metrics, catalog).select(
+    metrics = metrics_from_counts(long_value_counts(df), df.schema, pad=True)
+    return _in_schema_order(metrics).select(
         F.lit(table_name).alias("table_name"), "column_name", "data_type",
         F.coalesce("row_count", F.lit(0)).cast("long").alias("row_count"),
         F.coalesce("null_count", F.lit(0)).cast("long").alias("null_count"),
@@ -175,15 +232,10 @@ def profile_table(df: DataFrame, table_name: str,
         ts_literal(profiled_at).alias("profiled_at"))
 
 
-def _per_column_rows(metrics: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Every catalog column with its metrics, in schema order.
-
-    An empty table has no value counts, so its columns come from the catalog.
-    Both sides hold one row per column, so the join broadcasts the catalog and
-    the ordering sorts those rows in a single partition.
-    """
-    full = metrics.drop("column_name", "data_type").join(F.broadcast(catalog), "col", "right")
-    return full.coalesce(1).sortWithinPartitions("col")
+def _in_schema_order(metrics: DataFrame) -> DataFrame:
+    """One row per column in schema order: so few rows that one partition
+    sorts them."""
+    return metrics.coalesce(1).sortWithinPartitions("col")
 
 
 def profile_table_approx(df: DataFrame, table_name: str, profiled_at: dt.datetime | str,
@@ -204,9 +256,7 @@ def profile_table_approx(df: DataFrame, table_name: str, profiled_at: dt.datetim
     for i, field in enumerate(fields):
         c = groupable(qcol(field.name), field.dataType)
         aggs.append(F.count(c).alias(f"nn{i}"))
-        # Sketches skip empty strings, so keys carry a one-character prefix.
-        keyed = F.concat(F.lit("v"), value_key(field))
-        aggs.append(F.hll_sketch_estimate(F.hll_sketch_agg(keyed, lg_config_k))
+        aggs.append(F.hll_sketch_estimate(F.hll_sketch_agg(sketch_key(field), lg_config_k))
                     .alias(f"dc{i}"))
         if is_numeric(field.dataType):
             aggs.append(F.min(c.cast("double")).alias(f"mn{i}"))
@@ -248,9 +298,8 @@ def profile_by_key(df: DataFrame, key: Column, key_name: str) -> DataFrame:
     """
     spark = df.sparkSession
     keyed = df.select(key.alias(key_name), *[qcol(c) for c in df.columns])
-    catalog = column_catalog(spark, keyed.schema, skip=(key_name,))
-    metrics = metrics_from_counts(long_value_counts(keyed, keys=(key_name,)), catalog,
-                                  keys=(key_name,))
+    metrics = metrics_from_counts(long_value_counts(keyed, keys=(key_name,)), keyed.schema,
+                                  keys=(key_name,), skip=(key_name,))
     return metrics.select(key_name, "column_name", "row_count", "null_count", "null_pct",
                           "distinct_count", "min_value", "max_value", "empty_string_count")
 
@@ -270,9 +319,7 @@ def profile_sampled(df: DataFrame, table_name: str, fraction: float = 0.1,
     rows = marked.agg(F.count(F.lit(1)).alias("row_count"),
                       F.count_if(F.col("__kept")).alias("sample_rows"))
     sample = marked.where(F.col("__kept")).drop("__kept")
-    catalog = column_catalog(spark, df.schema)
-    m = metrics_from_counts(long_value_counts(sample), catalog)
-    full = _per_column_rows(m, catalog)
+    full = metrics_from_counts(long_value_counts(sample), df.schema, pad=True)
     non_null = F.col("m_rows") - F.col("m_nulls")
     per_column = full.select(
         "col", "column_name", "data_type", "is_text",

@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 
 from colscope.functions.columns import groupable, is_nested, qcol
 from colscope.functions.text import value_text
-from colscope.operators.profile import column_catalog, long_value_counts
+from colscope.operators.profile import lookup, long_value_counts
 from colscope.operators.common import literal_frame
 
 TOP_SCHEMA = T.StructType([
@@ -68,10 +68,10 @@ def top_values(df: DataFrame, table_name: str, k: int = 20, salt_buckets: int =
     if not fields:
         return literal_frame(df.sparkSession, [], TOP_SCHEMA)
     picked = df.select(*[qcol(f.name) for f in fields])
-    catalog = column_catalog(df.sparkSession, picked.schema).select("col", "column_name")
     counts = long_value_counts(picked, with_text=True).where(F.col("key").isNotNull())
-    named = counts.join(F.broadcast(catalog), "col").select(
-        "column_name", F.col("text").alias("value"), F.col("n").alias("value_count"))
+    names = {i: f.name for i, f in enumerate(picked.schema.fields)}
+    named = counts.select(lookup(names, F.col("col")).alias("column_name"),
+                          F.col("text").alias("value"), F.col("n").alias("value_count"))
     ranked = rank_top(named, k, salt_buckets)
     return ranked.select(F.lit(table_name).alias("table_name"), "column_name",
                          F.col("value_rank").cast("int"), "value",

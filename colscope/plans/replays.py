@@ -62,7 +62,7 @@ def cumulative_daily_profiles(df: DataFrame, table_name: str, time_column: str,
     added = counts.groupBy("col", "day").agg(
         F.sum("n").alias("rows"),
         F.sum(F.when(k.isNull(), F.col("n")).otherwise(0)).alias("nulls"),
-        F.sum(F.when(k == "", F.col("n")).otherwise(0)).alias("empties"),
+        F.sum(F.when(k["s"] == "", F.col("n")).otherwise(0)).alias("empties"),
         F.min("num").alias("lo"), F.max("num").alias("hi"))
     firsts = counts.where(k.isNotNull()).groupBy("col", "key").agg(F.min("day").alias("day")) \
         .groupBy("col", "day").agg(F.count(F.lit(1)).alias("new_values"))

@@ -12,7 +12,7 @@ from colscope.functions.rates import pct
 from colscope.functions.times import ts_literal
 from colscope.operators import drift
 from colscope.operators.checks import distinct_keys
-from colscope.operators.profile import (column_catalog, long_value_counts, metrics_from_counts,
+from colscope.operators.profile import (KEY_TYPE, long_value_counts, metrics_from_counts,
                                         profile_table)
 from colscope.operators.snapshots import dedupe_history
 from colscope.schemas import PCT
@@ -55,10 +55,8 @@ def profile_from_partials(partials: DataFrame, schema: T.StructType, table_name:
     """Merge value partials of all batches into the eleven-column profile."""
     spark = partials.sparkSession
     merged = partials.groupBy("col", "key").agg(F.sum("n").alias("n"), F.max("num").alias("num"))
-    catalog = column_catalog(spark, schema)
-    metrics = metrics_from_counts(merged, catalog)
-    full = metrics.drop("column_name", "data_type").join(F.broadcast(catalog), "col", "right")
-    return full.coalesce(1).sortWithinPartitions("col").select(
+    metrics = metrics_from_counts(merged, schema, pad=True)
+    return metrics.coalesce(1).sortWithinPartitions("col").select(
         F.lit(table_name).alias("table_name"), "column_name", "data_type",
         F.coalesce("row_count", F.lit(0)).cast("long").alias("row_count"),
         F.coalesce("null_count", F.lit(0)).cast("long").alias("null_count"),
@@ -84,7 +82,7 @@ def stream_profile(spark: SparkSession, source: str, table_name: str, state_dir:
         write_batch(value_partials(batch), partials, batch_id)
 
     _run(stream, f"{state_dir}/checkpoint", handle)
-    stored = read_batches(spark, partials, "col int, key string, n long, num double")
+    stored = read_batches(spark, partials, f"col int, key {KEY_TYPE}, n long, num double")
     return profile_from_partials(stored, stream.schema, table_name, profiled_at)
 
 
