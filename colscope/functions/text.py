@@ -73,7 +73,3 @@ def value_text(col: Column, dtype: T.DataType) -> Column:
     if isinstance(dtype, T.VariantType):
         return F.to_json(col)
     return col.cast("string")
-
-
-def pattern_matches(text: Column, regex: str) -> Column:
-    return text.rlike(regex)

@@ -8,11 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from colscope.functions.times import ts_literal
+from colscope.operators.common import with_scalars
 from colscope.schemas import FINDING_COLUMNS
 
-SEVERITIES = ("HIGH", "MEDIUM", "LOW")
-
-
 def severity_rank(col: Column) -> Column:
     """0 for exactly 'HIGH', 1 for 'MEDIUM', 2 for 'LOW', 3 for anything else."""
     return (F.when(col == "HIGH", 0).when(col == "MEDIUM", 1).when(col == "LOW", 2)
@@ -86,3 +84,33 @@ def findings_from_drift(drift_rows: DataFrame) -> DataFrame:
                              F.col("check_type").alias("detail"),
                              F.lit(None).cast("string").alias("current_value"),
                              F.lit(None).cast("string").alias("baseline_value"))
+
+
+def findings_diff(findings: DataFrame) -> DataFrame:
+    """Findings new, resolved and persisting between the two latest detection days.
+
+    A problem is identified by (table, column, category); the same problem gets
+    a new id on every day it is detected, so ids cannot be compared. Days are
+    UTC dates of ``detected_at``; rows without a detection time are left out.
+    The two days are found by aggregating distinct days, never by ranking rows.
+    """
+    dated = findings.where(F.col("detected_at").isNotNull()).select(
+        "table_name", F.coalesce("column_name", F.lit("")).alias("column_key"), "column_name",
+        "category", F.to_date("detected_at").alias("day"))
+    days = dated.select("day").distinct()
+    latest = days.agg(F.max("day").alias("latest_day"))
+    previous = with_scalars(days, latest).where(F.col("day") < F.col("latest_day")) \
+        .agg(F.max("day").alias("previous_day"))
+    marked = with_scalars(with_scalars(dated, latest), previous)
+    key = ["table_name", "column_key", "category"]
+    per_key = marked.groupBy(*key).agg(
+        F.max("column_name").alias("column_name"),
+        F.count_if(F.col("day") == F.col("latest_day")).alias("current_findings"),
+        F.count_if(F.col("day") == F.col("previous_day")).alias("previous_findings"))
+    status = (F.when((F.col("current_findings") > 0) & (F.col("previous_findings") > 0),
+                     "persisting")
+              .when(F.col("current_findings") > 0, "new")
+              .when(F.col("previous_findings") > 0, "resolved"))
+    return per_key.withColumn("status", status).where(F.col("status").isNotNull()).select(
+        "table_name", "column_name", "category", "status", "current_findings",
+        "previous_findings")

@@ -46,10 +46,3 @@ RULE_SCHEMA = T.StructType([
     T.StructField("min_match", PCT),
 ])
 RULE_COLUMNS = [f.name for f in RULE_SCHEMA.fields]
-
-DRIFT_SCHEMA = T.StructType([
-    T.StructField("table_name", T.StringType()),
-    T.StructField("column_name", T.StringType()),
-    T.StructField("check_type", T.StringType()),
-    T.StructField("message", T.StringType()),
-])
