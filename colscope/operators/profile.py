@@ -121,7 +121,10 @@ def long_value_counts(df: DataFrame, keys: tuple[str, ...] = (),
     fields = [f for f in df.schema.fields if f.name not in keys]
     positions = {f.name: i for i, f in enumerate(df.schema.fields)}
     key_cols = [qcol(k) for k in keys]
-    extra = [F.max("text").alias("text")] if with_text else []
+    # The display text is a function of the value, so it joins the grouping
+    # key: as an aggregate (max) a string buffer would force a sort-based
+    # aggregation instead of the hash aggregation.
+    text_key = ["text"] if with_text else []
     parts = []
     scalar = [f for f in fields if not is_nested(f.dataType)]
     if scalar:
@@ -130,11 +133,17 @@ def long_value_counts(df: DataFrame, keys: tuple[str, ...] = (),
             members = [F.lit(positions[f.name]).alias("col"), value_key(f).alias("key"),
                        _number(f).alias("num")]
             if with_text:
-                members.append(value_text(_normalized(f), f.dataType).alias("text"))
+                # Only strings need their raw value: long ones are keyed by digest.
+                raw = qcol(f.name).cast("string") if is_text(f.dataType) else F.lit(None)
+                members.append(raw.cast("string").alias("text"))
             entries.append(F.struct(*members))
-        parts.append(df.select(*key_cols, F.inline(F.array(*entries)))
-                     .groupBy(*keys, "col", "key")
-                     .agg(F.count(F.lit(1)).alias("n"), F.max("num").alias("num"), *extra))
+        grouped = (df.select(*key_cols, F.inline(F.array(*entries)))
+                   .groupBy(*keys, "col", "key", *text_key)
+                   .agg(F.count(F.lit(1)).alias("n"), F.max("num").alias("num")))
+        if with_text:
+            grouped = grouped.withColumn("text", F.coalesce(
+                F.col("text"), _text_from_key(scalar, positions)))
+        parts.append(grouped)
     for f in fields:
         if is_nested(f.dataType):
             typed = df.select(*key_cols, groupable(qcol(f.name), f.dataType).alias("v")) \
@@ -150,12 +159,31 @@ def long_value_counts(df: DataFrame, keys: tuple[str, ...] = (),
     return reduce(DataFrame.unionByName, parts)
 
 
-def _normalized(field: T.StructField) -> Column:
-    """The value with -0.0 shown as 0.0, as grouping treats them alike."""
-    c = qcol(field.name)
-    if isinstance(field.dataType, (T.DoubleType, T.FloatType)):
-        return F.when(c == 0, F.lit(0.0).cast(field.dataType)).otherwise(c)
-    return c
+def _text_from_key(fields: list[T.StructField], positions: dict[str, int]) -> Column:
+    """Display text of a non-string value rebuilt from its grouping key, so it
+    is computed once per distinct value (see ``functions.text.value_text``)."""
+    k = F.col("key")
+    text = F.lit(None).cast("string")
+    for f in fields:
+        dtype = f.dataType
+        if is_text(dtype):
+            continue
+        if isinstance(dtype, T.BooleanType):
+            expr = F.when(k["l"] == 1, F.lit("true")).otherwise(F.lit("false"))
+        elif isinstance(dtype, _INTEGRAL):
+            expr = k["l"].cast("string")
+        elif isinstance(dtype, T.DateType):
+            expr = F.date_from_unix_date(k["l"].cast("int")).cast("string")
+        elif isinstance(dtype, T.TimestampType):
+            expr = F.timestamp_micros(k["l"]).cast("string")
+        elif isinstance(dtype, (T.DoubleType, T.FloatType)):
+            expr = value_text(k["d"], T.DoubleType())
+        elif isinstance(dtype, T.BinaryType):
+            expr = F.hex(F.unbase64(k["s"]))
+        else:
+            expr = k["s"]
+        text = F.when(F.col("col") == positions[f.name], expr).otherwise(text)
+    return F.when(k.isNotNull(), text)
 
 
 def column_catalog(spark: SparkSession, schema: T.StructType,
