@@ -8,7 +8,8 @@ Spark's exact ``percentile`` aggregate merges a map of every distinct value
 into one buffer, which does not survive very large columns. The exact method
 here never holds more than a bounded bracket of values in one task:
 
-1. count the values of each column;
+1. count the values of each column (columns small enough for a bounded
+   in-memory exact aggregate take that path instead);
 2. for each order statistic needed, ask ``percentile_approx`` (rank error
    ``1/accuracy``) for a bracket ``[lo, hi]`` a few error widths around it;
 3. verify the bracket with exact counts (``count(v < lo) <= r < count(v <= hi)``),
@@ -77,7 +78,7 @@ def _positions(n: int, q: float) -> tuple[int, float]:
 
 def exact_order_statistics(df: DataFrame, columns: list[str], targets: dict[str, set[int]],
                            counts: dict[str, int], accuracy: int = 10000,
-                           max_bracket: int = 100_000, max_rounds: int = 8) -> DataFrame:
+                           max_bracket: int = 250_000, max_rounds: int = 8) -> DataFrame:
     """``(column_name, rank, value)``: the value at each 0-based rank of each column."""
     spark = df.sparkSession
     eps = 1.0 / accuracy
@@ -170,16 +171,26 @@ def _within(c: str, lo, hi) -> Column:
 
 def exact_percentiles(df: DataFrame, table_name: str, columns: list[str] | None = None,
                       quantiles=QUANTILES, accuracy: int = 10000,
-                      max_bracket: int = 100_000) -> DataFrame:
-    """Exact linearly interpolated percentiles of numeric columns."""
+                      max_bracket: int = 250_000, in_memory_budget: int = 1_000_000) -> DataFrame:
+    """Exact linearly interpolated percentiles of numeric columns.
+
+    Columns of at most ``max_bracket`` values, up to ``in_memory_budget``
+    values in total, are computed by Spark's exact ``percentile`` in one
+    aggregate (its merged value maps are then bounded); the others by the
+    bracket method.
+    """
     spark = df.sparkSession
     cols = numeric_columns(df) if columns is None else list(columns)
     if not cols:
         return literal_frame(spark, [], PERCENTILE_SCHEMA)
     row = df.agg(*[F.count(_valid(c)).alias(f"n{i}") for i, c in enumerate(cols)]).first()
     counts = {c: row[f"n{i}"] for i, c in enumerate(cols)}
-    small = [c for c in cols if counts[c] <= max_bracket]
-    large = [c for c in cols if counts[c] > max_bracket]
+    small, budget = [], in_memory_budget
+    for c in sorted(cols, key=lambda c: counts[c]):
+        if counts[c] <= max_bracket and counts[c] <= budget:
+            small.append(c)
+            budget -= counts[c]
+    large = [c for c in cols if c not in small]
     parts = []
     if small:
         parts.append(_percentiles_in_memory(df, small, quantiles))
