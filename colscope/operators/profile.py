@@ -34,6 +34,7 @@ from colscope.schemas import PCT, PROFILE_SCHEMA
 
 
 LONG_TEXT = 64
+COLUMN_BATCH = 64
 
 
 def empty_profile(spark: SparkSession) -> DataFrame:
@@ -114,9 +115,10 @@ def long_value_counts(df: DataFrame, keys: tuple[str, ...] = (),
                       with_text: bool = False) -> DataFrame:
     """``(keys..., col, key, n, num[, text])``: rows per distinct value of every column.
 
-    ``col`` is the column's position, ``key`` its canonical value text (NULL
-    for NULL values) and ``num`` the value as a double for numeric columns.
-    With ``with_text`` the display text of the value is added as ``text``.
+    ``col`` is the column's position, ``key`` its typed grouping key (see
+    ``value_key``; NULL for NULL values) and ``num`` the value as a double for
+    numeric columns. With ``with_text`` the display text of the value is added
+    as ``text``.
     """
     fields = [f for f in df.schema.fields if f.name not in keys]
     positions = {f.name: i for i, f in enumerate(df.schema.fields)}
@@ -127,9 +129,12 @@ def long_value_counts(df: DataFrame, keys: tuple[str, ...] = (),
     text_key = ["text"] if with_text else []
     parts = []
     scalar = [f for f in fields if not is_nested(f.dataType)]
-    if scalar:
+    # Very wide tables are unpivoted in column batches: each batch reads only
+    # its own columns, and generated code stays within method size limits.
+    for start in range(0, len(scalar), COLUMN_BATCH):
+        batch = scalar[start:start + COLUMN_BATCH]
         entries = []
-        for f in scalar:
+        for f in batch:
             members = [F.lit(positions[f.name]).alias("col"), value_key(f).alias("key"),
                        _number(f).alias("num")]
             if with_text:
@@ -142,7 +147,7 @@ def long_value_counts(df: DataFrame, keys: tuple[str, ...] = (),
                    .agg(F.count(F.lit(1)).alias("n"), F.max("num").alias("num")))
         if with_text:
             grouped = grouped.withColumn("text", F.coalesce(
-                F.col("text"), _text_from_key(scalar, positions)))
+                F.col("text"), _text_from_key(batch, positions)))
         parts.append(grouped)
     for f in fields:
         if is_nested(f.dataType):

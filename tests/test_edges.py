@@ -191,3 +191,18 @@ def test_rates_round_half_up_exactly(spark):
     assert got == [(Decimal("0.50"), Decimal("0.5")), (Decimal("12.50"), Decimal("12.5")),
                    (Decimal("1.67"), Decimal("1.7")), (Decimal("66.67"), Decimal("66.7")),
                    (Decimal("-166.67"), Decimal("-166.7"))]
+
+
+def test_wide_table_profiles_every_column(spark):
+    # 150 columns: unpivoted in several batches.
+    cols = [F.when(F.col("id") % (i + 2) == 0, F.lit(None)).otherwise(F.col("id") % (i + 3))
+            .alias(f"c{i}") for i in range(150)]
+    df = spark.range(0, 60).select("id", *cols)
+    got = {r.column_name: r for r in profile_table(df, "wide", T1).collect()}
+    assert len(got) == 151
+    for i in range(150):
+        values = [None if k % (i + 2) == 0 else k % (i + 3) for k in range(60)]
+        r = got[f"c{i}"]
+        assert r.null_count == values.count(None)
+        assert r.distinct_count == len({v for v in values if v is not None})
+        assert r.max_value == max(v for v in values if v is not None)
