@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from colscope.functions.times import ts_literal
+from colscope.operators.common import small_frame
 from colscope.operators.profile import (profile_by_key, profile_sampled, profile_table,
                                         profile_table_approx)
 from colscope.session import run_dir
@@ -80,7 +81,8 @@ def history_upsert(spark: SparkSession, folder: str) -> DataFrame:
     history = run_dir(spark, "profile_history")
     store_snapshot(read_table(spark, folder, "column_profiles"), history)
     tables = discover_tables(spark, folder=folder, include=BUSINESS_TABLES)
-    snapshot = profile_schema(tables, RUN_TIME)
+    # The snapshot is one row per column: computed once, stored twice (a retry).
+    snapshot = small_frame(profile_schema(tables, RUN_TIME))
     store_snapshot(snapshot, history)
     store_snapshot(snapshot, history)
     return read_history(spark, history)
