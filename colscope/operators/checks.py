@@ -1,9 +1,10 @@
 """Checks on table rows. Each returns its violating rows; no rows means pass.
 
-Grouped checks (unique, orphans, accepted values, patterns) first count rows
-per distinct value, which Spark partially aggregates on the map side, so a
-value carried by a third of the rows costs one row per task in the shuffle
-and never skews a join.
+Grouped checks (unique, orphans, accepted values, patterns) count rows per
+distinct value, which Spark partially aggregates on the map side, so a value
+carried by a third of the rows costs one row per task in the shuffle. Where
+the optimizer moves an anti-join below that count (orphans), adaptive
+execution broadcasts a small key set or splits a skewed join partition.
 """
 
 from __future__ import annotations
