@@ -32,7 +32,7 @@ ORDERS = 48
 #: Groups of at most this many sets are compared by brute force.
 SMALL = 400
 #: Further tokens that a large group is split by, and how often in a row.
-BRANCHES, SPLITS = 3, 3
+BRANCHES, SPLITS = 2, 2
 #: Sets that stand in one block of a cluster.
 BLOCK = 500
 _SALTS = mix(np.arange(1, ORDERS + 1, dtype=np.uint64))
