@@ -16,7 +16,9 @@ LONG = " ".join(f"word{i % 997}x{i}" for i in range(20_000))
 # Invented texts: nulls, blanks, copies, near copies, a very long one.
 BASE = " ".join(f"alpha{i} beta{i * 7 % 13}" for i in range(60))
 TEXTS = [BASE, BASE, BASE.replace("alpha30", "gamma"), None, "", " \n\t", "one two", "one two", LONG,
-         "é" * 70, "é" * 70 + "!", "ab" * 60, BASE[:200], "12 34", "unrelated words stand here alone today"]
+         "é" * 70, "é" * 70 + "!", "ab" * 60, BASE[:200], "12 34", "unrelated words stand here alone today",
+         # Passages that repeat within a document and, in part, in earlier ones.
+         f"{BASE[300:420]} again {BASE[300:420]} and {BASE[310:400]}", f"{BASE[300:420]} again {BASE[300:420]} !"]
 
 
 @pytest.fixture(scope="module")
