@@ -2,22 +2,22 @@
 
 Values are a column's non-null, non-NaN values as doubles, copies included;
 ±Infinity are values. Percentile ``q`` of ``n`` sorted values is linear
-interpolation at 0-based position ``(n - 1) q``.
+interpolation at 0-based position ``(n - 1) q``. Between an infinity and a number
+it is that infinity, and between both infinities NaN.
 
 Spark's exact ``percentile`` aggregate merges a map of every distinct value
 into one buffer, which does not survive very large columns. The exact method
 here never holds more than a bounded bracket of values in one task:
 
-1. count the values of each column (columns small enough for a bounded
-   in-memory exact aggregate take that path instead);
+1. count the values of each column;
 2. for each order statistic needed, ask ``percentile_approx`` (rank error
    ``1/accuracy``) for a bracket ``[lo, hi]`` a few error widths around it;
 3. verify the bracket with exact counts (``count(v < lo) <= r < count(v <= hi)``),
-   widening it if the check fails and narrowing it with another approximate
+   asking with a larger error width if the check fails and narrowing it with another approximate
    pass restricted to the bracket while it holds more than ``max_bracket``
    values;
-4. sort only the bracket's values and read the order statistic off the
-   cumulative counts.
+4. sort only the bracket's distinct values and read the order statistic off
+   the cumulative counts. Small columns start with a small enough bracket.
 
 Only bounds and counts (a few numbers per column) reach the driver.
 """
@@ -25,7 +25,6 @@ Only bounds and counts (a few numbers per column) reach the driver.
 from __future__ import annotations
 
 import math
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -78,23 +77,22 @@ def _positions(n: int, q: float) -> tuple[int, float]:
 
 def exact_order_statistics(df: DataFrame, columns: list[str], targets: dict[str, set[int]],
                            counts: dict[str, int], accuracy: int = 10000,
-                           max_bracket: int = 250_000, max_rounds: int = 8) -> DataFrame:
+                           max_bracket: int = 250_000) -> DataFrame:
     """``(column_name, rank, value)``: the value at each 0-based rank of each column."""
     spark = df.sparkSession
-    eps = 1.0 / accuracy
+    widths = dict.fromkeys(((c, r) for c in columns for r in targets.get(c, ())), 3.0 / accuracy)
     # state per (column, rank): [lo, hi, below, size]; None bounds are open.
     state = {(c, r): [None, None, 0, counts[c]] for c in columns for r in targets.get(c, ())}
     pending = {t for t, s in state.items() if s[3] > max_bracket}
-    rounds = 0
-    while pending and rounds < max_rounds:
-        rounds += 1
+    while pending:
         items = sorted(pending)
         # Ranks whose current brackets coincide share one sketch.
         groups: dict[tuple, list] = {}
         for c, r in items:
             lo, hi, below, size = state[(c, r)]
             local = r - below
-            phis = (max(0.0, local / size - 3 * eps), min(1.0, (local + 1) / size + 3 * eps))
+            width = widths[(c, r)]
+            phis = (max(0.0, local / size - width), min(1.0, (local + 1) / size + width))
             groups.setdefault((c, lo, hi), []).append(((c, r), phis))
         aggs = []
         for g, ((c, lo, hi), members) in enumerate(groups.items()):
@@ -112,9 +110,9 @@ def exact_order_statistics(df: DataFrame, columns: list[str], targets: dict[str,
             lo, hi, below, size = state[(c, r)]
             local = r - below
             new_lo, new_hi = approx[(c, r)]
-            if local / size - 3 * eps <= 0:
+            if local / size - widths[(c, r)] <= 0:
                 new_lo = lo
-            if (local + 1) / size + 3 * eps >= 1:
+            if (local + 1) / size + widths[(c, r)] >= 1:
                 new_hi = hi
             proposals[(c, r)] = (new_lo, new_hi)
         checks = []
@@ -133,7 +131,8 @@ def exact_order_statistics(df: DataFrame, columns: list[str], targets: dict[str,
                 # Done when small enough, or when ties stop the bracket shrinking.
                 if upto - below <= max_bracket or not shrunk:
                     pending.discard((c, r))
-            # otherwise keep the previous, still valid bracket and try again
+            else:  # keep the previous, still valid bracket and ask for a wider one
+                widths[(c, r)] *= 4
     # Ranks of a column that share a bracket share one scan of its values.
     brackets: dict[tuple, int] = {}
     lookup = []
@@ -171,13 +170,11 @@ def _within(c: str, lo, hi) -> Column:
 
 def exact_percentiles(df: DataFrame, table_name: str, columns: list[str] | None = None,
                       quantiles=QUANTILES, accuracy: int = 10000,
-                      max_bracket: int = 250_000, in_memory_budget: int = 1_000_000) -> DataFrame:
+                      max_bracket: int = 250_000) -> DataFrame:
     """Exact linearly interpolated percentiles of numeric columns.
 
-    Columns of at most ``max_bracket`` values, up to ``in_memory_budget``
-    values in total, are computed by Spark's exact ``percentile`` in one
-    aggregate (its merged value maps are then bounded); the others by the
-    bracket method.
+    ``max_bracket`` bounds the values that one task sorts; it doesn't change the
+    result.
     """
     spark = df.sparkSession
     cols = numeric_columns(df) if columns is None else list(columns)
@@ -185,38 +182,15 @@ def exact_percentiles(df: DataFrame, table_name: str, columns: list[str] | None
         return literal_frame(spark, [], PERCENTILE_SCHEMA)
     row = df.agg(*[F.count(_valid(c)).alias(f"n{i}") for i, c in enumerate(cols)]).first()
     counts = {c: row[f"n{i}"] for i, c in enumerate(cols)}
-    small, budget = [], in_memory_budget
-    for c in sorted(cols, key=lambda c: counts[c]):
-        if counts[c] <= max_bracket and counts[c] <= budget:
-            small.append(c)
-            budget -= counts[c]
-    large = [c for c in cols if c not in small]
-    parts = []
-    if small:
-        parts.append(_percentiles_in_memory(df, small, quantiles))
-    if large:
-        parts.append(_percentiles_by_brackets(df, large, counts, quantiles, accuracy,
-                                              max_bracket))
-    wide = reduce(DataFrame.unionByName, parts)
+    wide = _percentiles_by_brackets(df, cols, counts, quantiles, accuracy, max_bracket)
     order = literal_frame(spark, [(c, i) for i, c in enumerate(cols)], "column_name string, i int")
     return wide.join(F.broadcast(order), "column_name").coalesce(1).sortWithinPartitions("i") \
         .select(F.lit(table_name).alias("table_name"), "column_name", "p25", "p50", "p75", "p95")
 
 
-def _percentiles_in_memory(df: DataFrame, cols: list[str], quantiles) -> DataFrame:
-    """Spark's exact ``percentile`` for columns of at most ``max_bracket`` values,
-    whose value maps are therefore bounded."""
-    qs = F.array(*[F.lit(q) for q in quantiles])
-    wide = df.agg(*[F.percentile(_valid(c), qs).alias(f"p{i}") for i, c in enumerate(cols)])
-    entries = [F.struct(F.lit(c).alias("column_name"),
-                        *[F.col(f"p{i}")[j].alias(f"p{int(q * 100)}")
-                          for j, q in enumerate(quantiles)]) for i, c in enumerate(cols)]
-    return wide.select(F.inline(F.array(*entries)))
-
-
 def _percentiles_by_brackets(df: DataFrame, cols: list[str], counts: dict[str, int], quantiles,
                              accuracy: int, max_bracket: int) -> DataFrame:
-    """Percentiles of large columns from exactly located order statistics."""
+    """Percentiles from exactly located order statistics."""
     spark = df.sparkSession
     targets: dict[str, set[int]] = {}
     plan = []
@@ -238,6 +212,7 @@ def _percentiles_by_brackets(df: DataFrame, cols: list[str], counts: dict[str, i
     hi = stats.select("column_name", F.col("rank").alias("k2"), F.col("value").alias("x2"))
     joined = spec.join(lo, ["column_name", "k"], "left").join(hi, ["column_name", "k2"], "left")
     value = F.when((F.col("frac") == 0) | (F.col("x1") == F.col("x2")), F.col("x1")) \
+        .when(F.abs("x1") + F.abs("x2") == float("inf"), F.col("x1") + F.col("x2")) \
         .otherwise(F.col("x1") + (F.col("x2") - F.col("x1")) * F.col("frac"))
     return joined.groupBy("column_name").pivot("q", ["p25", "p50", "p75", "p95"]) \
         .agg(F.first(value))

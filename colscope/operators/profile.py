@@ -329,11 +329,12 @@ def profile_by_key(df: DataFrame, key: Column, key_name: str) -> DataFrame:
     Returns ``key_name, column_name`` and the metric columns: the per-group
     series that a daily profile needs. NULL keys form one group.
     """
-    spark = df.sparkSession
-    keyed = df.select(key.alias(key_name), *[qcol(c) for c in df.columns])
-    metrics = metrics_from_counts(long_value_counts(keyed, keys=(key_name,)), keyed.schema,
-                                  keys=(key_name,), skip=(key_name,))
-    return metrics.select(key_name, "column_name", "row_count", "null_count", "null_pct",
+    # A name of its own, so that the table may have a column called ``key_name``.
+    group = "__profile_key"
+    keyed = df.select(key.alias(group), *[qcol(c) for c in df.columns])
+    metrics = metrics_from_counts(long_value_counts(keyed, keys=(group,)), keyed.schema,
+                                  keys=(group,), skip=(group,))
+    return metrics.select(F.col(group).alias(key_name), "column_name", "row_count", "null_count", "null_pct",
                           "distinct_count", "min_value", "max_value", "empty_string_count")
 
 

@@ -9,9 +9,9 @@ the snapshot holds and keeps every other row, copies included:
 2. the merged rows are staged as parquet under the history folder;
 3. the staged runs replace their partitions with dynamic partition overwrite.
 
-Spark stages a job's files and moves partitions only at job commit, so a
-stopped write leaves the previous partitions in place and a rerun of the same
-snapshot yields the same history. One writer per history is assumed. The
+The staged rows are deleted only once they are in place. If a write is stopped
+midway, the next one first puts its complete staged rows in place, so no row of
+another table is lost, and a rerun of the same snapshot yields the same history. One writer per history is assumed. The
 history is read back with an explicit schema, so partition values are never
 re-inferred.
 """
@@ -28,6 +28,7 @@ from colscope.operators.common import literal_frame
 from colscope.schemas import PROFILE_COLUMNS, PROFILE_SCHEMA
 
 RUN_PART = "run_id"
+_STAGING = "_staging_"
 KEY = ["table_name", "column_name", "profiled_at"]
 _STORED_SCHEMA = T.StructType(PROFILE_SCHEMA.fields + [T.StructField(RUN_PART, T.StringType())])
 
@@ -60,17 +61,32 @@ def store_snapshot(profile: DataFrame, history_path: str) -> None:
     if not _exists(spark, history_path):
         _write_runs(snap, history_path)
         return
+    _recover(spark, history_path)
+    staging = f"{history_path}/{_STAGING}{uuid.uuid4().hex}"
+    # Staged first: the profile is then computed once, however often it is read.
+    snap.write.parquet(staging + "/new")
+    snap = spark.read.schema(_STORED_SCHEMA).parquet(staging + "/new")
     runs = snap.select(RUN_PART).distinct()
     stored = spark.read.schema(_STORED_SCHEMA).parquet(history_path) \
         .join(runs, RUN_PART, "left_semi")
     kept = stored.join(snap.select(*KEY).distinct(), KEY, "left_anti")
-    staging = f"{history_path}/_staging_{uuid.uuid4().hex}"
-    kept.unionByName(snap).write.parquet(staging)
-    try:
-        _write_runs(spark.read.schema(_STORED_SCHEMA).parquet(staging), history_path)
-    finally:
-        p, fs = _fs(spark, staging)
-        fs.delete(p, True)
+    kept.unionByName(snap).write.parquet(staging + "/merged")
+    _write_runs(spark.read.schema(_STORED_SCHEMA).parquet(staging + "/merged"), history_path)
+    p, fs = _fs(spark, staging)
+    fs.delete(p, True)
+
+
+def _recover(spark: SparkSession, history_path: str) -> None:
+    """Put the merged rows of a stopped write in place and mark them as done."""
+    folder, fs = _fs(spark, history_path)
+    for status in fs.listStatus(folder):
+        staging = status.getPath().toString()
+        if not status.getPath().getName().startswith(_STAGING):
+            continue
+        done, _ = _fs(spark, staging + "/_RECOVERED")
+        if _exists(spark, staging + "/merged/_SUCCESS") and not fs.exists(done):
+            _write_runs(spark.read.schema(_STORED_SCHEMA).parquet(staging + "/merged"), history_path)
+            fs.create(done).close()
 
 
 def read_history(spark: SparkSession, history_path: str) -> DataFrame:

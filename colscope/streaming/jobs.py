@@ -31,6 +31,11 @@ STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
+def _is_set(spark: SparkSession, key: str) -> bool:
+    """Whether the session names a value itself, beside Spark's default."""
+    return key in spark.conf.getAll
+
+
 def _run(stream: DataFrame, checkpoint: str, handler=None, sink_path: str | None = None,
          timeout_s: int | None = None) -> None:
     """Run a stream until every available row is processed."""
@@ -129,10 +134,15 @@ def stream_orphans(spark: SparkSession, source: str, column: str, reference: Dat
     batch's own quarantine partition.
     """
     stream = stream_table(spark, source, max_files_per_trigger)
-    keys_path = f"{state_dir}/reference_keys"
-    if not _path_exists(spark, keys_path):
-        distinct_keys(reference, reference_column, name="__ref_key").write.parquet(keys_path)
-    keys = spark.read.parquet(keys_path)
+    keys = distinct_keys(reference, reference_column, name="__ref_key")
+    attempt = 0
+    while not _path_exists(spark, f"{state_dir}/reference_keys/{attempt}/_SUCCESS"):
+        # A stopped start left an incomplete table; the next number is free.
+        if not _path_exists(spark, f"{state_dir}/reference_keys/{attempt}"):
+            keys.write.parquet(f"{state_dir}/reference_keys/{attempt}")
+        else:
+            attempt += 1
+    keys = spark.read.parquet(f"{state_dir}/reference_keys/{attempt}")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         flagged = batch.where(qcol(column).isNotNull()).join(
@@ -154,11 +164,16 @@ def stream_findings(spark: SparkSession, source: str, table: str, state_dir: str
     RocksDB store is used, which keeps state on local disk instead of the JVM
     heap (the choice is recorded in the checkpoint on the first start).
     """
-    if not spark.conf.get(STATE_STORE_CONF, None):
-        spark.conf.set(STATE_STORE_CONF, ROCKSDB_STATE_STORE)
     stream = stream_table(spark, source, max_files_per_trigger)
     typed = typed_findings(stream).dropDuplicates(["finding_id"])
-    _run(typed, f"{state_dir}/checkpoint", sink_path=table)
+    chosen = _is_set(spark, STATE_STORE_CONF)
+    if not chosen:
+        spark.conf.set(STATE_STORE_CONF, ROCKSDB_STATE_STORE)
+    try:
+        _run(typed, f"{state_dir}/checkpoint", sink_path=table)
+    finally:
+        if not chosen:
+            spark.conf.unset(STATE_STORE_CONF)
     return spark.read.schema(typed.schema).parquet(table)
 
 
