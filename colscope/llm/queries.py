@@ -5,7 +5,7 @@ Each takes ``(spark, folder)`` and reads the tables it names from ``folder``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from colscope.llm import (decontamination, extraction, jaccard_join, language_id, mixing,
@@ -23,17 +23,16 @@ def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
                            max_epochs=2)
 
 
-#: What documents are split on: how long they are and how far their script is
-#: from plain ASCII. Both follow from the text, so equal texts stay together.
-SHARD_DIMENSIONS = {
-    "length": F.log2(F.octet_length(F.coalesce(F.col("text"), F.lit(""))) + 8),
-    "script": F.octet_length("text") / F.greatest(F.length("text"), F.lit(1)),
-}
+def shard_dimensions() -> dict[str, Column]:
+    """What documents are split on: how long they are and how far their script is
+    from plain ASCII. Both follow from the text, so equal texts stay together."""
+    return {"length": F.log2(F.octet_length(F.coalesce(F.col("text"), F.lit(""))) + 8),
+            "script": F.octet_length("text") / F.greatest(F.length("text"), F.lit(1))}
 
 
 def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The corpus in 24 shards of nearly equal bytes."""
-    placed = sharding.assign_shards(_table(spark, folder, "documents"), SHARD_DIMENSIONS, shards=24)
+    placed = sharding.assign_shards(_table(spark, folder, "documents"), shard_dimensions(), shards=24)
     return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard",
                          F.col("slot").cast("long").alias("slot"),
                          F.lit(None).cast("int").alias("grown_shard"))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from colscope.llm import decontamination, jaccard_join, language_id, mixing, sharding
-from colscope.llm.queries import SHARD_DIMENSIONS
+from colscope.llm.queries import shard_dimensions
 from colscope.session import run_dir
 
 
@@ -37,7 +37,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def place_in_shards(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The shard and slot of every document, in 24 shards of nearly equal bytes."""
-    return sharding.assign_shards(docs, SHARD_DIMENSIONS, shards=24)
+    return sharding.assign_shards(docs, shard_dimensions(), shards=24)
 
 
 STAGES = [
