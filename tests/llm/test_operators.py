@@ -248,3 +248,11 @@ def test_urls_follow_rules_then_learned_templates(spark):
         ("myexample.com", "com/", "allow"), ("a.b.com", "com/", "allow")]
     assert all((got[i + 7].verdict == "block") == ("/bad/" in u) for i, u in enumerate(bad))
     assert url_filter.filter_urls(rows.limit(0), labels, rules).count() == 0
+
+
+def test_passages_of_large_ids_are_cut_beside_rows_without_an_id(spark):
+    text = "Large numbers stay exact although a row in the same batch lacks its number altogether."
+    rows = [(None, text), (2**60 + 1, text), (7, "- " + text), (None, None)]
+    found = suffix_dedup.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1))
+    assert sorted((r.doc_id or 0, r.n_removed) for r in found.collect()) == [
+        (0, 0), (0, 0), (7, 0), (2**60 + 1, len(text))]
