@@ -121,6 +121,9 @@ def assign_shards(docs: DataFrame, dimensions: Mapping[str, Column], shards: int
     # A part is named by its first shard. The cuts of a level number less than
     # the shards, which bounds what is broadcast.
     while shards > 1:
+        # Stored numbers are not folded into the joins on them, which therefore
+        # stay joins by key also while all rows form one part.
+        parts = checkpointed(parts)
         whole = parts.where("leaves > 1")
         axes = checkpointed(_widest(whole, names))
         cuts = checkpointed(_medians(whole, axes).join(axes.select("part", "axis"), "part"))
