@@ -25,17 +25,22 @@ def ts_literal(value: dt.datetime | str) -> Column:
 def as_instant(col: Column, dtype: T.DataType) -> Column:
     """Dates at midnight and zone-less times as a timestamp.
 
-    The cast reads wall-clock values in the session time zone, which colscope
-    sessions pin to UTC.
+    Wall-clock values are read as UTC, whatever the session's time zone.
     """
     if isinstance(dtype, (T.TimestampNTZType, T.DateType)):
-        return col.cast("timestamp")
+        return F.concat(col.cast("timestamp_ntz").cast("string"), F.lit("Z")).cast("timestamp")
     return col
 
 
+def utc_date(instant: Column) -> Column:
+    """The UTC day of a timestamp, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / 86400).cast("int"))
+
+
 def whole_hours(start: Column, end: Column) -> Column:
     """Hours from ``start`` to ``end`` after truncating both to the hour."""
-    return F.timestamp_diff("HOUR", F.date_trunc("hour", start), F.date_trunc("hour", end))
+    hour = lambda t: F.floor(F.unix_seconds(t) / 3600)
+    return hour(end) - hour(start)
 
 
 def parse_iso_timestamp(text: Column) -> Column:

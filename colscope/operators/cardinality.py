@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import re
+from collections import defaultdict
+from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -46,21 +48,25 @@ def _strip(name: str) -> str | None:
     return m.group(1) if m else None
 
 
-def names_match(table: str, column: str, target_table: str, target_column: str) -> bool:
-    """Name rule for a foreign key candidate.
+def _refers_to(column: str) -> list[tuple[str, str]]:
+    """What a column may refer to by its name: ``<x>_id`` to the ``id`` of table
+    ``<x>`` or ``<x>s``, and ``o_custkey`` to any ``c_custkey``, whose names are
+    equal without their prefix of one or two letters."""
+    found = [("id of", column[:-3]), ("id of", column[:-3] + "s")] if column[:-3] and column.endswith("_id") else []
+    return found + ([("column", _strip(column))] if _strip(column) else [])
 
-    ``<x>_id`` refers to table ``<x>`` or ``<x>s`` column ``id``; otherwise the
-    names must be equal once a prefix of one or two letters and an underscore
-    is dropped from each (``o_custkey`` and ``c_custkey``).
-    """
-    if table == target_table:
-        return False
-    if column.endswith("_id") and target_column == "id":
-        x = column[:-3]
-        if x and target_table in (x, x + "s"):
-            return True
-    a, b = _strip(column), _strip(target_column)
-    return a is not None and b is not None and a == b
+
+def _referred_as(table: str, column: str) -> list[tuple[str, str]]:
+    found = [("id of", table)] if column == "id" else []
+    return found + ([("column", _strip(column))] if _strip(column) else [])
+
+
+def declared_keys(spark: SparkSession, keys: Iterable[tuple[str, str, str, str]]) -> DataFrame:
+    """Foreign keys known beforehand, as ``(table, column, target table, target
+    column)``, in the shape that ``infer_keys`` returns."""
+    return literal_frame(spark, [(t, c, False, True, u, k) for t, c, u, k in keys],
+                         "table_name string, column_name string, is_primary_key boolean, "
+                         "is_foreign_key boolean, fk_target_table string, fk_target_column string")
 
 
 def _comparable(a: T.DataType, b: T.DataType) -> bool:
@@ -97,16 +103,20 @@ def infer_keys(tables: dict[str, DataFrame], profile: DataFrame, min_share: floa
         non_null, distinct = stats.get((table, column), (0, 0))
         return bool(non_null) and distinct >= min_share * non_null
 
+    # Looked up by name, so the work grows with the columns, not with their pairs.
+    targets = defaultdict(set)
+    for u, udf in tables.items():
+        for g in udf.schema.fields:
+            if nearly_unique(u, g.name):
+                for name in _referred_as(u, g.name):
+                    targets[name].add((u, g.name))
     candidates = []
     for t, tdf in tables.items():
         for f in tdf.schema.fields:
-            if not stats.get((t, f.name), (0, 0))[0]:
-                continue
-            for u, udf in tables.items():
-                for g in udf.schema.fields:
-                    if (names_match(t, f.name, u, g.name) and _comparable(f.dataType, g.dataType)
-                            and nearly_unique(u, g.name)):
-                        candidates.append((t, f.name, u, g.name))
+            if stats.get((t, f.name), (0, 0))[0]:
+                named = set().union(*[targets.get(name, ()) for name in _refers_to(f.name)])
+                candidates += [(t, f.name, u, k) for u, k in sorted(named) if u != t
+                               and _comparable(f.dataType, tables[u].schema[k].dataType)]
     shares = []
     for t, c, u, k in candidates:
         counts = value_counts(tables[t], c)

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from colscope.functions.times import ts_literal
+from colscope.functions.times import ts_literal, utc_date
 from colscope.operators.common import with_scalars
 from colscope.schemas import FINDING_COLUMNS
 
@@ -96,7 +96,7 @@ def findings_diff(findings: DataFrame) -> DataFrame:
     """
     dated = findings.where(F.col("detected_at").isNotNull()).select(
         "table_name", F.coalesce("column_name", F.lit("")).alias("column_key"), "column_name",
-        "category", F.to_date("detected_at").alias("day"))
+        "category", utc_date(F.col("detected_at")).alias("day"))
     days = dated.select("day").distinct()
     latest = days.agg(F.max("day").alias("latest_day"))
     previous = with_scalars(days, latest).where(F.col("day") < F.col("latest_day")) \

@@ -29,7 +29,6 @@ from colscope.functions.rates import pct
 from colscope.functions.text import value_text
 from colscope.functions.times import ts_literal
 from colscope.operators.common import literal_frame, with_scalars
-from colscope.operators.common import literal_frame
 from colscope.schemas import PCT, PROFILE_SCHEMA
 
 

@@ -69,6 +69,12 @@ def baseline_profile(history: DataFrame) -> DataFrame:
     return _at_runs(history, baseline_run(history))
 
 
+def newest_runs(history: DataFrame) -> DataFrame:
+    """Rows of each table's own newest run, one per (table, column)."""
+    last = history.groupBy("table_name").agg(F.max("profiled_at").alias("profiled_at"))
+    return dedupe_history(history.join(last, ["table_name", "profiled_at"], "left_semi"))
+
+
 def consecutive_runs(history: DataFrame) -> DataFrame:
     """``(profiled_at, previous_at)`` for each distinct run time but the first.
 

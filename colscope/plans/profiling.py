@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from colscope.functions.times import ts_literal
+from colscope.functions.times import ts_literal, utc_date
 from colscope.operators.common import small_frame
 from colscope.operators.profile import (profile_by_key, profile_sampled, profile_table,
                                         profile_table_approx)
@@ -64,10 +64,17 @@ def profile_sampled_orders(spark: SparkSession, folder: str) -> DataFrame:
                            fraction=0.1, seed=17)
 
 
+def profile_schema_quick(spark: SparkSession, folder: str) -> DataFrame:
+    """Quick profile of all business tables, each from its own 10% sample."""
+    tables = discover_tables(spark, folder=folder, include=BUSINESS_TABLES)
+    parts = [profile_sampled(df, name, fraction=0.1, seed=17) for name, df in tables.items()]
+    return reduce(DataFrame.unionByName, parts).withColumn("profiled_at", ts_literal(RUN_TIME))
+
+
 def daily_profile_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Per-day profile of ``customer_orders`` by the UTC date of ``created_at``."""
     df = read_table(spark, folder, "customer_orders")
-    return profile_by_key(df, F.to_date(F.col("created_at")), "day")
+    return profile_by_key(df, utc_date(F.col("created_at")), "day")
 
 
 def profile_schema_history(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from colscope.functions.columns import qcol
 from colscope.functions.rates import pct
-from colscope.functions.times import ts_literal
+from colscope.functions.times import ts_literal, utc_date
 from colscope.operators import drift
 from colscope.operators.profile import column_catalog, long_value_counts, profile_table
 from colscope.operators.snapshots import baseline_profile, latest_profile
@@ -53,7 +53,7 @@ def cumulative_daily_profiles(df: DataFrame, table_name: str, time_column: str,
     """
     spark = df.sparkSession
     d0, d1 = F.lit(first_day), F.lit(last_day)
-    entry = F.greatest(F.date_add(F.to_date(qcol(time_column)), 1), d0)
+    entry = F.greatest(F.date_add(utc_date(qcol(time_column)), 1), d0)
     rows = df.where(qcol(time_column).isNotNull()).withColumn("__entry", entry) \
         .where(F.col("__entry") <= d1)
     rows = rows.select(F.col("__entry").alias("day"), *[qcol(c) for c in df.columns])
@@ -108,7 +108,7 @@ def daily_drift(df: DataFrame, table_name: str, time_column: str, first_day: dt.
     history = read_history(spark, history_path).where(
         (F.col("table_name") == table_name) & F.col("profiled_at").between(start, end))
     return replay_history(history).select(
-        F.to_date("run_at").alias("as_of"), "table_name", "column_name", "check_type", "message")
+        utc_date(F.col("run_at")).alias("as_of"), "table_name", "column_name", "check_type", "message")
 
 
 def daily_drift_backfill(spark: SparkSession, folder: str) -> DataFrame:

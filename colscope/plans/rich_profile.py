@@ -7,10 +7,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from colscope.operators.cardinality import infer_keys, with_cardinality
+from colscope.operators.cardinality import declared_keys, infer_keys, with_cardinality
 from colscope.operators.checks import distinct_keys, value_counts
-from colscope.operators.common import small_frame
-from colscope.operators.common import literal_frame
+from colscope.operators.common import literal_frame, small_frame
 from colscope.operators.percentiles import approx_percentiles, exact_percentiles
 from colscope.operators.snapshots import baseline_profile, latest_profile
 from colscope.operators.suggest import (suggest_accepted_values, suggest_from_history,
@@ -101,20 +100,36 @@ def orphan_summary(spark: SparkSession, folder: str) -> DataFrame:
     return orphan_counts(tables, infer_keys(tables, _profile(tables)))
 
 
-def outlier_rules(tables: dict[str, DataFrame]) -> DataFrame:
-    prof = _profile(tables)
+#: Foreign keys that neither names nor values give away.
+DECLARED_KEYS = (("customer_orders", "email", "customers", "email"),
+                 ("raw_findings", "table_name", "column_profiles", "table_name"),
+                 ("events", "user_id", "customer", "c_custkey"))
+
+
+def orphan_summary_declared(spark: SparkSession, folder: str) -> DataFrame:
+    """Orphaned values and rows of foreign keys that are declared, not inferred."""
+    names = sorted({name for key in DECLARED_KEYS for name in (key[0], key[2])})
+    return orphan_counts(_tables(spark, folder, names), declared_keys(spark, DECLARED_KEYS))
+
+
+def outlier_rules(tables: dict[str, DataFrame], prof: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName,
                   [suggest_outlier_rules(df, name, prof) for name, df in tables.items()])
 
 
 def suggest_outlier_rules_job(spark: SparkSession, folder: str) -> DataFrame:
-    return outlier_rules(_tables(spark, folder, ("customer_orders", "sensor_readings")))
+    tables = _tables(spark, folder, ("customer_orders", "sensor_readings"))
+    return outlier_rules(tables, _profile(tables))
 
 
 def outlier_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """Rows below and above each suggested outlier range."""
     tables = _tables(spark, folder, ("customer_orders", "sensor_readings"))
-    rules = outlier_rules(tables).collect()
+    return outlier_counts(tables, _profile(tables))
+
+
+def outlier_counts(tables: dict[str, DataFrame], prof: DataFrame) -> DataFrame:
+    """Rows below and above each suggested outlier range; ``prof`` is the tables' profile."""
+    rules = outlier_rules(tables, prof).collect()
     parts = []
     for name, df in tables.items():
         mine = [r for r in rules if r.table_name == name]
@@ -135,7 +150,7 @@ def outlier_summary(spark: SparkSession, folder: str) -> DataFrame:
             F.lit(name).alias("table_name"), "column_name", "lower_bound", "upper_bound",
             F.col("n_below").cast("long"), F.col("n_above").cast("long")))
     if not parts:
-        return literal_frame(spark, [], "table_name string, column_name string, lower_bound "
+        return literal_frame(prof.sparkSession, [], "table_name string, column_name string, lower_bound "
                                          "double, upper_bound double, n_below long, n_above long")
     return reduce(DataFrame.unionByName, parts)
 
@@ -172,6 +187,14 @@ SELECT table_name, column_name,
        data_type, row_count, null_count, distinct_count
 FROM p
 """
+ORPHAN_SUMMARY_DECLARED_SQL = "\nUNION ALL\n".join(f"""
+SELECT '{table}' AS table_name, '{column}' AS column_name, '{target}' AS target_table,
+       '{key}' AS target_column, count(DISTINCT {column}) AS n_orphan_values,
+       count(*) AS n_orphan_rows
+FROM {table} AS t
+WHERE {column} IS NOT NULL AND NOT EXISTS (SELECT 1 FROM {target} AS u WHERE u.{key} = t.{column})
+""" for table, column, target, key in DECLARED_KEYS)
+
 PROFILE_CARDINALITY_SQL = f"""
 SELECT table_name, column_name, distinct_pct, is_unique, empty_string_pct FROM ({_CARD})
 """

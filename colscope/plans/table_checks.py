@@ -84,7 +84,7 @@ def freshness_scan(tables: dict[str, DataFrame], now, max_hours: int = 48) -> Da
         fields = [f for f in df.schema.fields if is_temporal(f.dataType)]
         if not fields:
             continue
-        wide = df.agg(*[F.max(as_instant(qcol(f.name), f.dataType)).alias(f"m{i}")
+        wide = df.agg(*[as_instant(F.max(qcol(f.name)), f.dataType).alias(f"m{i}")
                         for i, f in enumerate(fields)])
         entries = [F.struct(F.lit(f.name).alias("column_name"), F.col(f"m{i}").alias("latest_value"))
                    for i, f in enumerate(fields)]

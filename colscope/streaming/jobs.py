@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 
 from colscope.functions.columns import qcol
 from colscope.functions.rates import pct
-from colscope.functions.times import ts_literal
+from colscope.functions.times import ts_literal, utc_date
 from colscope.operators import drift
 from colscope.operators.checks import distinct_keys
 from colscope.operators.profile import (KEY_TYPE, long_value_counts, metrics_from_counts,
@@ -100,7 +100,7 @@ def stream_daily_null_rate(spark: SparkSession, source: str, time_column: str, c
     days it changed, and the result takes each day's newest counts.
     """
     stream = stream_table(spark, source, max_files_per_trigger)
-    daily = stream.groupBy(F.to_date(qcol(time_column)).alias("day")).agg(
+    daily = stream.groupBy(utc_date(qcol(time_column)).alias("day")).agg(
         F.count(F.lit(1)).alias("row_count"), F.count_if(qcol(column).isNull()).alias("null_count"))
     updates = f"{state_dir}/updates"
 
