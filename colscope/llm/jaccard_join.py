@@ -17,7 +17,6 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator
-from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -34,8 +33,6 @@ ORDERS = 48
 SMALL = 400
 #: Further tokens that a large group is split by, and how often in a row.
 BRANCHES, SPLITS = 2, 2
-#: Equal signature tokens that make a set resemble another one.
-SHARED = ORDERS // 3
 #: Sets that stand in one block of a cluster.
 BLOCK = 500
 _SALTS = mix(np.arange(1, ORDERS + 1, dtype=np.uint64))
@@ -138,39 +135,28 @@ def components(links: DataFrame) -> DataFrame:
 
 def _paths(sets: DataFrame, runs: int) -> tuple[DataFrame, DataFrame]:
     """Groups to compare by brute force (``path, set_id``), and links that
-    stand for large groups which further tokens would not or did not split.
-
-    A large group whose sets all resemble one drawn from it is a cluster as it
-    stands: splitting it would only repeat its rows. Joining too much is safe,
-    since clusters are compared exactly afterwards.
-    """
+    stand for groups which no further token could split."""
     token = lambda order: F.substring("signature", order * 4 + 1, 4)
     start = F.explode(F.array(*[F.struct(F.lit(r).alias("order"), F.xxhash64(F.lit(r), token(F.lit(r)))
                                          .alias("path")) for r in range(runs)]))
     rows = sets.select("set_id", "signature", start.alias("s")).select("set_id", "signature", "s.*")
-    small, links = [], []
+    small = []
     for split in range(SPLITS + 1):
-        sizes = rows.groupBy("path").agg(F.count(F.lit(1)).alias("n"),
-                                         F.min(F.xxhash64("set_id")).alias("drawn")).where("n > 1")
+        sizes = rows.groupBy("path").agg(F.count(F.lit(1)).alias("n"), F.min("set_id").alias("first")
+                                         ).where("n > 1")
         rows = checkpointed(rows.join(sizes, "path"))
         small.append(rows.where(F.col("n") <= SMALL).select("path", "set_id"))
         rows = rows.where(F.col("n") > SMALL)
-        drawn = rows.where(F.xxhash64("set_id") == F.col("drawn")).select(
-            "path", F.col("set_id").alias("b"), F.col("signature").alias("pivot"))
-        held = rows.join(drawn, "path")
         if split < SPLITS:
-            same = lambda i: F.substring("signature", i * 4 + 1, 4) == F.substring("pivot", i * 4 + 1, 4)
-            shared = F.size(F.filter(F.sequence(F.lit(0), F.lit(ORDERS - 1)), same))
-            mixed = checkpointed(held.where(shared < SHARED).select("path").distinct())
-            held = held.join(mixed, "path", "left_anti")
-            rows = rows.join(mixed, "path", "left_semi")
             # Orders not used by any first step are left for the further ones.
             next_order = lambda b: runs + F.pmod(F.xxhash64("path", F.lit(b)), F.lit(ORDERS - runs))
             branch = F.explode(F.array(*[F.xxhash64("path", next_order(b), token(next_order(b).cast("int")))
                                          for b in range(BRANCHES)]))
             rows = rows.select("set_id", "signature", "order", branch.alias("path"))
-        links.append(held.select(F.col("set_id").alias("a"), "b"))
-    return reduce(DataFrame.unionAll, small), reduce(DataFrame.unionAll, links)
+    groups = small[0]
+    for more in small[1:]:
+        groups = groups.unionAll(more)
+    return groups, rows.select(F.col("set_id").alias("a"), F.col("first").alias("b"))
 
 
 def near_duplicates(docs: DataFrame, similarity: float = 0.8, width: int = 5,
