@@ -191,6 +191,19 @@ def test_languages_are_told_apart(spark, docs, empty):
     assert language_id.keep_identified(docs, language_id.learn_languages(empty)).count() == 0
 
 
+def test_texts_in_an_unlearned_language_are_rejected(spark):
+    # Made-up languages with syllables of their own; "zz" is never learned.
+    random = np.random.default_rng(6)
+    parts = {"xx": ["ka", "to", "mi"], "yy": ["str", "üb", "eng"], "zz": ["lo", "fu", "ry", "ka"]}
+    rows = [(i, " ".join("".join(random.choice(parts[k], 3)) for _ in range([40, 12][i % 2])), k)
+            for i, k in enumerate(["xx", "xx", "yy", "yy", "zz", "zz"] * 60)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = language_id.learn_languages(table.where("doc_id < 300 and lang <> 'zz'"))
+    kept = {r.doc_id for r in language_id.keep_identified(table, model).collect()}
+    assert not [i for i, _, k in rows if k == "zz" and i in kept]
+    assert len([i for i, _, k in rows if k != "zz" and i not in kept]) <= 2
+
+
 def test_pseudonyms_keep_format_and_links():
     key = b"test"
     # Invented personal data.
