@@ -1,11 +1,13 @@
 """Quality rules whose cutoffs are bounded in how much good text they reject.
 
-Each rule rejects documents with a score above a cutoff. Cutoffs are learned
-from labelled documents, separately for each stratum (such as a language): a
-cutoff may be used only if an exact binomial test shows, with the stated
-confidence, that it rejects at most the allowed share of good documents. The
-allowed share is divided among the rules of a stratum, and the allowed error
-of the tests among all rules and strata, so the promises hold together.
+A quarter of the labelled documents shows how much each score speaks against a
+document. Together the scores make one combined score, and documents above a
+cutoff are rejected. Cutoffs are learned from the other labelled documents,
+separately for each stratum (such as a language): a cutoff may be used only if
+an exact binomial test shows, with the stated confidence, that it rejects at most
+the allowed share of good documents. Strata with too few labels for any proof
+use the cutoff that is proven on all strata together. The allowed error is
+divided among all these tests, so the promises hold together.
 """
 
 from __future__ import annotations
@@ -14,6 +16,7 @@ import math
 from collections import defaultdict
 from collections.abc import Iterable, Mapping
 from functools import reduce
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +24,8 @@ from pyspark.sql import functions as F
 from colscope.llm.words import SPACES, WORD, checkpointed, let, word_list
 from colscope.operators.common import literal_frame
 
+#: One in this many labelled documents is used to weigh the scores.
+WEIGHING = 4
 #: Scores are counted in this many equal steps from 0 to 1.
 STEPS = 200
 
@@ -129,6 +134,30 @@ def choose_cutoffs(counts: Iterable[tuple], rules: int, max_rejected: float, err
     return chosen
 
 
+def weigh_scores(counts: Iterable[tuple], rules: int) -> list[list[int]]:
+    """How much each step of each rule's score speaks against a document.
+
+    ``counts`` has ``(rule, step, good, bad)``. The weight is the logarithm of how
+    much more often bad documents reach the step than good ones; it never falls
+    as the score rises. All weights that a document can have add up to ``STEPS``.
+    """
+    tails = [[[0, 0] for _ in range(STEPS + 2)] for _ in range(rules)]
+    for rule, step, good, bad in counts:
+        tails[rule][step] = [good, bad]
+    weights = []
+    for tail in tails:
+        for step in range(STEPS, -1, -1):
+            tail[step] = [own + above for own, above in zip(tail[step], tail[step + 1])]
+        good, bad = tail[0]
+        if not good or not bad:
+            return [[0] * (STEPS + 1)] * rules
+        least = 1 / min(good, bad)
+        ratios = [math.log((b / bad + least) / (g / good + least)) for g, b in tail[:-1]]
+        weights.append(list(accumulate(ratios, max, initial=0.0))[1:])
+    most = sum(w[-1] for w in weights) or 1.0
+    return [[int(w * STEPS / most) for w in rule] for rule in weights]
+
+
 def judge_quality(docs: DataFrame, labels: DataFrame, scores: Mapping[str, Column],
                   base_failed: Column, stratum: str = "lang", max_rejected: float = 0.02,
                   error: float = 0.05, cost_of_good: float = 10.0) -> DataFrame:
@@ -139,7 +168,8 @@ def judge_quality(docs: DataFrame, labels: DataFrame, scores: Mapping[str, Colum
     expressions from 0 to 1 over the fields of ``text_counts``, offered as the
     column ``counts``; ``base_failed`` is a fixed rule over the same fields.
 
-    Returns ``doc_id, counts, base_failed, kept, failed_rules``. Null and blank
+    Returns ``doc_id, counts, base_failed, kept, failed_rules``; the last names the
+    scores that speak against a document whose combined score is rejected. Null and blank
     texts have zero counts; a null stratum is a stratum of its own; an empty
     table gives no rows. Without labels only the fixed rule rejects.
     """
@@ -150,21 +180,36 @@ def judge_quality(docs: DataFrame, labels: DataFrame, scores: Mapping[str, Colum
     steps = measured.withColumn("steps", F.array(*[step(s) for s in scores.values()]))
     good = F.max((F.col("quality") == 1).cast("long")).alias("good")
     marked = labels.where("quality is not null").groupBy("doc_id").agg(good)
-    held = (steps.where(~base_failed).join(marked, "doc_id")
-            .select("stratum", "good", F.posexplode("steps").alias("rule", "step"))
-            .groupBy("stratum", "rule", "step")
-            .agg(F.sum("good"), F.sum(1 - F.col("good"))))
-    # At most strata x rules x steps rows, whatever the number of labels.
-    cutoffs = choose_cutoffs([tuple(r) for r in held.collect()], len(scores), max_rejected,
-                             error, cost_of_good)
-    strata = sorted({s for s, _ in cutoffs}, key=lambda s: (s is None, s))
+    held = checkpointed(steps.where(~base_failed).join(marked, "doc_id").select(
+        "stratum", "steps", "good", (F.pmod(F.xxhash64(F.lit(7), "doc_id"), F.lit(WEIGHING)) == 0).alias("weighs")))
+    sums = [F.sum("good"), F.sum(1 - F.col("good"))]
+    # At most rules x steps rows, then strata x steps, whatever the number of labels.
+    weights = weigh_scores([tuple(r) for r in held.where("weighs").select(
+        "good", F.posexplode("steps").alias("rule", "step")).groupBy("rule", "step").agg(*sums).collect()],
+        len(scores))
+    against = F.array(*[F.get(F.lit(w), F.get("steps", F.lit(r))) for r, w in enumerate(weights)])
+    combined = F.aggregate(against, F.lit(0), lambda total, w: total + w)
+    found = [tuple(r) for r in held.where("not weighs").groupBy("stratum", combined.alias("step")).agg(*sums).collect()]
+    own, pooled = 0, 1
+    counts = [(s, own, step, good, bad) for s, step, good, bad in found]
+    together: dict[int, list[int]] = defaultdict(lambda: [0, 0])
+    labelled: dict[str | None, int] = defaultdict(int)
+    for s, step, good, bad in found:
+        together[step] = [together[step][0] + good, together[step][1] + bad]
+        labelled[s] += good
+    counts += [(None, pooled, step, good, bad) for step, (good, bad) in together.items()]
+    cutoffs = choose_cutoffs(counts, 1, max_rejected, error, cost_of_good)
+    proven = [s for s, n in labelled.items()
+              if n and binomial_at_most(0, n, max_rejected) <= error / (len(labelled) + 1)]
     table = literal_frame(docs.sparkSession, [
-        (s, [cutoffs.get((s, r), STEPS + 1) for r in range(len(scores))]) for s in strata],
-        "known string, cutoffs array<int>")
+        (s, cutoffs.get((s, own), STEPS + 1)) for s in sorted(proven, key=lambda s: (s is None, s))],
+        "known string, cutoff int")
     names = F.array(*[F.lit(n) for n in scores])
-    failed = F.filter(names, lambda name, i: F.get(F.col("steps"), i) >= F.coalesce(
-        F.get(F.col("cutoffs"), i), F.lit(STEPS + 1)))
-    judged = (steps.join(F.broadcast(table), F.col("stratum").eqNullSafe(F.col("known")), "left")
+    cutoff = F.coalesce("cutoff", F.lit(cutoffs.get((None, pooled), STEPS + 1)))
+    failed = F.when(F.col("combined") >= cutoff, F.filter(
+        names, lambda name, i: F.get("against", i) > 0)).otherwise(F.array().cast("array<string>"))
+    judged = (steps.withColumn("against", against).withColumn("combined", combined)
+              .join(F.broadcast(table), F.col("stratum").eqNullSafe(F.col("known")), "left")
               .withColumn("base_failed", base_failed).withColumn("failed_rules", failed))
     return judged.select("doc_id", "counts", "base_failed",
                          (~F.col("base_failed") & (F.size("failed_rules") == 0)).alias("kept"),

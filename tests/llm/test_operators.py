@@ -160,6 +160,17 @@ def test_cutoffs_bound_the_good_text_they_reject(spark, docs, empty):
     assert quality_rules.judge_quality(empty, labels, score, short).count() == 0
 
 
+def test_few_labels_suffice_for_a_cutoff(spark):
+    # Invented texts; bad ones are full of symbols. "xx" has too few labels of its own.
+    rows = [(i, "plain words " * 5 + ("# " * 9 if i % 5 == 0 else "") + str(i), "xx" if i % 50 < 2 else "yy", int(i % 5 > 0))
+            for i in range(500)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string, quality int")
+    scores = {name: F.col("counts")[name] / 40 for name in ("n_symbols", "n_capitals", "n_exclamations")}
+    got = quality_rules.judge_quality(table, table, scores, F.lit(False)).collect()
+    assert all(r.kept == (r.doc_id % 5 > 0) for r in got)
+    assert {tuple(r.failed_rules) for r in got} == {(), ("n_symbols",)}
+
+
 def test_leaks_are_found_despite_replaced_words(spark, docs, empty):
     item = [f"item{i}" for i in range(30)]
     changed = ["new" if i % 7 == 3 else w for i, w in enumerate(item)]
