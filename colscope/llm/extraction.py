@@ -1,16 +1,17 @@
-"""The main text of web pages, found by scoring the containers of a page.
+"""The main text of web pages, found by what the containers of a page hold.
 
-Every paragraph gives points for its length and commas to the container around
-it and half of them to the next one out. Points are discounted by how much of a
-container's text is links. The best container is kept, with those of its
-siblings that read like a part of the same article.
+Every paragraph gives points for its length and commas to all containers around
+it, discounted by how much of it is links. If the lowest container with most of
+the points lies in an article element, that element is the text. Otherwise the
+text is that of the lowest container with all paragraphs of the page, however
+many rows or sections they are spread over, without furniture and links.
 """
 
 from __future__ import annotations
 
 import html
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 
 import pandas as pd
@@ -48,9 +49,8 @@ class _Node:
     tag: str
     parent: _Node | None
     dropped: bool
-    score: float = 0.0
-    length: int = 0
-    linked: int = 0
+    points: float = 0.0
+    paragraphs: int = 0
     children: list = field(default_factory=list)  # nodes and texts in page order
 
 
@@ -127,37 +127,36 @@ def _parse(page: str) -> _Node:
     return root
 
 
-def _score(root: _Node) -> list[_Node]:
-    """Pass points and text lengths outwards; returns the containers."""
-    order, containers = [root], []
+def _weigh(root: _Node) -> None:
+    """Give every node the points and paragraphs that it holds at any depth."""
+    order = [root]
     for node in order:
         order += [c for c in node.children if isinstance(c, _Node) and not c.dropped]
     for node in reversed(order):
-        texts = [c for c in node.children if isinstance(c, tuple)]
-        node.length += sum(len(t) for t, _ in texts)
-        node.linked += sum(n for _, n in texts)
-        inner = node.parent if node.tag in LEAVES and node.parent else node
-        for text, linked in texts:
-            points = (1 + text.count(",") + min(len(text) / 100, 3)) * (1 - linked / len(text))
-            inner.score += points
-            if inner.parent:
-                inner.parent.score += points / 2
+        for text, linked in (c for c in node.children if isinstance(c, tuple)):
+            node.points += (1 + text.count(",") + min(len(text) / 100, 3)) * (1 - linked / len(text))
+            node.paragraphs += linked <= len(text) / 2 and (node.tag in LEAVES or len(text) > 80)
         if node.parent:
-            node.parent.length += node.length
-            node.parent.linked += node.linked
-        if node.tag not in LEAVES:
-            containers.append(node)
-    for node in containers:
-        node.score *= 1 - node.linked / max(node.length, 1)
-    return containers
+            node.parent.points += node.points
+            node.parent.paragraphs += node.paragraphs
 
 
-def _texts(node: _Node) -> Iterator[str]:
+def _lowest(node: _Node, holds: Callable[[_Node], bool]) -> _Node:
+    """The lowest container for which ``holds`` is still true."""
+    while True:
+        inner = next((c for c in node.children if isinstance(c, _Node) and not c.dropped
+                      and c.tag not in LEAVES and holds(c)), None)
+        if inner is None:
+            return node
+        node = inner
+
+
+def _texts(node: _Node) -> Iterator[tuple[str, int]]:
     stack = [node]
     while stack:
         item = stack.pop()
         if isinstance(item, tuple):
-            yield item[0]
+            yield item
         elif not item.dropped:
             stack += reversed(item.children)
 
@@ -166,27 +165,16 @@ def main_text(page: str | None) -> str:
     """The article of a page, one block a line; empty if there is none."""
     if not page:
         return ""
-    containers = _score(_parse(page))
-    best = max(containers, key=lambda n: n.score, default=None)
-    if best is None or best.length == 0:
-        return ""
-    # An article element that holds the best container says where the text ends.
-    outer = best
+    root = _parse(page)
+    _weigh(root)
+    # An article element around most of the text says where the text ends.
+    outer = _lowest(root, lambda n: n.points > root.points / 2)
     while outer and outer.tag not in ("article", "main"):
         outer = outer.parent
-    if outer or best.parent is None:
-        return "\n".join(_texts(outer or best))
-    kept = []
-    for child in best.parent.children:
-        if isinstance(child, tuple):
-            alike = len(child[0]) > 80 and child[1] < len(child[0]) / 4
-        else:
-            plain = child.linked < child.length / 4
-            alike = child is best or plain and (
-                child.score >= best.score / 5 or child.tag in LEAVES and child.length > 0)
-        if alike:
-            kept += [child[0]] if isinstance(child, tuple) else _texts(child)
-    return "\n".join(kept)
+    if outer:
+        return "\n".join(text for text, _ in _texts(outer))
+    best = _lowest(root, lambda n: n.paragraphs == root.paragraphs > 0)
+    return "\n".join(text for text, linked in _texts(best) if linked <= len(text) / 2)
 
 
 def extract_pages(pages: DataFrame) -> DataFrame:

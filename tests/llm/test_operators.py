@@ -257,6 +257,18 @@ def test_main_text_leaves_furniture_out(spark):
     assert extraction.extract_pages(rows.limit(0)).count() == 0
 
 
+def test_main_text_spans_rows_and_short_sections():
+    # Invented pages without an article element.
+    long = "A long paragraph, with commas, that goes on, and on, for quite a while. " * 5
+    rows = [long + "One.", "Two is short.", long + "Three.", "Four, " + long.strip()]
+    row = "<div class=row><div class=col><p>{}</p></div></div>"
+    menu = "<div><a href=a>Home</a> <a href=b>About us</a></div>"
+    page = f"<body>{menu}<div class=content>{''.join(map(row.format, rows))}</div>{menu}</body>"
+    assert extraction.main_text(page) == "\n".join(rows)
+    page = f"<body>{menu}<div><section><p>{rows[0]}</section><section><h2>Note</h2>Brief.</section></div></body>"
+    assert extraction.main_text(page) == f"{rows[0]}\nNote\nBrief."
+
+
 def test_urls_follow_rules_then_learned_templates(spark):
     rules = [("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/")]
     urls = ["http://Example.com/en/1", "https://www.example.com/en/1?x", "http://a.com", None, "no address",
