@@ -69,24 +69,28 @@ def _with_templates(urls: DataFrame) -> DataFrame:
 
 
 def _bad_shares(levels: DataFrame) -> DataFrame:
-    """The smoothed share of bad pages of each template, by ``node``."""
-    labelled = levels.where("bad is not null")
-    overall = labelled.agg(F.avg("bad")).first()[0] or 0.0
-    counts = (labelled.select("bad", F.posexplode("levels").alias("depth", "node"), "levels")
+    """The smoothed share of bad pages of each template, by ``node``.
+
+    Templates without labelled pages have the share of the one above; it is null
+    for hosts without any."""
+    overall = levels.agg(F.avg("bad")).first()[0] or 0.0
+    leaves = levels.groupBy("levels").agg(F.count("bad").alias("n"), F.sum("bad").alias("n_bad"))
+    counts = (leaves.select("n", "n_bad", F.posexplode("levels").alias("depth", "node"), "levels")
               .withColumn("parent", F.when(F.col("depth") > 0, F.get("levels", F.col("depth") - 1)))
               .groupBy("depth", "node", "parent")
-              .agg(F.count(F.lit(1)).alias("n"), F.sum("bad").alias("n_bad")))
+              .agg(F.sum("n").alias("n"), F.coalesce(F.sum("n_bad"), F.lit(0.0)).alias("n_bad")))
     counts = checkpointed(counts)
     smoothed = (F.col("n_bad") + SMOOTHING * overall) / (F.col("n") + SMOOTHING)
-    shares = counts.where("depth = 0").select("node", smoothed.alias("share"))
+    shares = counts.where("depth = 0").select(
+        "node", F.when(F.col("n") > 0, smoothed).alias("share"))
     parts = [shares]
     for depth in range(1, DEPTH + 1):
         # A branch stands for itself only if it differs from its parent by more
         # than two standard errors.
         above = parts[-1].select(F.col("node").alias("parent"), F.col("share").alias("upper"))
-        error = F.sqrt(F.col("upper") * (1 - F.col("upper")) / F.col("n"))
+        error = F.sqrt(F.col("upper") * (1 - F.col("upper")) * F.col("n"))
         own = (F.col("n_bad") + SMOOTHING * F.col("upper")) / (F.col("n") + SMOOTHING)
-        differs = F.abs(F.col("n_bad") / F.col("n") - F.col("upper")) > 2 * error
+        differs = F.abs(F.col("n_bad") - F.col("upper") * F.col("n")) > 2 * error
         parts.append(counts.where(F.col("depth") == depth).join(above, "parent").select(
             "node", F.when(differs, own).otherwise(F.col("upper")).alias("share")))
     return reduce(DataFrame.unionAll, parts)

@@ -286,6 +286,15 @@ def test_urls_follow_rules_then_learned_templates(spark):
     assert url_filter.filter_urls(rows.limit(0), labels, rules).count() == 0
 
 
+def test_branches_without_labels_follow_the_one_above(spark):
+    urls = ([f"http://bad.org/a/x{i % 5}/p" for i in range(100)] + ["http://bad.org/new/page", "http://bad.org/a/y/q",
+            "http://unknown.org/new/page"])
+    rows = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    labels = spark.createDataFrame([(i, 1) for i in range(100)], "page_id long, bad int")
+    got = {r.page_id: r.verdict for r in url_filter.filter_urls(rows, labels, []).collect()}
+    assert [got[i] for i in (0, 100, 101, 102)] == ["block", "block", "block", "allow"]
+
+
 def test_passages_of_large_ids_are_cut_beside_rows_without_an_id(spark):
     text = "Large numbers stay exact although a row in the same batch lacks its number altogether."
     rows = [(None, text), (2**60 + 1, text), (7, "- " + text), (None, None)]
