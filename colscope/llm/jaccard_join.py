@@ -222,7 +222,24 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, width: int = 5,
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: float = 0.8, width: int = 5) -> DataFrame:
-    """``docs`` with one document of each class, that with the smallest id."""
-    classes = near_duplicates(docs, similarity, width)
-    extra = classes.where("doc_id <> class_id").select(F.col("doc_id").alias("__extra")).distinct()
-    return docs.join(extra, docs["doc_id"] == F.col("__extra"), "left_anti")
+    """``docs`` with exactly one row of each class, one with the smallest id.
+
+    Ids may be missing or repeated: rows without an id come last in their class,
+    and of rows that share an id and a text one is left. Null and blank texts
+    without an id are alike to nothing and all stay.
+    """
+    keyed = docs.withColumn("__key", F.xxhash64("doc_id", "text"))
+    classes = near_duplicates(keyed.select(F.col("__key").alias("doc_id"), "text"), similarity, width)
+    members = checkpointed(
+        classes.groupBy(F.col("doc_id").alias("__key")).agg(
+            F.min("class_id").alias("class_id"), F.count(F.lit(1)).alias("n"), F.max("n_copies").alias("n_copies"))
+        .join(keyed.groupBy("__key").agg(F.min("doc_id").alias("doc_id")), "__key"))
+    first = members.groupBy("class_id").agg(F.min(F.struct(
+        F.col("doc_id").isNull().alias("last"), "doc_id", "__key")).alias("first")).select("first.__key")
+    extra = members.join(first, "__key", "left_anti").select("__key")
+    # Whole rows are only grouped where a row to keep is repeated.
+    repeated = members.where("n > 1 and (doc_id is not null or n_copies > 0)").join(
+        first, "__key", "left_semi").select("__key")
+    single = keyed.join(extra.unionAll(repeated), "__key", "left_anti")
+    once = keyed.join(repeated, "__key", "left_semi").dropDuplicates(["__key"])
+    return single.unionAll(once).drop("__key")

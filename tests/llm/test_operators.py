@@ -67,6 +67,18 @@ def test_large_groups_of_near_copies_stay_whole(spark):
         assert r.n_links == sum(len(own & s) >= 0.8 * len(own | s) for s in sets) - 1
 
 
+def test_one_row_is_left_of_repeated_rows_and_missing_ids(spark):
+    other = BASE.replace("alpha", "omega")
+    near = other.replace("omega30", "gamma")
+    rows = [(5, BASE), (5, BASE), (7, BASE), (None, BASE), (None, other), (None, other), (None, near),
+            (8, "alone here"), (8, "another text of the same id"), (None, None), (None, None), (9, "")]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [tuple(r) for r in jaccard_join.drop_near_duplicates(table).collect()]
+    assert sum(t in (other, near) and i is None for i, t in kept) == 1
+    assert sorted((i or 0, t or "") for i, t in kept if t not in (other, near)) == [
+        (0, ""), (0, ""), (5, BASE), (8, "alone here"), (8, "another text of the same id"), (9, "")]
+
+
 def test_suffix_order_is_that_of_sorted_suffixes():
     random = np.random.default_rng(3)
     for size in [0, 1, 2, 3, 4, 5, 30, 31, 32, 200]:
