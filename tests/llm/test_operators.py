@@ -88,8 +88,9 @@ def test_suffix_order_is_that_of_sorted_suffixes():
                 range(size), key=lambda i: text[i:].tolist())
 
 
-def test_removed_passages_match_brute_force(docs, empty):
-    got = {r.doc_id: r for r in suffix_dedup.remove_repeats(docs, buckets=4).collect()}
+@pytest.mark.parametrize("crowded", [suffix_dedup.CROWDED, 2, 0])
+def test_removed_passages_match_brute_force(docs, empty, crowded):
+    got = {r.doc_id: r for r in suffix_dedup.remove_repeats(docs, buckets=4, crowded=crowded).collect()}
     seen = set()
     for i, text in enumerate(TEXTS):
         data = (text or "").encode()
@@ -105,6 +106,15 @@ def test_removed_passages_match_brute_force(docs, empty):
     assert suffix_dedup.remove_repeats(empty, buckets=4).count() == 0
 
 
+def test_text_around_a_frequent_passage_is_spread_over_buckets():
+    # One passage in many documents, each with a text of its own before it.
+    passage = "a licence line that stands in very many documents"
+    runs = [(7, f"{i:08d} {passage}".encode(), i, 0, True) for i in range(2000)]
+    packs = suffix_dedup._settle(iter(runs), buckets=64)
+    sizes = packs[packs["contents"].notna()].groupby("bucket")["runs"].apply(lambda r: sum(map(len, r)))
+    assert len(sizes) == 64 and sizes.max() < 2 * sizes.mean()
+
+
 def test_shards_are_balanced_and_slots_have_no_gaps(spark, docs, empty):
     dims = {"length": F.octet_length("text"), "source": F.crc32(F.col("source").cast("binary"))}
     got = sharding.assign_shards(docs, dims, shards=3).collect()
