@@ -5,11 +5,14 @@ Each takes ``(spark, folder)`` and reads the tables it names from ``folder``.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from colscope.llm import (decontamination, extraction, jaccard_join, language_id, mixing,
-                          pseudonyms, quality_rules, sharding, suffix_dedup, url_filter)
+                          pseudonyms, quality_rules, sharding, suffix_dedup, token_files, url_filter)
+from colscope.session import run_dir
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -115,3 +118,14 @@ def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     kept = suffix_dedup.remove_repeats(_table(spark, folder, "documents"))
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans",
                        F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def tokenize_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document starts in the corpus's token files, and how many ids it has.
+
+    The vocabulary lies in the folder that the variable ``TOKENIZER_DIR`` names."""
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    path = run_dir(spark, "tokens")
+    token_files.write_tokens(_table(spark, folder, "documents"), path, vocabulary, end_id=2,
+                             spaces_part_words=True)
+    return token_files.token_index(spark, path)
