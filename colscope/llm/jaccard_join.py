@@ -27,22 +27,21 @@ from colscope.llm.groups import in_groups
 from colscope.llm.shingles import mix, shingle_set
 from colscope.llm.words import checkpointed
 
-#: Smallest tokens kept of each set: one for each random order.
-ORDERS = 48
+#: Random orders that are left for splitting large groups.
+SPARE = 31
 #: Groups of at most this many sets are compared by brute force.
 SMALL = 400
-#: Further tokens that a large group is split by, and how often in a row.
-BRANCHES, SPLITS = 2, 2
-#: Sets that stand in one block of a cluster.
-BLOCK = 500
-_SALTS = mix(np.arange(1, ORDERS + 1, dtype=np.uint64))
+#: How often in a row a large group is split by a further token.
+SPLITS = 2
+#: Sets that stand in one block of a cluster, and the tokens they may have.
+BLOCK, BLOCK_TOKENS = 500, 2_000_000
 
 
-def _signature(tokens: np.ndarray) -> bytes:
+def _signature(tokens: np.ndarray, salts: np.ndarray) -> bytes:
     """The smallest token under each random order, cut to 32 bits."""
-    least = np.full(ORDERS, ~np.uint64(0))
+    least = np.full(len(salts), ~np.uint64(0))
     for start in range(0, len(tokens), 4096):
-        part = tokens[start:start + 4096, None] * (_SALTS | np.uint64(1))
+        part = tokens[start:start + 4096, None] * (salts | np.uint64(1))
         part ^= part >> np.uint64(32)
         least = np.minimum(least, (part * np.uint64(0xD6E8FEB86659FD93)).min(0))
     return (least >> np.uint64(32)).astype(np.uint32).tobytes()
@@ -62,17 +61,17 @@ def _links(ids: np.ndarray, alike: np.ndarray) -> pd.DataFrame:
     return pd.DataFrame({"a": ids[own], "b": ids[label[own]]})
 
 
-def _coarse(similarity: float) -> Callable[[pd.DataFrame], pd.DataFrame]:
+def _coarse(similarity: float, orders: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
     """Links within a small group whose signatures look alike; two sets of the
     wanted similarity fall below the bar with a chance of about one in a million."""
-    bar = similarity - 4.9 * math.sqrt(similarity * (1 - similarity) / ORDERS)
+    bar = similarity - 4.9 * math.sqrt(similarity * (1 - similarity) / orders)
 
     def work(group: pd.DataFrame) -> pd.DataFrame:
         rows = np.vstack([np.frombuffer(s, np.uint32) for s in group["signature"]])
         equal = np.zeros((len(rows), len(rows)), np.uint8)
         for column in rows.T:
             equal += column[:, None] == column[None, :]
-        return _links(group["set_id"].to_numpy(), equal >= bar * ORDERS)
+        return _links(group["set_id"].to_numpy(), equal >= bar * orders)
     return work
 
 
@@ -135,27 +134,25 @@ def components(links: DataFrame) -> DataFrame:
 
 def _paths(sets: DataFrame, runs: int) -> tuple[DataFrame, DataFrame]:
     """Groups to compare by brute force (``path, set_id``), and links that
-    stand for groups which no further token could split."""
+    stand for groups which no further token could split.
+
+    A split gives each set one new path, so rows never grow with a group's size.
+    """
     token = lambda order: F.substring("signature", order * 4 + 1, 4)
-    start = F.explode(F.array(*[F.struct(F.lit(r).alias("order"), F.xxhash64(F.lit(r), token(F.lit(r)))
-                                         .alias("path")) for r in range(runs)]))
-    rows = sets.select("set_id", "signature", start.alias("s")).select("set_id", "signature", "s.*")
-    small = []
+    rows = sets.select("set_id", F.explode(F.array(*[
+        F.xxhash64(F.lit(r), token(F.lit(r))) for r in range(runs)])).alias("path"))
+    groups = None
     for split in range(SPLITS + 1):
         sizes = rows.groupBy("path").agg(F.count(F.lit(1)).alias("n"), F.min("set_id").alias("first")
                                          ).where("n > 1")
         rows = checkpointed(rows.join(sizes, "path"))
-        small.append(rows.where(F.col("n") <= SMALL).select("path", "set_id"))
+        small = rows.where(F.col("n") <= SMALL).select("path", "set_id")
+        groups = small if groups is None else groups.unionAll(small)
         rows = rows.where(F.col("n") > SMALL)
         if split < SPLITS:
-            # Orders not used by any first step are left for the further ones.
-            next_order = lambda b: runs + F.pmod(F.xxhash64("path", F.lit(b)), F.lit(ORDERS - runs))
-            branch = F.explode(F.array(*[F.xxhash64("path", next_order(b), token(next_order(b).cast("int")))
-                                         for b in range(BRANCHES)]))
-            rows = rows.select("set_id", "signature", "order", branch.alias("path"))
-    groups = small[0]
-    for more in small[1:]:
-        groups = groups.unionAll(more)
+            order = (runs + F.pmod(F.xxhash64("path"), F.lit(SPARE))).cast("int")
+            rows = rows.select("set_id", "path").join(sets, "set_id").select(
+                "set_id", F.xxhash64("path", token(order)).alias("path"))
     return groups, rows.select(F.col("set_id").alias("a"), F.col("first").alias("b"))
 
 
@@ -173,26 +170,31 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, width: int = 5,
     words, are alike to nothing and form classes of their own. Rows that share an
     id and a text count as copies; other columns are ignored.
     """
+    # Two sets stay together in a run if they share its token, and those of all splits.
+    runs = max(1, math.ceil(math.log(1 - recall) / math.log(1 - similarity ** (SPLITS + 1))))
+    salts = mix(np.arange(1, runs + SPARE + 1, dtype=np.uint64))
+
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             sets = [shingle_set(t, width) for t in batch["text"]]
             yield pd.DataFrame({
-                "doc_id": batch["doc_id"], "words": [len(s) > 0 for s in sets],
-                "signature": [_signature(s) for s in sets],
+                "doc_id": batch["doc_id"], "size": [len(s) for s in sets],
+                "signature": [_signature(s, salts) for s in sets],
                 "digest": [int(mix(s).sum(dtype=np.uint64).astype(np.int64)) for s in sets]})
 
     signed = checkpointed(docs.select("doc_id", "text").mapInPandas(
-        sign, "doc_id long, words boolean, signature binary, digest long"))
-    sets = checkpointed(signed.where("words").groupBy("digest", "signature").agg(
-        F.min("doc_id").alias("set_id"), (F.count(F.lit(1)) - 1).alias("n_copies")))
-    runs = max(1, math.ceil(math.log(1 - recall) / math.log(1 - similarity)))
+        sign, "doc_id long, size int, signature binary, digest long"))
+    sets = checkpointed(signed.where("size > 0").groupBy("digest", "signature").agg(
+        F.min("doc_id").alias("set_id"), F.first("size").alias("size"), (F.count(F.lit(1)) - 1).alias("n_copies")))
     groups, unsplit = _paths(sets.where("set_id is not null").select("set_id", "signature"), runs)
     found = in_groups(groups.join(sets.select("set_id", "signature"), "set_id"), "path",
-                       _coarse(similarity), "a long, b long")
+                       _coarse(similarity, len(salts)), "a long, b long")
     clusters = checkpointed(components(found.unionAll(unsplit)))
 
     # The sets of clustered documents only, each with every pair of blocks it is in.
-    sizes = clusters.groupBy("root").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
+    sized = clusters.join(sets.select(F.col("set_id").alias("node"), "size"), "node")
+    sizes = sized.groupBy("root").agg(F.ceil(F.greatest(
+        F.count(F.lit(1)) / BLOCK, F.sum("size") / BLOCK_TOKENS)).cast("int").alias("blocks"))
     members = clusters.join(sizes, "root").withColumn("block", F.pmod(
         F.xxhash64("node"), F.col("blocks")).cast("int"))
 
