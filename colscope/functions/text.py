@@ -6,6 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from colscope.functions.times import utc_text
+
 # Whole-value patterns, tried in this order when two match equally many
 # values. \A and \z anchor at the very ends, so a trailing new line breaks a
 # match; (?U) makes \s cover every Unicode white space.
@@ -66,6 +68,8 @@ def value_text(col: Column, dtype: T.DataType) -> Column:
         return _plain_double_text(col.cast("double"))
     if isinstance(dtype, (T.StringType, T.VarcharType, T.CharType)):
         return col.cast("string")
+    if isinstance(dtype, T.TimestampType):
+        return utc_text(col)
     if isinstance(dtype, T.BinaryType):
         return F.hex(col)
     if isinstance(dtype, (T.ArrayType, T.MapType, T.StructType)):

@@ -37,6 +37,16 @@ def utc_date(instant: Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / 86400).cast("int"))
 
 
+def utc_text(instant: Column) -> Column:
+    """A timestamp as UTC text ``YYYY-MM-DD HH:MM:SS``, whatever the session's zone.
+
+    A fraction follows only if it isn't zero, without trailing zeros.
+    """
+    seconds = (F.unix_micros(instant).cast("decimal(20,0)") / F.lit(1_000_000).cast("decimal(7,0)")).cast("decimal(18,6)")
+    epoch = F.to_timestamp_ntz(F.lit("1970-01-01 00:00:00"))
+    return (epoch + F.make_dt_interval(secs=seconds)).cast("string")
+
+
 def whole_hours(start: Column, end: Column) -> Column:
     """Hours from ``start`` to ``end`` after truncating both to the hour."""
     hour = lambda t: F.floor(F.unix_seconds(t) / 3600)
@@ -45,4 +55,5 @@ def whole_hours(start: Column, end: Column) -> Column:
 
 def parse_iso_timestamp(text: Column) -> Column:
     """ISO-8601 text as a timestamp (UTC when no offset); NULL when malformed."""
-    return F.when(text.rlike(ISO_TIMESTAMP), F.try_to_timestamp(text))
+    with_offset = F.when(text.rlike(r"(Z|[+-]\d{2}:?\d{2})$"), text).otherwise(F.concat(text, F.lit("Z")))
+    return F.when(text.rlike(ISO_TIMESTAMP), F.try_to_timestamp(with_offset))

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from colscope.functions.times import ts_literal, utc_date
+from colscope.functions.times import ts_literal, utc_text, utc_date
 from colscope.operators.common import with_scalars
 from colscope.schemas import FINDING_COLUMNS
 
@@ -67,7 +67,7 @@ def make_findings(rows: DataFrame, detected_at: dt.datetime | str) -> DataFrame:
     at = ts_literal(detected_at)
     return rows.select(
         finding_id(F.col("table_name"), F.col("column_name"), F.col("category"),
-                   F.col("message"), at).alias("finding_id"),
+                   F.col("message"), utc_text(at)).alias("finding_id"),
         *[F.col(c).cast("string").alias(c) for c in FINDING_COLUMNS[1:-1]],
         at.alias("detected_at"))
 

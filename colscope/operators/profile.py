@@ -27,7 +27,7 @@ from pyspark.sql import types as T
 from colscope.functions.columns import groupable, is_nested, is_numeric, is_text, qcol
 from colscope.functions.rates import pct
 from colscope.functions.text import value_text
-from colscope.functions.times import ts_literal
+from colscope.functions.times import ts_literal, utc_text
 from colscope.operators.common import literal_frame, with_scalars
 from colscope.schemas import PCT, PROFILE_SCHEMA
 
@@ -179,7 +179,7 @@ def _text_from_key(fields: list[T.StructField], positions: dict[str, int]) -> Co
         elif isinstance(dtype, T.DateType):
             expr = F.date_from_unix_date(k["l"].cast("int")).cast("string")
         elif isinstance(dtype, T.TimestampType):
-            expr = F.timestamp_micros(k["l"]).cast("string")
+            expr = utc_text(F.timestamp_micros(k["l"]))
         elif isinstance(dtype, (T.DoubleType, T.FloatType)):
             expr = value_text(k["d"], T.DoubleType())
         elif isinstance(dtype, T.BinaryType):

@@ -9,8 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from colscope.functions.times import parse_iso_timestamp
+from colscope.functions.times import parse_iso_timestamp, utc_text
 from colscope.schemas import FINDING_COLUMNS, RAW_FINDING_SCHEMA
 
 _CSV_OPTIONS = {
@@ -33,7 +34,9 @@ def typed_findings(raw: DataFrame) -> DataFrame:
 
 def export_findings(findings: DataFrame, path: str) -> None:
     """Write findings as CSV files with a header row, replacing ``path``."""
-    out = findings.select(*[F.col(c).cast("string") for c in FINDING_COLUMNS])
+    times = isinstance(findings.schema["detected_at"].dataType, T.TimestampType)
+    out = findings.select(*[F.col(c).cast("string") for c in FINDING_COLUMNS[:-1]],
+                          (utc_text(F.col("detected_at")) if times else F.col("detected_at")).alias("detected_at"))
     out.write.mode("overwrite").options(**_CSV_OPTIONS).option("nullValue", "") \
         .option("quoteAll", "false").csv(path)
 

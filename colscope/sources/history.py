@@ -20,10 +20,11 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from colscope.functions.times import utc_text
 from colscope.operators.common import literal_frame
 from colscope.schemas import PROFILE_COLUMNS, PROFILE_SCHEMA
 
@@ -33,8 +34,12 @@ KEY = ["table_name", "column_name", "profiled_at"]
 _STORED_SCHEMA = T.StructType(PROFILE_SCHEMA.fields + [T.StructField(RUN_PART, T.StringType())])
 
 
-def _run_id(col):
-    return F.date_format(col, "yyyyMMdd'T'HHmmss.SSSSSS")
+def _run_id(instant: Column) -> Column:
+    """The UTC run time as a folder name, the same in every session's zone."""
+    text = utc_text(instant)
+    return F.concat(F.regexp_replace(F.substring(text, 1, 10), "-", ""), F.lit("T"),
+                    F.regexp_replace(F.substring(text, 12, 8), ":", ""), F.lit("."),
+                    F.lpad(F.pmod(F.unix_micros(instant), F.lit(1_000_000)).cast("string"), 6, "0"))
 
 
 def _fs(spark: SparkSession, path: str):
