@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from colscope.functions.times import ts_literal, utc_text, utc_date
 from colscope.operators.common import with_scalars
 from colscope.schemas import FINDING_COLUMNS
 
+
 def severity_rank(col: Column) -> Column:
     """0 for exactly 'HIGH', 1 for 'MEDIUM', 2 for 'LOW', 3 for anything else."""
     return (F.when(col == "HIGH", 0).when(col == "MEDIUM", 1).when(col == "LOW", 2)
@@ -114,3 +115,31 @@ def findings_diff(findings: DataFrame) -> DataFrame:
     return per_key.withColumn("status", status).where(F.col("status").isNotNull()).select(
         "table_name", "column_name", "category", "status", "current_findings",
         "previous_findings")
+
+
+def finding_incidents(findings: DataFrame) -> DataFrame:
+    """When each problem began, how long it lasted and whether it is still open.
+
+    A problem is one (table, column, category); '' is no column name. An incident is a
+    series of successive detection days that each hold a finding of the problem, where
+    detection days are the UTC days of all findings. Days without any finding don't end it.
+    Each ``finding_id`` counts once, and findings without a time are left out.
+
+    Findings are counted by problem and day first, so windows only span days.
+    """
+    problem = ["table_name", "column_name", "category"]
+    dated = (findings.where("detected_at is not null").dropDuplicates(["finding_id"]).groupBy(
+        "table_name", F.nullif("column_name", F.lit("")).alias("column_name"), "category",
+        utc_date(F.col("detected_at")).alias("day")).agg(F.count(F.lit(1)).alias("n")))
+    numbered = dated.select("day").distinct().select("day", F.row_number().over(Window.orderBy("day")).alias("day_no"))
+    newest = numbered.agg(F.max("day").alias("newest"))
+    by_problem = Window.partitionBy(*problem)
+    # Within a series, day numbers grow as fast as the problem's own count of days.
+    series = dated.join(numbered, "day").withColumn(
+        "series", F.col("day_no") - F.row_number().over(by_problem.orderBy("day")))
+    incidents = series.groupBy(*problem, "series").agg(
+        F.min("day").alias("first_day"), F.max("day").alias("last_day"), F.count(F.lit(1)).alias("n_days"),
+        F.sum("n").alias("n_findings"))
+    return with_scalars(incidents, newest).select(
+        *problem, F.row_number().over(by_problem.orderBy("first_day")).alias("occurrence"), "first_day", "last_day",
+        "n_days", "n_findings", (F.col("last_day") == F.col("newest")).alias("is_open"))
