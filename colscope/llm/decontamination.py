@@ -19,8 +19,10 @@ from pyspark.sql import functions as F
 from colscope.llm.words import checkpointed
 
 #: 1 compares a word, 0 ignores it. The first finds plain runs, the others
-#: passages with a replaced word every fourth or every third word.
-MASKS = ("11111", "1110111", "11011011")
+#: passages with a replaced word every fourth or every third word. The last two are
+#: only used for items under twelve words, in which the others may not fit.
+MASKS = ("11111", "1110111", "11011011", "111", "1101")
+FOR_SHORT, SHORT = 3, 12
 #: At most this many seeds (some 50 MB) are broadcast at once.
 SEED_BLOCK = 1_000_000
 
@@ -86,6 +88,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = 20,
                          .where(F.size("item") >= len(MASKS[0])).distinct()
                          .withColumn("entry", F.xxhash64("item_id", "item")))
     seeds = checkpointed(_seeds(items.select("entry", F.col("item").alias("words")))
+                         .where((F.col("mask") < FOR_SHORT) | (F.size("words") < SHORT))
                          .select("seed", "entry", F.col("at").alias("item_at"),
                                  _pair(F.col("words"), F.col("at")).alias("pair")))
     blocks = max(1, -(-seeds.count() // SEED_BLOCK))

@@ -2,16 +2,17 @@
 
 Every paragraph gives points for its length and commas to all containers around
 it, discounted by how much of it is links. If the lowest container with most of
-the points lies in an article element, that element is the text. Otherwise the
-text is that of the lowest container with all paragraphs of the page, however
-many rows or sections they are spread over, without furniture and links.
+the points lies in an article element, that element is the text. Otherwise that
+container is, with headings and paragraphs beside it and with containers that are of
+its kind, such as rows and sections, or have a fair share of points. Furniture and
+links are left out; a container is only taken for furniture if its whole name says so.
 """
 
 from __future__ import annotations
 
 import html
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import pandas as pd
@@ -36,12 +37,19 @@ BLOCKS = FURNITURE | {
 #: These end when another block starts or, for list and table parts, the next of their kind.
 LEAVES = {"p", "h1", "h2", "h3", "h4", "h5", "h6"}
 VOID = {"hr"}
-#: Words in class, id or role that mark furniture, adverts, notices and comments.
+#: Words for furniture, adverts and notices in class, id or role.
 _UNWANTED = re.compile(
-    r"(?:^|[^a-z])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|side-?bar|menu|nav\w*|breadcrumbs?|"
-    r"footer|header|masthead|comments?|disqus|respond|cookies?|consent|notice|alert|popup|modal|"
-    r"newsletter|subscribe|signup|social|share|sharing|related|widget|toolbar|pagination|"
-    r"complementary|contentinfo|search)(?:$|[^a-z])", re.I)
+    r"ads?|advert\w*|banner|sponsor\w*|promo\w*|sidebar|menu|nav\w*|breadcrumbs?|footer|header|masthead|"
+    r"cookies?|consent|notice|alert|popup|modal|newsletter|subscribe|signup|social|share|sharing|related|"
+    r"widgets?|toolbar|pagination|complementary|contentinfo|search")
+#: Words for reader comments, which may well be longer than the article.
+_COMMENTS = re.compile(r"comments?|disqus|respond")
+#: Words that only say which or where; any other word changes what a name means, as in "has-sidebar".
+_PLAIN = re.compile(
+    r"site|page|main|top|bottom|left|right|primary|secondary|global|user|list|items?|links?|posts?|articles?|"
+    r"section|area|box|bar|block|slot|wrap|wrapper|container|inner|outer|form|buttons?|icons?|side|\d+")
+#: Containers that say nothing about what they hold.
+_GENERIC = {"div", "center", "table", "tbody", "tr", "td"}
 
 
 @dataclass
@@ -49,25 +57,45 @@ class _Node:
     tag: str
     parent: _Node | None
     dropped: bool
+    marked: bool = False  # named like furniture
+    name: str = ""
+    in_article: bool = False
+    holds_article: bool = False
     points: float = 0.0
-    paragraphs: int = 0
     children: list = field(default_factory=list)  # nodes and texts in page order
 
 
-def _unwanted(tag: str, attrs: str) -> bool:
-    if tag in FURNITURE:
-        return True
+def _named(value: str) -> tuple[bool, bool]:
+    """Whether one of the names is that of furniture, and of comments."""
+    furniture = comments = False
+    for name in value.split():
+        words = [w.lower() for w in re.findall(r"[A-Z]?[a-z]+|[A-Z]+|\d+", name)]
+        words = ["sidebar" if w == "side" and "bar" in words else w for w in words]
+        kinds = [(bool(_UNWANTED.fullmatch(w)), bool(_COMMENTS.fullmatch(w))) for w in words]
+        if all(any(kind) or _PLAIN.fullmatch(w) for w, kind in zip(words, kinds)):
+            furniture |= any(kind[0] for kind in kinds)
+            comments |= any(kind[1] for kind in kinds)
+    return furniture, comments
+
+
+def _open(tag: str, attrs: str, parent: _Node) -> _Node:
+    """A new block with what its tag and attributes say about it."""
+    node = _Node(tag, parent, parent.dropped, in_article=parent.in_article or tag in ("article", "main"))
+    # The header of an article holds its title.
+    node.dropped |= tag in FURNITURE and not (tag == "header" and parent.in_article)
     if not attrs or tag in ("html", "body", "article", "main"):
-        return False
+        return node
     for name, value in _ATTRIBUTE.findall(attrs):
         name, value = name.lower(), value.strip("\"'")
-        if name == "hidden" or (name == "aria-hidden" and value == "true"):
-            return True
-        if name == "style" and re.search(r"display\s*:\s*none", value):
-            return True
-        if name in ("class", "id", "role") and _UNWANTED.search(value):
-            return True
-    return False
+        if name in ("class", "id", "role"):
+            furniture, comments = _named(value)
+            node.marked |= furniture
+            node.dropped |= comments
+            node.name = value if name == "class" else node.name
+        elif name == "hidden" or name == "aria-hidden" and value == "true" or (
+                name == "style" and re.search(r"display\s*:\s*none", value)):
+            node.dropped = True
+    return node
 
 
 def _parse(page: str) -> _Node:
@@ -120,7 +148,7 @@ def _parse(page: str) -> _Node:
             elif tag not in VOID:
                 while node.tag in LEAVES or (node.tag == tag and tag in ("li", "td", "th", "tr", "dt", "dd")):
                     node = node.parent
-                child = _Node(tag, node, node.dropped or _unwanted(tag, found["attrs"]))
+                child = _open(tag, found["attrs"], node)
                 node.children.append(child)
                 node = child
     close_block()
@@ -128,29 +156,56 @@ def _parse(page: str) -> _Node:
 
 
 def _weigh(root: _Node) -> None:
-    """Give every node the points and paragraphs that it holds at any depth."""
+    """Give every node the points that it holds at any depth, and drop furniture.
+
+    A container with most of the points is no furniture, whatever its name, but if
+    the page has an article element, it must lie in the container or around it.
+    """
     order = [root]
     for node in order:
         order += [c for c in node.children if isinstance(c, _Node) and not c.dropped]
     for node in reversed(order):
         for text, linked in (c for c in node.children if isinstance(c, tuple)):
             node.points += (1 + text.count(",") + min(len(text) / 100, 3)) * (1 - linked / len(text))
-            node.paragraphs += linked <= len(text) / 2 and (node.tag in LEAVES or len(text) > 80)
+        node.holds_article |= node.tag in ("article", "main") and node.points > 0
         if node.parent:
             node.parent.points += node.points
-            node.parent.paragraphs += node.paragraphs
-
-
-def _lowest(node: _Node, holds: Callable[[_Node], bool]) -> _Node:
-    """The lowest container for which ``holds`` is still true."""
+            node.parent.holds_article |= node.holds_article
+    total = root.points
+    for node in order:
+        text = node.points > total / 2 and (node.in_article or node.holds_article or not root.holds_article)
+        if node.marked and not text and not node.dropped:
+            node.dropped, above = True, node.parent
+            while above:
+                above.points -= node.points
+                above = above.parent
+        elif node.parent and node.parent.dropped:
+            node.dropped = True
+
+
+def _best(root: _Node) -> _Node:
+    """The lowest container with most of the points."""
+    node = root
     while True:
         inner = next((c for c in node.children if isinstance(c, _Node) and not c.dropped
-                      and c.tag not in LEAVES and holds(c)), None)
+                      and c.tag not in LEAVES and c.points > root.points / 2), None)
         if inner is None:
             return node
         node = inner
 
 
+def _drop_strangers(best: _Node) -> None:
+    """Drop containers beside the best one, or beside those around it, unless they are
+    of the same kind or have a fair share of points."""
+    node = best
+    while node.parent:
+        for other in node.parent.children:
+            if isinstance(other, _Node) and other is not node and (other.tag in _GENERIC or other.tag == "section"):
+                kin = (other.tag, other.name) == (node.tag, node.name) and (node.name or node.tag not in _GENERIC)
+                other.dropped |= not kin and other.points < best.points / 4
+        node = node.parent
+
+
 def _texts(node: _Node) -> Iterator[tuple[str, int]]:
     stack = [node]
     while stack:
@@ -168,13 +223,13 @@ def main_text(page: str | None) -> str:
     root = _parse(page)
     _weigh(root)
     # An article element around most of the text says where the text ends.
-    outer = _lowest(root, lambda n: n.points > root.points / 2)
+    best = outer = _best(root)
     while outer and outer.tag not in ("article", "main"):
         outer = outer.parent
     if outer:
         return "\n".join(text for text, _ in _texts(outer))
-    best = _lowest(root, lambda n: n.paragraphs == root.paragraphs > 0)
-    return "\n".join(text for text, linked in _texts(best) if linked <= len(text) / 2)
+    _drop_strangers(best)
+    return "\n".join(text for text, linked in _texts(root) if linked <= len(text) / 2)
 
 
 def extract_pages(pages: DataFrame) -> DataFrame:

@@ -84,18 +84,26 @@ _FIRST_DAY, _DAYS = dt.date(1900, 1, 1).toordinal(), 73049  # 1900 to 2099
 
 
 def _date(text: str, key: bytes) -> str | None:
-    """A date of the same order and separators, or None if it is no date."""
+    """A date of the same order and separators, or None if it is no date.
+
+    Slashes mostly stand for month, day, year and other marks for day, month, year. A
+    date that is only valid the other way round becomes another such date.
+    """
     a, mark, b, c = re.fullmatch(r"(\d+)(\D)(\d+)\D(\d+)", text).groups()
-    year, month, day = (a, b, c) if len(a) == 4 else (c, a, b) if mark == "/" else (c, b, a)
-    try:
-        place = dt.date(int(year), int(month), int(day)).toordinal() - _FIRST_DAY
-    except ValueError:
-        return None
-    if not 0 <= place < _DAYS:
-        return None
-    new = dt.date.fromordinal(_FIRST_DAY + permute(place, _DAYS, key, "date"))
-    y, m, d = f"{new.year:04}", f"{new.month:02}", f"{new.day:02}"
-    return mark.join((y, m, d) if len(a) == 4 else (m, d, y) if mark == "/" else (d, m, y))
+    orders = ["ymd"] if len(a) == 4 else ["mdy", "dmy"] if mark == "/" else ["dmy", "mdy"]
+    for order in orders:
+        part = dict(zip(order, map(int, (a, b, c))))
+        try:
+            place = dt.date(part["y"], part["m"], part["d"]).toordinal() - _FIRST_DAY
+        except ValueError:
+            continue
+        while 0 <= place < _DAYS:
+            place = permute(place, _DAYS, key, "date")
+            new = dt.date.fromordinal(_FIRST_DAY + place)
+            if order == orders[0] or new.day > 12:
+                parts = {"y": f"{new.year:04}", "m": f"{new.month:02}", "d": f"{new.day:02}"}
+                return mark.join(parts[p] for p in order)
+    return None
 
 
 _EMAIL = re.compile(r"(?<![\w.+%-])([\w.+%-]{1,64})@((?:[\w-]{1,63}\.)+[^\W\d_]{2,24})")

@@ -6,6 +6,7 @@ Each takes ``(spark, folder)`` and reads the tables it names from ``folder``.
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -85,8 +86,9 @@ def extract_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def pseudonymize_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document with its personal data replaced by linked pseudonyms."""
-    key = spark.conf.get("spark.colscope.pseudonymKey", "colscope")
+    """Every document with its personal data replaced by linked pseudonyms. Without a
+    key in the settings, a new one is drawn, and pseudonyms are linked in this run only."""
+    key = spark.conf.get("spark.colscope.pseudonymKey", None) or secrets.token_hex(16)
     return pseudonyms.pseudonymize_documents(_table(spark, folder, "documents"), key)
 
 
