@@ -13,23 +13,27 @@ written to and read from any storage that Spark can use.
 
 from __future__ import annotations
 
+import os
 import re
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from colscope.llm.words import GAP, SPACES, checkpointed
+from colscope.llm.words import GAP, checkpointed
 
 #: Ids of a block, and the place among its sorted ids whose width all are packed with.
 BLOCK, INLIERS = 128, 115
 #: A segment ends with the document that fills it; so many stand in one file.
-SEGMENT, FILE = 1 << 20, 8
+SEGMENT, FILE = 1 << 18, 16
 #: Distinct words whose ids a task remembers before it starts anew.
 REMEMBERED = 1 << 20
 _MAGIC = b"frames01"
+#: Characters that Python takes for white space, but vocabularies for marks.
+_SEPARATORS = re.compile("[\x1c-\x1f]")
 
 
 def _bits(values: np.ndarray) -> np.ndarray:
@@ -110,39 +114,60 @@ class Segment:
         return grid.ravel()[start - first * BLOCK:stop - first * BLOCK]
 
 
+class _Places(dict):
+    """Numbers words in the order in which they are first looked up."""
+
+    def __init__(self):
+        super().__init__({"": 0})
+        self.new: list[str] = []
+
+    def __missing__(self, word: str) -> int:
+        self[word] = place = len(self)
+        self.new.append(word)
+        return place
+
+
 class _Encoder:
     """Ids of texts. Where white space only parts words, each word is encoded once."""
 
-    def __init__(self, vocabulary: str, spaces_part_words: bool):
+    def __init__(self, vocabulary: str, end_id: int, spaces_part_words: bool):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # each core has a task of its own
         from tokenizers import Tokenizer
         self._tokenizer = Tokenizer.from_str(vocabulary)
+        self._end = np.array([end_id], np.uint32)
         self._by_word = spaces_part_words
-        self._known: dict[str, np.ndarray] = {}
+        self._forget()
+
+    def _forget(self) -> None:
+        """Know no word but the end of a text, which stands under the empty word."""
+        self._places, self._ids = _Places(), self._end
+        self._stops = np.array([0, 1])
 
-    def _encode(self, texts: list[str]) -> list[np.ndarray]:
-        found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, np.uint32) for e in found]
+    def _encode(self, texts: list[str]) -> list[list[int]]:
+        return [e.ids for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def __call__(self, texts: list[str], end_id: int) -> tuple[np.ndarray, np.ndarray]:
+    def __call__(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, each with the end id, and how many each has."""
         if not self._by_word:
-            parts = self._encode(texts)
-            ends = [np.array([end_id], np.uint32)] * len(parts)
-            return (np.concatenate([a for pair in zip(parts, ends) for a in pair]),
-                    np.array([len(p) + 1 for p in parts]))
-        if len(self._known) > REMEMBERED:
-            self._known.clear()
-        known = self._known
-        split = [re.split(GAP, t.strip(SPACES)) for t in texts]
-        new = list({w for words in split for w in words if w not in known})
-        known.update(zip(new, self._encode(new)))
-        end, parts, lengths = np.array([end_id], np.uint32), [], []
-        for words in split:
-            own = [known[w] for w in words]
-            own.append(end)
-            parts.append(np.concatenate(own))
-            lengths.append(len(parts[-1]))
-        return np.concatenate(parts), np.array(lengths)
+            parts = [np.array([*ids, self._end[0]], np.uint32) for ids in self._encode(texts)]
+            return np.concatenate(parts), np.array([len(p) for p in parts])
+        words: list[str] = []
+        for text in texts:
+            words += filter(None, re.split(GAP, text)) if _SEPARATORS.search(text) else text.split()
+            words.append("")
+        if len(self._places) > REMEMBERED:
+            self._forget()
+        place = np.fromiter(map(self._places.__getitem__, words), np.int64, len(words))
+        if self._places.new:
+            found = self._encode(self._places.new)
+            self._places.new = []
+            self._stops = np.append(self._stops, self._stops[-1] + np.cumsum([len(ids) for ids in found]))
+            self._ids = np.append(self._ids, np.fromiter(chain.from_iterable(found), np.uint32))
+        starts = self._stops[place]
+        lengths = self._stops[place + 1] - starts
+        stops = np.cumsum(lengths)
+        ids = self._ids[np.repeat(starts - stops + lengths, lengths) + np.arange(stops[-1])]
+        return ids, np.diff(stops[place == 0], prepend=0)
 
 
 def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int,
@@ -164,7 +189,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int,
     def segments(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         from pyspark import TaskContext
         shard, number, waiting, size = TaskContext.get().partitionId(), 0, [], 0
-        encode = _Encoder(vocabulary.value, spaces_part_words)
+        encode = _Encoder(vocabulary.value, end_id, spaces_part_words)
 
         def packed() -> pd.DataFrame:
             ids, lengths, doc_ids, known = (np.concatenate(part) for part in zip(*waiting))
@@ -174,7 +199,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int,
             for a in range(0, len(batch), 256):
                 part = batch.iloc[a:a + 256]
                 known = part["doc_id"].notna().to_numpy()
-                ids, lengths = encode(part["text"].fillna("").tolist(), end_id)
+                ids, lengths = encode(part["text"].fillna("").tolist())
                 waiting.append((ids, lengths, part["number"].to_numpy(np.int64), known))
                 size += len(ids)
                 if size >= SEGMENT:

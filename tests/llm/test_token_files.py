@@ -11,7 +11,7 @@ from colscope.llm.token_files import Segment, pack_segment, read_tokens, token_i
 VOCABULARY = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 # Invented texts: nulls, blanks, odd white space, combining marks, a very long one.
 TEXTS = ["Plain words, isn't it?", None, "", " \t\n", "á ́b é x y", "one  two\x0bthree\x85four",
-         "<|endoftext|> stays <|endoftext|>text", "İSTANBUL ΟΔΟΣ ος", "x" * 3000, "many words here 12345 " * 4000, "\U0001F600 ok", "\0 nul"]
+         "<|endoftext|> stays <|endoftext|>text", "İSTANBUL ΟΔΟΣ ος", "x" * 3000, "many words here 12345 " * 4000, "\U0001F600 ok", "\0 nul a\x1cb \x1f. c\u2003d\xa0e"]
 
 
 @pytest.mark.parametrize("top", [1, 2, 300, 49408, 2**32 - 1])
