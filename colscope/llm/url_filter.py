@@ -17,8 +17,6 @@ from pyspark.sql import functions as F
 
 from colscope.llm.words import checkpointed
 
-#: Segments up to this depth form templates; what follows is one last wildcard.
-DEPTH = 4
 #: A segment is a wildcard where its parent has more different ones than this.
 MAX_BRANCHES = 30
 #: Labelled pages that the overall share of bad pages counts for.
@@ -48,52 +46,54 @@ def matching_rule(host: Column, path: Column, rules: Sequence[tuple[str, str]])
     return found
 
 
-def _with_templates(urls: DataFrame) -> DataFrame:
-    """Add ``levels``: the template of each address, cut after every segment."""
-    segments = F.filter(F.split("path", "/"), lambda s: s != "")
-    # Numbers, dates and long hexadecimal names always vary.
-    plain = F.transform(segments, lambda s: F.when(
-        s.rlike(r"\d{2,}|^\d+|^[0-9a-fA-F-]{16,}$"), "*").otherwise(s))
-    rows = urls.withColumn("segments", plain).withColumn("levels", F.array(F.col("host")))
-    for depth in range(DEPTH):
-        node = F.element_at("levels", -1)
+def _shape(host: Column, path: Column) -> Column:
+    """The host and all path segments, joined by ``/``. Numbers, dates and long
+    hexadecimal names always vary, so they are wildcards."""
+    segments = F.filter(F.split(path, "/"), lambda s: s != "")
+    return F.concat_ws("/", host, F.transform(segments, lambda s: F.when(
+        s.rlike(r"\d{2,}|^\d+|^[0-9a-fA-F-]{16,}$"), "*").otherwise(s)))
+
+
+def learn_templates(shapes: DataFrame) -> DataFrame:
+    """``shape, template, share``: the template of each shape and its share of bad pages.
+
+    ``shapes`` has one row per ``shape``, with its labelled pages ``n`` and the bad
+    ones among them, ``n_bad``. The tree grows by one segment at a time, down to
+    where all paths below a node are alike. Shares are smoothed; a branch without
+    labels has the share of the one above, and hosts without labels have none.
+    """
+    overall = shapes.agg(F.sum("n_bad") / F.sum("n")).first()[0] or 0.0
+    growing = shapes.select("shape", "n", "n_bad", F.split("shape", "/").alias("segments"),
+                            F.substring_index("shape", "/", 1).alias("node"),
+                            F.lit(None).cast("double").alias("upper"),
+                            F.lit(None).cast("long").alias("n_upper"))
+    total, bad, upper = F.col("total"), F.col("bad"), F.col("upper")
+    own = (bad + SMOOTHING * F.coalesce(upper, F.lit(overall))) / (total + SMOOTHING)
+    # A branch stands for itself only if it differs from its parent by more than
+    # two standard errors. With the same labelled pages, it is its parent.
+    differs = F.abs(bad - upper * total) > 2 * F.sqrt(upper * (1 - upper) * total)
+    share = (F.when(upper.isNull() & (total > 0), own).when(total == F.col("n_upper"), upper)
+             .when(differs, own).otherwise(upper))
+    finished, depth = [], 1
+    while True:
         segment = F.get("segments", F.lit(depth))
-        rows = rows.withColumn("node", node).withColumn("segment", segment)
-        wide = (rows.where("segment is not null").groupBy("node")
-                .agg(F.approx_count_distinct("segment").alias("branches"))
-                .where(F.col("branches") > MAX_BRANCHES).select("node", F.lit("*").alias("any")))
-        rows = rows.join(wide, "node", "left").withColumn("levels", F.when(
-            F.col("segment").isNull(), F.col("levels")).otherwise(F.array_append(
-                "levels", F.concat_ws("/", "node", F.coalesce("any", "segment"))))).drop("any")
-    return rows.drop("node", "segment", "segments")
-
-
-def _bad_shares(levels: DataFrame) -> DataFrame:
-    """The smoothed share of bad pages of each template, by ``node``.
-
-    Templates without labelled pages have the share of the one above; it is null
-    for hosts without any."""
-    overall = levels.agg(F.avg("bad")).first()[0] or 0.0
-    leaves = levels.groupBy("levels").agg(F.count("bad").alias("n"), F.sum("bad").alias("n_bad"))
-    counts = (leaves.select("n", "n_bad", F.posexplode("levels").alias("depth", "node"), "levels")
-              .withColumn("parent", F.when(F.col("depth") > 0, F.get("levels", F.col("depth") - 1)))
-              .groupBy("depth", "node", "parent")
-              .agg(F.sum("n").alias("n"), F.coalesce(F.sum("n_bad"), F.lit(0.0)).alias("n_bad")))
-    counts = checkpointed(counts)
-    smoothed = (F.col("n_bad") + SMOOTHING * overall) / (F.col("n") + SMOOTHING)
-    shares = counts.where("depth = 0").select(
-        "node", F.when(F.col("n") > 0, smoothed).alias("share"))
-    parts = [shares]
-    for depth in range(1, DEPTH + 1):
-        # A branch stands for itself only if it differs from its parent by more
-        # than two standard errors.
-        above = parts[-1].select(F.col("node").alias("parent"), F.col("share").alias("upper"))
-        error = F.sqrt(F.col("upper") * (1 - F.col("upper")) * F.col("n"))
-        own = (F.col("n_bad") + SMOOTHING * F.col("upper")) / (F.col("n") + SMOOTHING)
-        differs = F.abs(F.col("n_bad") - F.col("upper") * F.col("n")) > 2 * error
-        parts.append(counts.where(F.col("depth") == depth).join(above, "parent").select(
-            "node", F.when(differs, own).otherwise(F.col("upper")).alias("share")))
-    return reduce(DataFrame.unionAll, parts)
+        rest = F.slice("segments", depth + 1, F.size("segments"))
+        nodes = growing.groupBy("node").agg(
+            F.sum("n").alias("total"), F.sum("n_bad").alias("bad"), F.max("upper").alias("upper"),
+            F.max("n_upper").alias("n_upper"), F.approx_count_distinct(segment).alias("branches"),
+            (F.min(F.xxhash64(rest)) < F.max(F.xxhash64(rest))).alias("forks"))
+        nodes = nodes.select("node", "total", "branches", "forks", share.alias("share"))
+        level = checkpointed(growing.drop("upper", "n_upper").join(nodes, "node")
+                             .withColumn("grows", F.col("forks") & segment.isNotNull()))
+        finished.append(level.where(~F.col("grows")).select(
+            "shape", F.concat_ws("/", F.col("node"), rest).alias("template"), "share"))
+        growing = level.where("grows").select(
+            "shape", "n", "n_bad", "segments",
+            F.concat_ws("/", "node", F.when(F.col("branches") > MAX_BRANCHES, "*").otherwise(segment))
+            .alias("node"), F.col("share").alias("upper"), F.col("total").alias("n_upper"))
+        if growing.isEmpty():
+            return reduce(DataFrame.unionAll, finished)
+        depth += 1
 
 
 def filter_urls(pages: DataFrame, labelled: DataFrame, rules: Sequence[tuple[str, str]],
@@ -108,11 +108,12 @@ def filter_urls(pages: DataFrame, labelled: DataFrame, rules: Sequence[tuple[str
     """
     host, path = host_and_path(F.col("url"))
     labels = labelled.groupBy("page_id").agg(F.max("bad").cast("double").alias("bad"))
-    rows = pages.select("page_id", host.alias("host"), path.alias("path")).join(labels, "page_id", "left")
-    levels = checkpointed(_with_templates(rows)).withColumn("node", F.element_at("levels", -1))
+    rows = pages.select("page_id", host.alias("host"), path.alias("path"), _shape(host, path).alias("shape"))
+    # Pages of one shape are counted first, so a host costs its shapes, not its pages.
+    shapes = checkpointed(rows.join(labels, "page_id", "left").groupBy("shape").agg(
+        F.count("bad").alias("n"), F.coalesce(F.sum("bad"), F.lit(0.0)).alias("n_bad")))
     rule = matching_rule(F.col("host"), F.col("path"), rules)
     learned = F.when(F.col("share") > threshold, "block").otherwise("allow")
-    return (levels.join(_bad_shares(levels), "node", "left").withColumn("found", rule)
+    return (rows.join(learn_templates(shapes), "shape").withColumn("found", rule)
             .select("page_id", "host", "path", F.col("found.rule").alias("rule"),
-                    F.coalesce(F.col("found.verdict"), learned).alias("verdict"),
-                    F.col("node").alias("template")))
+                    F.coalesce(F.col("found.verdict"), learned).alias("verdict"), "template"))
