@@ -25,8 +25,9 @@ from colscope.llm.words import checkpointed
 STEP_BITS, TEXT_BITS, ID_BITS = 10, 24, 12
 _COARSE = STEP_BITS + 6
 _FINE = STEP_BITS + TEXT_BITS + ID_BITS - _COARSE
-#: A group of equal texts up to this share of a shard is not cut.
-SLACK = 0.002
+#: A group of equal texts is cut only if that brings the sizes closer to their
+#: goal by more than this share of a shard and one of its texts.
+SLACK = 0.01
 #: Rows of a shard are numbered in this many independent runs.
 RUNS = 64
 
@@ -74,7 +75,8 @@ def _medians(parts: DataFrame, axes: DataFrame) -> DataFrame:
               .select("part", "bin", "slack",
                       (F.col("goal") - F.col("upto") + F.col("weight")).alias("left")))
     fine = (rows.join(F.broadcast(coarse), "part").where(F.shiftright("place", _FINE) == F.col("bin"))
-            .groupBy("part", "left", "slack", "place").agg(F.sum("size").alias("weight")))
+            .groupBy("part", "left", "slack", "place")
+            .agg(F.sum("size").alias("weight"), F.max("size").alias("one")))
     text = F.shiftright("place", ID_BITS)
     by_place = Window.partitionBy("part").orderBy("place")
     of_text = Window.partitionBy("part", text)
@@ -83,13 +85,65 @@ def _medians(parts: DataFrame, axes: DataFrame) -> DataFrame:
     # Cutting before a place costs the distance from the goal; cutting within a
     # group of equal texts is only worth it beyond the slack.
     ends = placed.select("part", "left", "slack", "before", "place",
-                         (F.col("before") > F.col("start")).alias("within")).union(
+                         F.when(F.col("before") > F.col("start"), F.col("slack") + F.col("one"))
+                         .otherwise(0).alias("extra")).union(
         placed.groupBy("part", "left", "slack").agg(
-            F.sum("weight"), F.max("place") + 1, F.lit(False)))
-    cost = F.abs(F.col("before") - F.col("left")) + F.when(F.col("within"), F.col("slack")).otherwise(0)
+            F.sum("weight"), F.max("place") + 1, F.lit(0)))
+    cost = F.abs(F.col("before") - F.col("left")) + F.col("extra")
     return ends.groupBy("part").agg(F.min_by("place", F.struct(cost, "place")).alias("cut"))
 
 
+def _measured(docs: DataFrame, dimensions: Mapping[str, Column], *others: Column) -> DataFrame:
+    """What places a document: its size, hashes and dimensions, beside ``others``."""
+    text = F.coalesce(F.col("text"), F.lit(""))
+    return docs.select(
+        "doc_id", (F.octet_length(text) + 8).cast("long").alias("size"),
+        F.crc32(text.cast("binary")).alias("text_crc32"), F.xxhash64(text).alias("text_hash"),
+        F.xxhash64(F.lit(1), F.col("doc_id")).alias("id_hash"),
+        *[c.cast("double").alias(f"dim_{n}") for n, c in dimensions.items()], *others)
+
+
+def _whole(measured: DataFrame, ranges: dict, shards: int) -> DataFrame:
+    """All documents as one part, which is still to be cut into ``shards`` leaves."""
+    return measured.withColumn("places", F.array(*_places(list(ranges), ranges))).withColumn(
+        "part", F.lit(0)).withColumn("leaves", F.lit(shards)).drop("text_hash", *ranges)
+
+
+def _divided(parts: DataFrame, cuts: DataFrame) -> DataFrame:
+    """The parts after the ``cuts`` of one level. A part is named by its first shard."""
+    lower = F.floor(F.col("leaves") / 2).cast("int")
+    above = F.get("places", F.col("axis")) >= F.col("cut")
+    return parts.join(F.broadcast(cuts), "part", "left").select(
+        *[c for c in parts.columns if c not in ("part", "leaves")],
+        F.when(above, F.col("part") + lower).otherwise(F.col("part")).alias("part"),
+        F.when(F.col("cut").isNull(), F.col("leaves")).when(above, F.col("leaves") - lower)
+        .otherwise(lower).alias("leaves"))
+
+
+def _tree(docs: DataFrame, dimensions: Mapping[str, Column], shards: int | None,
+          target_bytes: int | None) -> tuple[DataFrame, list[DataFrame], dict, int]:
+    """The documents in their shards (as ``part``), the cuts of each level, the
+    range of each dimension, and the number of shards."""
+    units = checkpointed(_measured(docs, dimensions))
+    columns = [f"dim_{n}" for n in dimensions]
+    facts = units.agg(F.sum("size"), *[f(c) for c in columns for f in (F.min, F.max)]).first()
+    if shards is None:
+        shards = max(1, -(-(facts[0] or 0) // target_bytes))
+    ranges = {c: (facts[1 + 2 * i], facts[2 + 2 * i]) for i, c in enumerate(columns)}
+    parts, levels, largest = _whole(units, ranges, shards), [], shards
+    # The cuts of a level number less than the shards, which bounds what is broadcast.
+    while largest > 1:
+        # Stored numbers are not folded into the joins on them, which therefore
+        # stay joins by key also while all rows form one part.
+        parts = checkpointed(parts)
+        uncut = parts.where("leaves > 1")
+        axes = checkpointed(_widest(uncut, columns))
+        levels.append(checkpointed(_medians(uncut, axes).join(axes.select("part", "axis"), "part")))
+        parts = _divided(parts, levels[-1])
+        largest = -(-largest // 2)
+    return parts, levels, ranges, shards
+
+
 def assign_shards(docs: DataFrame, dimensions: Mapping[str, Column], shards: int | None = None,
                   target_bytes: int | None = None) -> DataFrame:
     """Place every document in one of the shards 0 to n-1 of nearly equal size.
@@ -103,48 +157,36 @@ def assign_shards(docs: DataFrame, dimensions: Mapping[str, Column], shards: int
     as the lowest value, and an empty table gives no rows. Rows that are equal are
     placed together; other columns are ignored.
     """
-    names = list(dimensions)
-    text = F.coalesce(F.col("text"), F.lit(""))
-    units = checkpointed(docs.select(
-        "doc_id", (F.octet_length(text) + 8).cast("long").alias("size"),
-        F.crc32(text.cast("binary")).alias("text_crc32"), F.xxhash64(text).alias("text_hash"),
-        F.xxhash64(F.lit(1), F.col("doc_id")).alias("id_hash"),
-        *[c.cast("double").alias(f"dim_{n}") for n, c in dimensions.items()]))
-    columns = [f"dim_{n}" for n in names]
-    facts = units.agg(F.sum("size"), *[f(c) for c in columns for f in (F.min, F.max)]).first()
-    if shards is None:
-        shards = max(1, -(-(facts[0] or 0) // target_bytes))
-    ranges = {c: (facts[1 + 2 * i], facts[2 + 2 * i]) for i, c in enumerate(columns)}
-    parts = units.select("doc_id", "size", "text_crc32", "id_hash",
-                         F.array(*_places(columns, ranges)).alias("places"),
-                         F.lit(0).alias("part"), F.lit(shards).alias("leaves"))
-    # A part is named by its first shard. The cuts of a level number less than
-    # the shards, which bounds what is broadcast.
-    while shards > 1:
-        # Stored numbers are not folded into the joins on them, which therefore
-        # stay joins by key also while all rows form one part.
-        parts = checkpointed(parts)
-        whole = parts.where("leaves > 1")
-        axes = checkpointed(_widest(whole, names))
-        cuts = checkpointed(_medians(whole, axes).join(axes.select("part", "axis"), "part"))
-        lower = F.floor(F.col("leaves") / 2).cast("int")
-        above = F.get("places", F.col("axis")) >= F.col("cut")
-        parts = parts.join(F.broadcast(cuts), "part", "left").select(
-            "doc_id", "size", "text_crc32", "id_hash", "places",
-            F.when(above, F.col("part") + lower).otherwise(F.col("part")).alias("part"),
-            F.when(F.col("cut").isNull(), F.col("leaves")).when(above, F.col("leaves") - lower)
-            .otherwise(lower).alias("leaves"))
-        shards = -(-shards // 2)
-    return with_slots(parts.withColumnRenamed("part", "shard")).select(
-        "doc_id", "size", "text_crc32", "shard", "slot")
-
-
-def with_slots(placed: DataFrame) -> DataFrame:
-    """Number the rows of each ``shard`` from 0, in runs by ``id_hash``."""
-    rows = placed.withColumn("run", F.pmod("id_hash", F.lit(RUNS)))
-    counts = rows.groupBy("shard", "run").agg(F.count(F.lit(1)).alias("n"))
+    parts = _tree(docs, dimensions, shards, target_bytes)[0].withColumnRenamed("part", "shard")
+    return with_slots(parts, parts).select("doc_id", "size", "text_crc32", "shard", "slot")
+
+
+def shard_rows(docs: DataFrame, dimensions: Mapping[str, Column], shards: int | None = None,
+               target_bytes: int | None = None) -> DataFrame:
+    """The rows of ``docs`` with all their columns, placed as by ``assign_shards``.
+
+    Adds ``size, text_crc32, shard, slot``, which replace columns of these names.
+    The text isn't shuffled before the shards are known: a row's shard follows
+    from the row itself and the cuts.
+    """
+    parts, levels, ranges, shards = _tree(docs, dimensions, shards, target_bytes)
+    rows = _whole(_measured(docs, dimensions, F.struct("*").alias("row")), ranges, shards)
+    for cuts in levels:
+        rows = _divided(rows, cuts)
+    added = ["size", "text_crc32", "shard", "slot"]
+    kept = [F.col("row")[c].alias(c) for c in docs.columns if c.lower() not in added]
+    return with_slots(rows.withColumnRenamed("part", "shard"),
+                      parts.withColumnRenamed("part", "shard")).select(*kept, *added)
+
+
+def with_slots(placed: DataFrame, counted: DataFrame) -> DataFrame:
+    """Number the rows of each ``shard`` from 0, in runs by ``id_hash``.
+
+    ``counted`` holds the same rows, perhaps with fewer columns."""
+    run = F.pmod("id_hash", F.lit(RUNS)).alias("run")
+    counts = counted.groupBy("shard", run).agg(F.count(F.lit(1)).alias("n"))
     earlier = Window.partitionBy("shard").orderBy("run").rowsBetween(Window.unboundedPreceding, -1)
     first = counts.select("shard", "run", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("first"))
     inside = Window.partitionBy("shard", "run").orderBy("id_hash", "doc_id", "text_crc32", "size")
-    return (rows.join(first, ["shard", "run"])
+    return (placed.withColumn("run", run).join(first, ["shard", "run"])
             .withColumn("slot", F.col("first") + F.row_number().over(inside) - 1))

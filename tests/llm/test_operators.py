@@ -133,6 +133,28 @@ def test_shards_are_balanced_and_slots_have_no_gaps(spark, docs, empty):
     assert len(sizes) == 7 and max(sizes) < 1.03 * min(sizes)
 
 
+def test_equal_texts_share_a_shard_where_sizes_allow_it(spark):
+    pairs = spark.range(400).select(F.col("id").alias("doc_id"), F.repeat(
+        F.concat(F.floor(F.col("id") / 2).cast("string"), F.lit(" ")), 200).alias("text"))
+    got = sharding.assign_shards(pairs, {"length": F.octet_length("text")}, shards=16)
+    assert got.groupBy("text_crc32").agg(F.count_distinct("shard").alias("n")).where("n > 1").count() == 0
+    sizes = [r[1] for r in got.groupBy("shard").sum("size").collect()]
+    assert len(sizes) == 16 and max(sizes) < 1.25 * min(sizes)
+
+
+def test_sharded_rows_keep_their_columns(docs, empty):
+    dims = {"length": F.octet_length("text")}
+    repeated = docs.union(docs)
+    got = sharding.shard_rows(repeated, dims, shards=3)
+    assert got.columns == ["doc_id", "text", "lang", "source", "part", "size", "text_crc32", "shard", "slot"]
+    rows = got.collect()
+    assert collections.Counter((r.doc_id, r.text, r.lang, r.part) for r in rows) == collections.Counter(
+        (r.doc_id, r.text, r.lang, r.part) for r in repeated.collect())
+    small = sharding.assign_shards(repeated, dims, shards=3).collect()
+    assert sorted((r.shard, r.slot, r.doc_id) for r in rows) == sorted((r.shard, r.slot, r.doc_id) for r in small)
+    assert sharding.shard_rows(empty, dims, shards=3).count() == 0
+
+
 def test_mix_takes_the_exact_budget(docs, empty):
     got = mixing.mix_plan(docs, weights=(3, 1, 2), share=1.5, max_epochs=2).collect()
     size = {i: len(WORD.findall(t or "")) for i, t in enumerate(TEXTS)}
@@ -317,6 +339,16 @@ def test_branches_without_labels_follow_the_one_above(spark):
     assert [got[i] for i in (0, 100, 101, 102)] == ["block", "block", "block", "allow"]
 
 
+def test_templates_reach_every_segment(spark):
+    urls = [f"http://deep.org/a/b/c/d/e/{kind}/page" for kind in ("bad", "good") for _ in range(40)]
+    urls.append("http://deep.org/a/b/c/d/e/bad/unseen/page")
+    rows = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    labels = spark.createDataFrame([(i, int(i < 40)) for i in range(80)], "page_id long, bad int")
+    got = {r.page_id: r for r in url_filter.filter_urls(rows, labels, []).collect()}
+    assert all((got[i].verdict == "block") == ("/bad/" in u) for i, u in enumerate(urls))
+    assert got[0].template == "deep.org/a/b/c/d/e/bad/page"
+
+
 def test_passages_of_large_ids_are_cut_beside_rows_without_an_id(spark):
     text = "Large numbers stay exact although a row in the same batch lacks its number altogether."
     rows = [(None, text), (2**60 + 1, text), (7, "- " + text), (None, None)]
