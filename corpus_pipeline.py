@@ -3,7 +3,7 @@
 Each stage takes ``(spark, docs, folder)``, works on all documents that the stage
 before it kept, and returns what it keeps. Between stages the documents are
 written to the cluster's shared folder, so a lost executor costs one stage at
-most.
+most. The last stage adds ``size, text_crc32, shard, slot`` to the documents' columns.
 """
 
 from __future__ import annotations
@@ -36,8 +36,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def place_in_shards(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The shard and slot of every document, in 24 shards of nearly equal bytes."""
-    return sharding.assign_shards(docs, shard_dimensions(), shards=24)
+    """Every document with its shard and slot, in 24 shards of nearly equal bytes."""
+    return sharding.shard_rows(docs, shard_dimensions(), shards=24)
 
 
 STAGES = [
