@@ -176,43 +176,45 @@ def exact_percentiles(df: DataFrame, table_name: str, columns: list[str] | None
     ``max_bracket`` bounds the values that one task sorts; it doesn't change the
     result.
     """
-    spark = df.sparkSession
     cols = numeric_columns(df) if columns is None else list(columns)
     if not cols:
-        return literal_frame(spark, [], PERCENTILE_SCHEMA)
+        return literal_frame(df.sparkSession, [], PERCENTILE_SCHEMA)
     row = df.agg(*[F.count(_valid(c)).alias(f"n{i}") for i, c in enumerate(cols)]).first()
     counts = {c: row[f"n{i}"] for i, c in enumerate(cols)}
-    wide = _percentiles_by_brackets(df, cols, counts, quantiles, accuracy, max_bracket)
-    order = literal_frame(spark, [(c, i) for i, c in enumerate(cols)], "column_name string, i int")
-    return wide.join(F.broadcast(order), "column_name").coalesce(1).sortWithinPartitions("i") \
+    return _percentiles_by_brackets(df, cols, counts, quantiles, accuracy, max_bracket) \
+        .coalesce(1).sortWithinPartitions("i") \
         .select(F.lit(table_name).alias("table_name"), "column_name", "p25", "p50", "p75", "p95")
 
 
 def _percentiles_by_brackets(df: DataFrame, cols: list[str], counts: dict[str, int], quantiles,
                              accuracy: int, max_bracket: int) -> DataFrame:
-    """Percentiles from exactly located order statistics."""
-    spark = df.sparkSession
+    """Percentiles from exactly located order statistics, with the column's number ``i``."""
     targets: dict[str, set[int]] = {}
-    plan = []
-    for c in cols:
-        n = counts[c]
+    spec = []
+    for i, c in enumerate(cols):
+        n, places = counts[c], []
         for q in quantiles:
             if n == 0:
-                plan.append((c, q, None, None, 0.0))
+                places += [None, None, 0.0]
                 continue
             k, frac = _positions(n, q)
             k2 = k + 1 if (frac > 0 and k + 1 < n) else k
             targets.setdefault(c, set()).update({k, k2})
-            plan.append((c, q, k, k2, frac))
-    stats = exact_order_statistics(df, cols, targets, counts, accuracy, max_bracket)
-    spec = literal_frame(
-        spark, [(c, f"p{int(q * 100)}", k, k2, float(frac)) for c, q, k, k2, frac in plan],
-        "column_name string, q string, k long, k2 long, frac double")
-    lo = stats.select("column_name", F.col("rank").alias("k"), F.col("value").alias("x1"))
-    hi = stats.select("column_name", F.col("rank").alias("k2"), F.col("value").alias("x2"))
-    joined = spec.join(lo, ["column_name", "k"], "left").join(hi, ["column_name", "k2"], "left")
-    value = F.when((F.col("frac") == 0) | (F.col("x1") == F.col("x2")), F.col("x1")) \
-        .when(F.abs("x1") + F.abs("x2") == float("inf"), F.col("x1") + F.col("x2")) \
-        .otherwise(F.col("x1") + (F.col("x2") - F.col("x1")) * F.col("frac"))
-    return joined.groupBy("column_name").pivot("q", ["p25", "p50", "p75", "p95"]) \
-        .agg(F.first(value))
+            places += [k, k2, float(frac)]
+        spec.append((i, c, *places))
+    # At most two ranks per quantile and column are gathered.
+    found = exact_order_statistics(df, cols, targets, counts, accuracy, max_bracket) \
+        .groupBy("column_name").agg(
+            F.map_from_entries(F.collect_list(F.struct("rank", "value"))).alias("at"))
+    names = [f"p{int(q * 100)}" for q in quantiles]
+    wanted = literal_frame(df.sparkSession, spec, "i int, column_name string, " + ", ".join(
+        f"{p}_low long, {p}_high long, {p}_part double" for p in names))
+    values = [_interpolated(F.col("at")[F.col(f"{p}_low")], F.col("at")[F.col(f"{p}_high")],
+                            F.col(f"{p}_part")).alias(p) for p in names]
+    return wanted.join(F.broadcast(found), "column_name", "left").select("i", "column_name", *values)
+
+
+def _interpolated(low: Column, high: Column, part: Column) -> Column:
+    return F.when((part == 0) | (low == high), low) \
+        .when(F.abs(low) + F.abs(high) == float("inf"), low + high) \
+        .otherwise(low + (high - low) * part)

@@ -83,8 +83,10 @@ def outlier_bounds(percentiles: DataFrame) -> DataFrame:
         F.bround(F.col("p75") + 1.5 * iqr, 2).alias("upper_bound"))
 
 
-def suggest_outlier_rules(df: DataFrame, table_name: str, profile: DataFrame) -> DataFrame:
-    """Outlier ranges for the non-key numeric columns of one table."""
+def suggest_outlier_rules(df: DataFrame, table_name: str, profile: DataFrame,
+                          percentiles: DataFrame | None = None) -> DataFrame:
+    """Outlier ranges for the non-key numeric columns of one table, from its
+    ``percentiles`` if they are known already."""
     keys = {r.column_name for r in with_cardinality(profile)
             .where(F.col("is_key") & (F.col("table_name") == table_name))
             .select("column_name").collect()}
@@ -93,7 +95,10 @@ def suggest_outlier_rules(df: DataFrame, table_name: str, profile: DataFrame) ->
     if not numeric:
         return literal_frame(
             df.sparkSession, [], "table_name string, column_name string, lower_bound double, upper_bound double")
-    return outlier_bounds(exact_percentiles(df, table_name, numeric))
+    if percentiles is None:
+        return outlier_bounds(exact_percentiles(df, table_name, numeric))
+    return outlier_bounds(percentiles.where(
+        (F.col("table_name") == table_name) & F.col("column_name").isin(numeric)))
 
 
 _NUMERIC = {"byte", "short", "integer", "long", "float", "double", "decimal"}

@@ -112,9 +112,10 @@ def orphan_summary_declared(spark: SparkSession, folder: str) -> DataFrame:
     return orphan_counts(_tables(spark, folder, names), declared_keys(spark, DECLARED_KEYS))
 
 
-def outlier_rules(tables: dict[str, DataFrame], prof: DataFrame) -> DataFrame:
-    return reduce(DataFrame.unionByName,
-                  [suggest_outlier_rules(df, name, prof) for name, df in tables.items()])
+def outlier_rules(tables: dict[str, DataFrame], prof: DataFrame,
+                  percentiles: DataFrame | None = None) -> DataFrame:
+    return reduce(DataFrame.unionByName, [suggest_outlier_rules(df, name, prof, percentiles)
+                                          for name, df in tables.items()])
 
 
 def suggest_outlier_rules_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -127,9 +128,10 @@ def outlier_summary(spark: SparkSession, folder: str) -> DataFrame:
     return outlier_counts(tables, _profile(tables))
 
 
-def outlier_counts(tables: dict[str, DataFrame], prof: DataFrame) -> DataFrame:
+def outlier_counts(tables: dict[str, DataFrame], prof: DataFrame,
+                   percentiles: DataFrame | None = None) -> DataFrame:
     """Rows below and above each suggested outlier range; ``prof`` is the tables' profile."""
-    rules = outlier_rules(tables, prof).collect()
+    rules = outlier_rules(tables, prof, percentiles).collect()
     parts = []
     for name, df in tables.items():
         mine = [r for r in rules if r.table_name == name]

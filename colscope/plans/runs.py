@@ -47,16 +47,21 @@ def tables_before(tables: dict[str, DataFrame], times: dict[str, str],
     return {name: earlier(name, df) for name, df in tables.items()}
 
 
+def all_percentiles(tables: dict[str, DataFrame]) -> DataFrame:
+    """The exact percentiles of every numeric column of ``tables``."""
+    return reduce(DataFrame.unionByName,
+                  [exact_percentiles(df, name) for name, df in tables.items()])
+
+
 def derive_rules(tables: dict[str, DataFrame], profile: DataFrame, baseline: DataFrame,
-                 keys: DataFrame) -> DataFrame:
-    """The rule suite of ``tables`` from their profile, quartiles, keys and
+                 keys: DataFrame, percentiles: DataFrame | None = None) -> DataFrame:
+    """The rule suite of ``tables`` from their profile, percentiles, keys and
     accepted values, with null rates measured against ``baseline``."""
-    quartiles = reduce(DataFrame.unionByName,
-                       [exact_percentiles(df, name) for name, df in tables.items()])
+    percentiles = all_percentiles(tables) if percentiles is None else percentiles
     accepted = reduce(DataFrame.unionByName,
                       [suggest_accepted_values(df, name, profile) for name, df in tables.items()])
     rich = profile.join(keys, ["table_name", "column_name"], "left") \
-        .join(quartiles, ["table_name", "column_name"], "left")
+        .join(percentiles, ["table_name", "column_name"], "left")
     return suggest_checks(rich, baseline, accepted)
 
 
@@ -68,7 +73,8 @@ def _finding(severity: str, category: str, message: Column, current: Column) ->
 
 
 def table_findings(tables: dict[str, DataFrame], current: DataFrame, baseline: DataFrame,
-                   keys: DataFrame, now, measured: tuple[str, ...] | None = None) -> DataFrame:
+                   keys: DataFrame, now, measured: tuple[str, ...] | None = None,
+                   percentiles: DataFrame | None = None) -> DataFrame:
     """Everything wrong with ``tables``: one row per table, column and category.
 
     ``current`` and ``baseline`` hold one profile run of each table. Tables that
@@ -89,7 +95,7 @@ def table_findings(tables: dict[str, DataFrame], current: DataFrame, baseline: D
         F.col("n_orphan_rows")))
     outside = F.col("n_below") + F.col("n_above")
     numeric = {name: df for name, df in tables.items() if measured is None or name in measured}
-    outliers = outlier_counts(numeric, current).where(outside > 0).select(*_finding(
+    outliers = outlier_counts(numeric, current, percentiles).where(outside > 0).select(*_finding(
         "LOW", "outlier", F.concat(outside, F.lit(" rows outside "), "lower_bound", F.lit(" to "),
                                    "upper_bound"), outside))
     stale = freshness_scan(tables, now).where("is_stale").select(*_finding(
@@ -104,26 +110,30 @@ def table_findings(tables: dict[str, DataFrame], current: DataFrame, baseline: D
 
 def findings_run(tables: dict[str, DataFrame], history_path: str, report_path: str, run_at,
                  now=None, keys: DataFrame | None = None,
-                 measured: tuple[str, ...] | None = None, min_severity: str = "LOW") -> DataFrame:
+                 measured: tuple[str, ...] | None = None, min_severity: str = "LOW",
+                 profile: DataFrame | None = None, percentiles: DataFrame | None = None) -> DataFrame:
     """Profile the tables, store the run, compare each table with its own stored
     run before it, check the rows and publish all findings ranked by severity.
 
-    Foreign keys are inferred unless ``keys`` gives them.
+    Foreign keys are inferred unless ``keys`` gives them; so are the tables'
+    ``profile`` at ``run_at`` and their ``percentiles``.
     """
     spark = next(iter(tables.values())).sparkSession
     earlier = read_history(spark, history_path).where(F.col("profiled_at") < ts_literal(run_at))
     # One row per column: kept as literal rows, since storing changes the files below.
     baseline = small_frame(newest_runs(earlier.where(F.col("table_name").isin(list(tables)))))
-    current = small_frame(profile_schema(tables, run_at))
+    current = small_frame(profile_schema(tables, run_at)) if profile is None else profile
     store_snapshot(current, history_path)
     keys = infer_keys(tables, current) if keys is None else keys
-    found = table_findings(tables, current, baseline, keys, now or run_at, measured)
+    found = table_findings(tables, current, baseline, keys, now or run_at, measured, percentiles)
     return publish_report(make_findings(found, now or run_at), report_path, min_severity)
 
 
-def generate_suite(tables: dict[str, DataFrame], history_path: str, run_at) -> DataFrame:
+def generate_suite(tables: dict[str, DataFrame], history_path: str, run_at,
+                   keys: DataFrame | None = None, percentiles: DataFrame | None = None) -> DataFrame:
     """Rules from the tables' stored run at ``run_at``, which is added if the
-    history has none, and each table's own run before it."""
+    history has none, and each table's own run before it. ``keys`` and
+    ``percentiles`` are computed unless they are given."""
     spark = next(iter(tables.values())).sparkSession
     mine = F.col("table_name").isin(list(tables))
     at = F.col("profiled_at")
@@ -132,7 +142,7 @@ def generate_suite(tables: dict[str, DataFrame], history_path: str, run_at) -> D
     history = read_history(spark, history_path).where(mine)
     current = small_frame(history.where(at == ts_literal(run_at)))
     return derive_rules(tables, current, newest_runs(history.where(at < ts_literal(run_at))),
-                        infer_keys(tables, current))
+                        infer_keys(tables, current) if keys is None else keys, percentiles)
 
 
 def _stored(rules: DataFrame, path: str) -> DataFrame:
@@ -182,5 +192,9 @@ def run_all_command(spark: SparkSession, folder: str) -> DataFrame:
     tables = discover_tables(spark, folder=folder, include=BUSINESS_TABLES)
     base = run_dir(spark, "run_all")
     store_snapshot(read_table(spark, folder, "column_profiles"), base + "/history")
-    findings_run(tables, base + "/history", base + "/report", RUN_TIME)
-    return _stored(generate_suite(tables, base + "/history", RUN_TIME), base + "/rules")
+    # One row per column each; both steps use them.
+    profile = small_frame(profile_schema(tables, RUN_TIME))
+    keys, percentiles = small_frame(infer_keys(tables, profile)), small_frame(all_percentiles(tables))
+    findings_run(tables, base + "/history", base + "/report", RUN_TIME, keys=keys, profile=profile,
+                 percentiles=percentiles)
+    return _stored(generate_suite(tables, base + "/history", RUN_TIME, keys, percentiles), base + "/rules")
