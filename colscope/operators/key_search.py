@@ -131,7 +131,8 @@ def foreign_keys_by_value(tables: dict[str, DataFrame], store: str, min_pct: int
         F.sum("n").alias("n"), F.count(F.lit(1)).alias("shared"))
         .select("c", F.explode("targets").alias("k"), "n", "shared").groupBy("c", "k").agg(
         F.sum("n").alias("n"), F.sum("shared").alias("shared")))
-    rows = lookup({c: s[0] for c, s in sizes.items()}, F.col("c"))
+    # As longs: the sizes of small columns would make integers, which overflow in the comparison below.
+    rows = lookup({c: s[0] for c, s in sizes.items()}, F.col("c")).cast("long")
     name = lambda part, c: lookup({i: pair[part] for i, pair in enumerate(columns)}, F.col(c))
     return summed.where((F.col("n") * 100 >= rows * min_pct)).select(
         name(0, "c").alias("table_name"), name(1, "c").alias("column_name"),

@@ -67,6 +67,13 @@ def test_foreign_keys_equal_brute_force(spark, sf):
     assert sorted(got) == sorted(want)
 
 
+def test_links_of_a_table_with_tens_of_millions_of_rows(spark, scratch):
+    # 95 times the rows exceed the range of an integer.
+    tables = {"many": spark.range(23_000_000).selectExpr("id % 4 as kind"), "kinds": spark.range(4).toDF("code")}
+    link, = foreign_keys_by_value(tables, scratch).where("table_name = 'many'").collect()
+    assert (link.target_table, link.target_column, link.included_pct, link.used_pct) == ("kinds", "code", 100, 100)
+
+
 @pytest.mark.parametrize("sf", ["sf0.01", "odd"])
 def test_format_violations_equal_sql(spark, sf):
     assert_same(discovery.format_violations(spark, data_dir(sf)), duck(data_dir(sf)), discovery.FORMAT_VIOLATIONS_SQL)
