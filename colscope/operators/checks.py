@@ -19,7 +19,7 @@ from colscope.functions.columns import qcol
 from colscope.functions.rates import pct
 from colscope.functions.text import PATTERNS, value_text
 from colscope.functions.times import as_instant, ts_literal, whole_hours
-from colscope.operators.common import literal_frame
+from colscope.operators.common import literal_frame, small_frame
 
 
 def check_null_rate(df: DataFrame, column: str, baseline_pct: float,
@@ -82,6 +82,21 @@ def check_orphans(df: DataFrame, column: str, target: DataFrame,
         F.col("value").alias("orphaned_value"), F.col("n").alias("orphaned_count"))
 
 
+def orphan_rows(df: DataFrame, column: str, keys: DataFrame, frequent: int = 100_000) -> DataFrame:
+    """The rows whose non-null ``column`` equals none of ``keys``, a table of one column.
+
+    Values with ``frequent`` rows or more are few. They are looked up once each and
+    matched by broadcast, so that the rows of such a value stay where they are instead
+    of meeting in one task.
+    """
+    c, key = qcol(column), qcol(keys.columns[0])
+    rows = df.where(c.isNotNull())
+    often = small_frame(value_counts(df, column, "__often").where(F.col("n") >= frequent).select("__often"))
+    lost = small_frame(often.join(keys, F.col("__often") == key, "left_anti"))
+    rare = rows.join(F.broadcast(often), c == F.col("__often"), "left_anti").join(keys, c == key, "left_anti")
+    return rare.unionByName(rows.join(F.broadcast(lost), c == F.col("__often"), "left_semi"))
+
+
 def check_unique(df: DataFrame, column: str) -> DataFrame:
     """Non-null values that occur in two or more rows."""
     return value_counts(df, column).where(F.col("n") >= 2).select(

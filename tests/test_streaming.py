@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from colscope.operators import checks
+from colscope.operators.checks import orphan_rows
 from colscope.operators.profile import profile_table
 from colscope.sources.findings_files import typed_findings
 from colscope.sources.tables import read_table
@@ -102,3 +103,12 @@ def test_stream_profile_runs_compare_batches(spark, scratch):
                                       max_files_per_trigger=1)
     rows = report.where("check_type = 'null_drift'").collect()
     assert [(r.column_name, r.run_at.hour) for r in rows] == [("email", 1)]
+
+
+def test_orphans_with_many_rows_are_matched_apart(spark):
+    ids = [1] * 9 + [2] * 7 + [3, 3, 4, None, None]
+    rows = spark.createDataFrame(list(enumerate(ids)), "n int, customer long")
+    for known in ([1, 4], [2, 3], []):
+        keys = spark.createDataFrame([(k,) for k in known], "id long")
+        lost = orphan_rows(rows, "customer", keys, frequent=5)
+        assert sorted(map(tuple, lost.collect())) == [(n, i) for n, i in enumerate(ids) if i is not None and i not in known]
