@@ -104,10 +104,11 @@ def sketch_key(field: T.StructField) -> Column:
     return F.concat(F.lit("v"), text)
 
 
-def _number(field: T.StructField) -> Column:
-    if is_numeric(field.dataType):
-        return qcol(field.name).cast("double")
-    return F.lit(None).cast("double")
+def _number_from_key(fields: list[T.StructField], positions: dict[str, int], k: dict[str, Column]) -> Column:
+    """The value as a double, for numeric columns; decimals are keyed by their text."""
+    numeric = [positions[f.name] for f in fields if is_numeric(f.dataType)]
+    number = F.coalesce(k["d"], k["l"].cast("double"), k["s"].try_cast("double"))
+    return F.when(F.col("col").isin(numeric), number) if numeric else F.lit(None).cast("double")
 
 
 def long_value_counts(df: DataFrame, keys: tuple[str, ...] = (),
@@ -134,16 +135,22 @@ def long_value_counts(df: DataFrame, keys: tuple[str, ...] = (),
         batch = scalar[start:start + COLUMN_BATCH]
         entries = []
         for f in batch:
-            members = [F.lit(positions[f.name]).alias("col"), value_key(f).alias("key"),
-                       _number(f).alias("num")]
+            members = [F.lit(positions[f.name]).alias("col"), value_key(f).alias("key")]
             if with_text:
-                # Only strings need their raw value: long ones are keyed by digest.
-                raw = qcol(f.name).cast("string") if is_text(f.dataType) else F.lit(None)
+                # Only long strings need their raw value, as they are keyed by digest.
+                raw = F.when(F.length(qcol(f.name)) > LONG_TEXT, qcol(f.name)) if is_text(f.dataType) else F.lit(None)
                 members.append(raw.cast("string").alias("text"))
             entries.append(F.struct(*members))
+        # A task may hold millions of distinct values. So the parts of the key are grouped
+        # without their struct, and numbers are read off the key afterwards.
+        k = {part: F.col(f"__{part}") for part in "lds"}
+        key = F.when(k["l"].isNotNull() | k["d"].isNotNull() | k["s"].isNotNull(),
+                     F.struct(*[v.alias(part) for part, v in k.items()]))
         grouped = (df.select(*key_cols, F.inline(F.array(*entries)))
-                   .groupBy(*keys, "col", "key", *text_key)
-                   .agg(F.count(F.lit(1)).alias("n"), F.max("num").alias("num")))
+                   .select(*key_cols, "col", *[F.col(f"key.{part}").alias(f"__{part}") for part in k], *text_key)
+                   .groupBy(*key_cols, "col", *k.values(), *text_key).agg(F.count(F.lit(1)).alias("n"))
+                   .select(*key_cols, "col", key.alias("key"), *text_key, "n",
+                           _number_from_key(batch, positions, k).alias("num")))
         if with_text:
             grouped = grouped.withColumn("text", F.coalesce(
                 F.col("text"), _text_from_key(batch, positions)))
@@ -164,14 +171,12 @@ def long_value_counts(df: DataFrame, keys: tuple[str, ...] = (),
 
 
 def _text_from_key(fields: list[T.StructField], positions: dict[str, int]) -> Column:
-    """Display text of a non-string value rebuilt from its grouping key, so it
+    """Display text of a value, but for long strings, rebuilt from its grouping key, so it
     is computed once per distinct value (see ``functions.text.value_text``)."""
     k = F.col("key")
     text = F.lit(None).cast("string")
     for f in fields:
         dtype = f.dataType
-        if is_text(dtype):
-            continue
         if isinstance(dtype, T.BooleanType):
             expr = F.when(k["l"] == 1, F.lit("true")).otherwise(F.lit("false"))
         elif isinstance(dtype, _INTEGRAL):

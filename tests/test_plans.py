@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from colscope.operators.profile import profile_table, profile_table_approx
+from colscope.operators.profile import long_value_counts, profile_table, profile_table_approx
 from colscope.operators.snapshots import baseline_profile, latest_profile
 from colscope.operators.drift import compare_snapshots
 from colscope.plans import findings_jobs, history_checks, profiling, rich_profile, table_checks
@@ -40,6 +40,15 @@ def test_profile_scans_the_table_once(spark):
         assert text.count("customer_orders.parquet") == 1, text
 
 
+def test_value_counts_hold_nothing_but_keys_and_counts(spark):
+    df = spark.sql("select * from values (1.50BD, -2, 'x'), (null, 7, ''), (1.50BD, 7, null) as t(price, n, s)")
+    counts = long_value_counts(df)
+    assert {(r.col, r.n, r.num) for r in counts.collect()} == {
+        (0, 2, 1.5), (0, 1, None), (1, 1, -2.0), (1, 2, 7.0), (2, 1, None)}
+    # Whatever else is grouped or summed up takes memory for every distinct value.
+    assert "max(" not in plan_text(counts)
+
+
 def test_drift_reads_profiles_only(spark):
     h = read_table(spark, data_dir("sf0.001"), "column_profiles")
     text = plan_text(compare_snapshots(latest_profile(h), baseline_profile(h)))
