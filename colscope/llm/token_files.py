@@ -16,6 +16,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -29,8 +30,10 @@ from colscope.llm.words import GAP, checkpointed
 BLOCK, INLIERS = 128, 115
 #: A segment ends with the document that fills it; so many stand in one file.
 SEGMENT, FILE = 1 << 18, 16
-#: Distinct words whose ids a task remembers before it starts anew.
+#: Distinct words whose ids a Python process remembers before it starts anew.
 REMEMBERED = 1 << 20
+#: New words that are encoded as one text.
+JOINED = 256
 _MAGIC = b"frames01"
 #: Characters that Python takes for white space, but vocabularies for marks.
 _SEPARATORS = re.compile("[\x1c-\x1f]")
@@ -146,6 +149,21 @@ class _Encoder:
     def _encode(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words in a row, and how many each has.
+
+        Many words are encoded as one text, which is faster than one at a time. An id
+        belongs to the word in which its characters start.
+        """
+        parts = [words[a:a + JOINED] for a in range(0, len(words), JOINED)]
+        found = self._tokenizer.encode_batch([" ".join(part) for part in parts], add_special_tokens=False)
+        lengths = []
+        for part, encoding in zip(parts, found):
+            starts = np.array(encoding.offsets, np.int64).reshape(-1, 2)[:, 0]
+            word = np.searchsorted(np.cumsum([len(word) + 1 for word in part]), starts, "right")
+            lengths.append(np.bincount(word, minlength=len(part)))
+        return np.fromiter(chain.from_iterable(e.ids for e in found), np.uint32), np.concatenate(lengths)
+
     def __call__(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, each with the end id, and how many each has."""
         if not self._by_word:
@@ -159,10 +177,10 @@ class _Encoder:
             self._forget()
         place = np.fromiter(map(self._places.__getitem__, words), np.int64, len(words))
         if self._places.new:
-            found = self._encode(self._places.new)
+            found, lengths = self._encode_words(self._places.new)
             self._places.new = []
-            self._stops = np.append(self._stops, self._stops[-1] + np.cumsum([len(ids) for ids in found]))
-            self._ids = np.append(self._ids, np.fromiter(chain.from_iterable(found), np.uint32))
+            self._stops = np.append(self._stops, self._stops[-1] + np.cumsum(lengths))
+            self._ids = np.append(self._ids, found)
         starts = self._stops[place]
         lengths = self._stops[place + 1] - starts
         stops = np.cumsum(lengths)
@@ -170,6 +188,12 @@ class _Encoder:
         return ids, np.diff(stops[place == 0], prepend=0)
 
 
+@lru_cache(maxsize=1)
+def _encoder(vocabulary: str, end_id: int, spaces_part_words: bool) -> _Encoder:
+    """The encoder of this process, whose words also serve the tasks that follow."""
+    return _Encoder(vocabulary, end_id, spaces_part_words)
+
+
 def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int,
                  spaces_part_words: bool = False) -> None:
     """Store the token ids of all texts under ``path``, in ascending order of ids.
@@ -189,7 +213,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int,
     def segments(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         from pyspark import TaskContext
         shard, number, waiting, size = TaskContext.get().partitionId(), 0, [], 0
-        encode = _Encoder(vocabulary.value, end_id, spaces_part_words)
+        encode = _encoder(vocabulary.value, end_id, spaces_part_words)
 
         def packed() -> pd.DataFrame:
             ids, lengths, doc_ids, known = (np.concatenate(part) for part in zip(*waiting))

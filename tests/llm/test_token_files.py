@@ -6,7 +6,7 @@ import zlib
 import numpy as np
 import pytest
 
-from colscope.llm.token_files import Segment, pack_segment, read_tokens, token_index, write_tokens
+from colscope.llm.token_files import Segment, _encoder, pack_segment, read_tokens, token_index, write_tokens
 
 VOCABULARY = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 # Invented texts: nulls, blanks, odd white space, combining marks, a very long one.
@@ -52,6 +52,20 @@ def test_stored_ids_equal_those_of_whole_texts(spark, scratch, by_word):
     assert sorted((str(r.doc_id), r.ids_crc32) for r in found) == want
 
 
+def test_tasks_of_one_process_share_the_words_they_encoded():
+    from tokenizers import Tokenizer
+    with open(VOCABULARY, encoding="utf-8") as file:
+        vocabulary = file.read()
+    words = [w for t in TEXTS[:11] if t for w in t.split()] + [f"é{i}'s" for i in range(600)]
+    _encoder(vocabulary, 2, True)(words)
+    encode = _encoder(vocabulary, 2, True)
+    known = len(encode._places)
+    ids, lengths = encode([" ".join(words), *words])
+    assert len(encode._places) == known > 600
+    want = [e.ids + [2] for e in Tokenizer.from_str(vocabulary).encode_batch([" ".join(words), *words], add_special_tokens=False)]
+    assert lengths.tolist() == [len(part) for part in want] and ids.tolist() == sum(want, [])
+
+
 def test_many_segments_and_an_empty_table(spark, scratch):
     docs = spark.range(900).selectExpr("id as doc_id", "repeat(concat('w', id, ' '), 2500) as text")
     write_tokens(docs, scratch, VOCABULARY, 2, True)
