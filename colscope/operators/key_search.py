@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 from itertools import combinations
+from math import prod
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,13 +23,21 @@ _WHOLE = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
 _KEYS = "table_name string, key_columns array<string>, n_columns int"
 _LINKS = ("table_name string, column_name string, target_table string, target_column string, "
           "included_pct double, used_pct double")
-#: Column sets whose distinct values are estimated or counted in one pass.
+_ENTRIES = "array<struct<j:int,x:bigint,y:bigint>>"
+#: Column sets that are tried in one pass.
 BATCH = 60
+#: About so many rows are in the first part of a table on which sets are tried.
+FIRST_PART = 50_000
+
+
+def _marked(*values: Column) -> list[Column]:
+    """Hashing skips nulls, so these are marked."""
+    return [*values, *[v.isNull() for v in values]]
 
 
 def _hashes(*values: Column) -> Column:
-    """Two independent hashes. Hashing skips nulls, so these are marked."""
-    marked = [*values, *[v.isNull() for v in values]]
+    """Two independent hashes."""
+    marked = _marked(*values)
     return F.struct(F.xxhash64(*marked).alias("a"), F.xxhash64(F.lit(1), *marked).alias("b"))
 
 
@@ -36,57 +45,74 @@ def composite_keys(df: DataFrame, table_name: str, store: str, max_columns: int
     """All smallest sets of up to ``max_columns`` columns that identify the rows.
 
     Rows equal in every column count once. Whole-number, text, boolean, date and time
-    columns without nulls can belong to a key. Hashes of the distinct rows are stored
-    at ``store``.
+    columns without nulls can belong to a key. Hashes of the rows are stored at ``store``.
 
     Sets grow by one column at a time. A set is passed over if it holds a smaller key,
-    or if its parts have too few distinct values. Sketches then estimate the
-    distinct values of many sets in one pass, and only those within a tenth of the number
-    of rows, six times the sketches' error, are counted exactly.
+    or if its columns have too few distinct values. Two different rows that agree in a
+    set are enough to rule it out, and most sets have many such rows. So sets are first tried on a
+    small part of the values of their most varied column, then on larger parts, and only
+    those that pass are tried on all rows.
     """
     spark = df.sparkSession
     fields = [f for f in df.schema.fields if isinstance(f.dataType, (*_WHOLE, T.BooleanType))
               or is_text(f.dataType) or is_temporal(f.dataType)]
-    row = _hashes(*[groupable(qcol(f.name), f.dataType) for f in df.schema.fields])
-    (df.select(row.alias("row"), *[F.when(qcol(f.name).isNotNull(), _hashes(qcol(f.name))).alias(f"c{i}")
-                                   for i, f in enumerate(fields)])
-     .dropDuplicates(["row"]).drop("row").write.parquet(store))
+    row = F.xxhash64(*_marked(*[groupable(qcol(f.name), f.dataType) for f in df.schema.fields]))
+    values = [value for i, f in enumerate(fields) for value in _compact(f, i)]
+    df.select(row.alias("row"), *values).write.parquet(store)
     rows = spark.read.parquet(store)
-    counts = rows.agg(F.count(F.lit(1)).alias("n"), *[F.count(f"c{i}").alias(f"c{i}") for i in range(len(fields))]).first()
-    total = counts["n"]
-    usable = [i for i in range(len(fields)) if total and counts[f"c{i}"] == total]
+    sketch = lambda c: F.hll_sketch_estimate(F.hll_sketch_agg(c, 12))
+    counts = rows.agg(F.count(F.lit(1)).alias("n"), sketch("row").alias("rows"), *[
+        f(f"a{i}").alias(f"{name}{i}") for i in range(len(fields)) for name, f in (("n", F.count), ("d", sketch))]).first()
+    distinct = {i: counts[f"d{i}"] for i in range(len(fields)) if counts["n"] and counts[f"n{i}"] == counts["n"]}
     keys: list[tuple[int, ...]] = []
-    distinct: dict[tuple[int, ...], float] = {}
     for size in range(1, max_columns + 1):
-        wanted = [s for s in combinations(usable, size) if not any(set(k) <= set(s) for k in keys)
-                  and (size == 1 or distinct[s[:-1]] * distinct[s[-1:]] >= 0.8 * total)]
-        for start in range(0, len(wanted), BATCH):
-            batch = wanted[start:start + BATCH]
-            found = _valued(rows, batch).groupBy("j").agg(
-                F.hll_sketch_estimate(F.hll_sketch_agg("value.a", 12)).alias("n")).collect()
-            distinct |= {batch[r.j]: r.n for r in found}
-        # Sets left out above have at most this many distinct values.
-        distinct |= {s: distinct[s[:-1]] * distinct[s[-1:]] for s in combinations(usable, size) if s not in distinct
-                     and s[:-1] in distinct}
-        near = [s for s in wanted if distinct[s] >= 0.9 * total]
-        for start in range(0, len(near), BATCH):
-            keys += _identifying(rows, near[start:start + BATCH])
+        # A fifth is more than ten times the error of the sketches.
+        sets = [s for s in combinations(distinct, size) if not any(set(k) <= set(s) for k in keys)
+                and prod(distinct[i] for i in s) >= 0.8 * counts["rows"]]
+        part = counts["n"] // FIRST_PART
+        while sets and part > 4:
+            sets = _identifying(rows, sets, distinct, part)
+            part //= 16
+        keys += _identifying(rows, sets, distinct)
     found = [(table_name, [fields[i].name for i in key], len(key)) for key in sorted(keys, key=lambda k: (len(k), k))]
     return spark.createDataFrame(found, _KEYS) if found else literal_frame(spark, [], _KEYS)
 
 
-def _valued(rows: DataFrame, sets: list[tuple[int, ...]]) -> DataFrame:
-    """``j, value``: each row's value of the j-th column set."""
-    mix = lambda part, s: F.xxhash64(*[F.col(f"c{i}.{part}") for i in s])
-    return rows.select(F.inline(F.array(*[F.struct(F.lit(j).alias("j"), F.struct(
-        mix("a", s).alias("a"), mix("b", s).alias("b")).alias("value")) for j, s in enumerate(sets)])))
+def _compact(field: T.StructField, i: int) -> list[Column]:
+    """The i-th column as numbers: whole numbers, dates and times as ``a``, others as
+    the hashes ``a`` and ``b``."""
+    c = qcol(field.name)
+    if isinstance(field.dataType, (*_WHOLE, T.BooleanType)):
+        return [c.cast("long").alias(f"a{i}")]
+    if isinstance(field.dataType, T.DateType):
+        return [F.unix_date(c).alias(f"a{i}")]
+    if isinstance(field.dataType, T.TimestampType):
+        return [F.unix_micros(c).alias(f"a{i}")]
+    return [F.when(c.isNotNull(), F.xxhash64(F.lit(seed), c)).alias(f"{name}{i}") for seed, name in enumerate("ab")]
 
 
-def _identifying(rows: DataFrame, sets: list[tuple[int, ...]]) -> list[tuple[int, ...]]:
-    """The column sets whose values never repeat."""
-    repeated = {r.j for r in _valued(rows, sets).groupBy("j", "value").agg(
-        F.count(F.lit(1)).alias("n")).where("n > 1").select("j").distinct().collect()}
-    return [s for j, s in enumerate(sets) if j not in repeated]
+def _identifying(rows: DataFrame, sets: list[tuple[int, ...]], distinct: dict[int, float], part: int = 1) -> list[tuple[int, ...]]:
+    """The column sets in whose values no two different rows agree.
+
+    With ``part``, only one in so many values of each set's most varied column is read.
+    Rows that agree in the set are then read all or none.
+    """
+    kept = []
+    for start in range(0, len(sets), BATCH):
+        batch = sets[start:start + BATCH]
+        by_column: dict[int, list[Column]] = {}
+        for j, s in enumerate(batch):
+            mix = [F.xxhash64(F.lit(seed), *[F.col(c) for i in s for c in (f"a{i}", f"b{i}") if c in rows.columns]).alias(name)
+                   for seed, name in enumerate("xy")]
+            by_column.setdefault(max(s, key=distinct.get), []).append(F.struct(F.lit(j).alias("j"), *mix))
+        chosen = {i: F.pmod(F.xxhash64(f"a{i}"), F.lit(part)) == 0 for i in by_column}
+        entries = F.flatten(F.array(*[F.when(chosen[i], F.array(*structs)).otherwise(F.array().cast(_ENTRIES))
+                                      for i, structs in by_column.items()]))
+        agreeing = rows.where(reduce(Column.__or__, chosen.values())).select("row", F.inline(entries)).groupBy("j", "x", "y").agg(
+            F.min("row").alias("least"), F.max("row").alias("greatest")).where("least <> greatest")
+        ruled_out = {r.j for r in agreeing.select("j").distinct().collect()}  # one row for each set at most
+        kept += [s for j, s in enumerate(batch) if j not in ruled_out]
+    return kept
 
 
 def foreign_keys_by_value(tables: dict[str, DataFrame], store: str, min_pct: int = 95) -> DataFrame:

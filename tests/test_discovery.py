@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from colscope.operators import key_search
 from colscope.operators.distributions import distribution_drift, summarize_distributions
 from colscope.operators.formats import format_violations, learn_formats
 from colscope.operators.key_search import composite_keys, foreign_keys_by_value
@@ -39,6 +40,25 @@ def test_composite_keys_equal_brute_force(spark, scratch):
         assert sorted(r.key_columns for r in found.collect()) == smallest_keys(rows, df.columns, usable)
 
 
+def test_only_likely_keys_are_tried_on_all_rows(spark, scratch, monkeypatch):
+    # One pair of 400,000 rows agrees in (a, b), and (a, c) is a key. Times without a zone count too.
+    df = spark.range(400_000).selectExpr(
+        "id div 4 as a", "if(id = 399999, 2, id % 4) as b", "concat('c', id % 4) as c", "id % 1000 as d", "id % 7 as e",
+        "timestamp_ntz'2024-03-31 01:00:00' + make_interval(0, 0, 0, 0, 0, cast(id % 90 as int)) as f")
+    tried, identifying = [], key_search._identifying
+
+    def listed(rows, sets, distinct, part=1):
+        tried.extend(sets if part == 1 else [])
+        return identifying(rows, sets, distinct, part)
+
+    monkeypatch.setattr(key_search, "_identifying", listed)
+    found = sorted(r.key_columns for r in composite_keys(df.unionAll(df.limit(9)), "t", scratch).collect())
+    sets = [s for n in (1, 2, 3) for s in itertools.combinations(df.columns, n)]
+    unique = [s for s in sets if df.groupBy(*s).count().where("count > 1").isEmpty()]
+    assert found == sorted(list(s) for s in unique if not any(set(k) < set(s) for k in unique)) and ["a", "c"] in found
+    assert len(tried) < len(sets) / 3
+
+
 def test_swapped_and_shifted_values_are_no_copies(spark, scratch):
     rows = [("a", "bc", None, 1), ("ab", "c", None, 1), ("a", "bc", 1, None), ("", "abc", None, 1)]
     df = spark.createDataFrame(rows, "x string, y string, u int, v int")
