@@ -133,20 +133,26 @@ def long_value_counts(df: DataFrame, keys: tuple[str, ...] = (),
     # its own columns, and generated code stays within method size limits.
     for start in range(0, len(scalar), COLUMN_BATCH):
         batch = scalar[start:start + COLUMN_BATCH]
-        entries = []
+        values, entries = [], []
         for f in batch:
-            members = [F.lit(positions[f.name]).alias("col"), value_key(f).alias("key")]
+            name = f"__value_{positions[f.name]}"
+            members = [F.lit(positions[f.name]).alias("col"), F.col(name).alias("key")]
+            values.append(value_key(f).alias(name))
             if with_text:
                 # Only long strings need their raw value, as they are keyed by digest.
                 raw = F.when(F.length(qcol(f.name)) > LONG_TEXT, qcol(f.name)) if is_text(f.dataType) else F.lit(None)
-                members.append(raw.cast("string").alias("text"))
+                values.append(raw.cast("string").alias(name + "_text"))
+                members.append(F.col(name + "_text").alias("text"))
             entries.append(F.struct(*members))
-        # A task may hold millions of distinct values. So the parts of the key are grouped
+        # A task keeps every distinct value of its rows in memory while it counts them. Large
+        # files give tasks of many rows, so the rows are dealt anew into parts of even size.
+        dealt = df.select(*key_cols, *values, F.xxhash64(*values).alias("__deal")).hint("rebalance", "__deal")
+        # For the same reason the parts of the key are grouped
         # without their struct, and numbers are read off the key afterwards.
         k = {part: F.col(f"__{part}") for part in "lds"}
         key = F.when(k["l"].isNotNull() | k["d"].isNotNull() | k["s"].isNotNull(),
                      F.struct(*[v.alias(part) for part, v in k.items()]))
-        grouped = (df.select(*key_cols, F.inline(F.array(*entries)))
+        grouped = (dealt.select(*key_cols, F.inline(F.array(*entries)))
                    .select(*key_cols, "col", *[F.col(f"key.{part}").alias(f"__{part}") for part in k], *text_key)
                    .groupBy(*key_cols, "col", *k.values(), *text_key).agg(F.count(F.lit(1)).alias("n"))
                    .select(*key_cols, "col", key.alias("key"), *text_key, "n",

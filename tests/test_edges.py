@@ -6,7 +6,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from colscope.operators import checks, drift
-from colscope.operators.profile import profile_table
+from colscope.operators.profile import long_value_counts, profile_table
 from colscope.operators.snapshots import baseline_profile, dedupe_history, latest_profile
 from colscope.schemas import PROFILE_SCHEMA
 
@@ -206,3 +206,11 @@ def test_wide_table_profiles_every_column(spark):
         assert r.null_count == values.count(None)
         assert r.distinct_count == len({v for v in values if v is not None})
         assert r.max_value == max(v for v in values if v is not None)
+
+
+def test_rows_are_dealt_evenly_before_their_values_are_counted(spark):
+    df = spark.range(300_000).selectExpr("id", "concat('v', id) as name", "id % 3 as kind").coalesce(1)
+    counts = long_value_counts(df)
+    assert "REBALANCE_PARTITIONS_BY_COL" in counts._jdf.queryExecution().executedPlan().toString()
+    assert {r.col: (r["count"], r["sum(n)"]) for r in counts.groupBy("col").agg(F.count("*").alias("count"), F.sum("n")).collect()} == {
+        0: (300_000, 300_000), 1: (300_000, 300_000), 2: (3, 300_000)}
