@@ -8,11 +8,11 @@ aggregate make Spark copy every row once per column, and one aggregate per
 column means one scan and one shuffle per column. Instead the table is read
 once: every value is turned into a canonical text key (equal exactly when
 Spark's grouping says the values are equal) and the row is unpivoted into
-``(column, key, number)`` entries, which one ``groupBy(column, key)`` counts
-with map-side partial aggregation, so a value carried by a third of the rows
-costs one row per task. A second, tiny aggregate per column turns those counts
-into metrics. Nested columns (arrays, maps, structs) keep their own typed
-grouping so that their equality is Spark's.
+``(column, key)`` entries. They are counted within even parts of the rows and
+then summed over all parts, so a value carried by a third of the rows costs one
+entry per part, and no task holds more values as the table grows. A last, tiny
+aggregate per column turns those counts into metrics. Nested columns (arrays,
+maps, structs) keep their own typed grouping so that their equality is Spark's.
 """
 
 from __future__ import annotations
@@ -34,6 +34,7 @@ from colscope.schemas import PCT, PROFILE_SCHEMA
 
 LONG_TEXT = 64
 COLUMN_BATCH = 64
+VALUES_PER_PART = 1_000_000
 
 
 def empty_profile(spark: SparkSession) -> DataFrame:
@@ -111,6 +112,24 @@ def _number_from_key(fields: list[T.StructField], positions: dict[str, int], k:
     return F.when(F.col("col").isin(numeric), number) if numeric else F.lit(None).cast("double")
 
 
+def even_parts(df: DataFrame, columns: int = 1) -> int:
+    """How many parts to deal the rows of ``df`` into to count the values of ``columns`` columns.
+
+    A task keeps every distinct value of its part in memory, so the number of
+    parts grows with the number of values. Smaller tables are still dealt to
+    all cores.
+    """
+    values = df.count() * columns
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return max(1, -(-values // VALUES_PER_PART), min(cores, 10 * values // VALUES_PER_PART))
+
+
+def key_from_parts(l: Column, d: Column, s: Column) -> Column:
+    """The typed key (see ``value_key``) whose fields were grouped without their struct, which saves memory."""
+    key = F.struct(l.alias("l"), d.alias("d"), s.alias("s"))
+    return F.when(l.isNotNull() | d.isNotNull() | s.isNotNull(), key)
+
+
 def long_value_counts(df: DataFrame, keys: tuple[str, ...] = (),
                       with_text: bool = False) -> DataFrame:
     """``(keys..., col, key, n, num[, text])``: rows per distinct value of every column.
@@ -144,18 +163,20 @@ def long_value_counts(df: DataFrame, keys: tuple[str, ...] = (),
                 values.append(raw.cast("string").alias(name + "_text"))
                 members.append(F.col(name + "_text").alias("text"))
             entries.append(F.struct(*members))
-        # A task keeps every distinct value of its rows in memory while it counts them. Large
-        # files give tasks of many rows, so the rows are dealt anew into parts of even size.
-        dealt = df.select(*key_cols, *values, F.xxhash64(*values).alias("__deal")).hint("rebalance", "__deal")
-        # For the same reason the parts of the key are grouped
-        # without their struct, and numbers are read off the key afterwards.
-        k = {part: F.col(f"__{part}") for part in "lds"}
-        key = F.when(k["l"].isNotNull() | k["d"].isNotNull() | k["s"].isNotNull(),
-                     F.struct(*[v.alias(part) for part, v in k.items()]))
-        grouped = (dealt.select(*key_cols, F.inline(F.array(*entries)))
-                   .select(*key_cols, "col", *[F.col(f"key.{part}").alias(f"__{part}") for part in k], *text_key)
-                   .groupBy(*key_cols, "col", *k.values(), *text_key).agg(F.count(F.lit(1)).alias("n"))
-                   .select(*key_cols, "col", key.alias("key"), *text_key, "n",
+        # The values are counted within even parts of the rows first, so that a frequent value
+        # leaves each part once, and then in parts that hold all entries of their values.
+        n_parts = even_parts(df, len(batch))
+        part = F.pmod(F.xxhash64(*values), F.lit(n_parts)).cast("int")
+        dealt = df.select(*key_cols, *values, part.alias("__part")).repartitionById(n_parts, "__part")
+        # Numbers are read off the key afterwards.
+        k = {field: F.col(f"__{field}") for field in "lds"}
+        value = [*key_cols, F.col("col"), *k.values(), *map(F.col, text_key)]
+        grouped = (dealt.select("__part", *key_cols, F.inline(F.array(*entries)))
+                   .select("__part", *key_cols, "col", *text_key,
+                           *[F.col(f"key.{field}").alias(f"__{field}") for field in k])
+                   .groupBy("__part", *value).agg(F.count(F.lit(1)).alias("n"))
+                   .repartition(n_parts, *value).groupBy(*value).agg(F.sum("n").alias("n"))
+                   .select(*key_cols, "col", key_from_parts(**k).alias("key"), *text_key, "n",
                            _number_from_key(batch, positions, k).alias("num")))
         if with_text:
             grouped = grouped.withColumn("text", F.coalesce(

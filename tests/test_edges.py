@@ -1,11 +1,12 @@
 """Boundary cases of profiles and checks, on small frames built here."""
 
 import datetime as dt
+import re
 from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from colscope.operators import checks, drift
+from colscope.operators import checks, drift, profile
 from colscope.operators.profile import long_value_counts, profile_table
 from colscope.operators.snapshots import baseline_profile, dedupe_history, latest_profile
 from colscope.schemas import PROFILE_SCHEMA
@@ -211,6 +212,17 @@ def test_wide_table_profiles_every_column(spark):
 def test_rows_are_dealt_evenly_before_their_values_are_counted(spark):
     df = spark.range(300_000).selectExpr("id", "concat('v', id) as name", "id % 3 as kind").coalesce(1)
     counts = long_value_counts(df)
-    assert "REBALANCE_PARTITIONS_BY_COL" in counts._jdf.queryExecution().executedPlan().toString()
+    plan = counts._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"shufflepartitionidpassthrough\(direct_shuffle_partition_id\(__part#\d+\), 8\)", plan)
     assert {r.col: (r["count"], r["sum(n)"]) for r in counts.groupBy("col").agg(F.count("*").alias("count"), F.sum("n")).collect()} == {
         0: (300_000, 300_000), 1: (300_000, 300_000), 2: (3, 300_000)}
+
+
+def test_no_task_counts_more_values_as_a_table_grows(spark, monkeypatch):
+    monkeypatch.setattr(profile, "VALUES_PER_PART", 10_000)
+    for rows in (20_000, 80_000):
+        df = spark.range(rows).selectExpr("id", "id % 3 as kind", "double(id) as amount").coalesce(1)
+        counts = long_value_counts(df)
+        entries = [r["count"] for r in counts.groupBy(F.spark_partition_id()).count().collect()]
+        assert sum(entries) == 2 * rows + 3
+        assert max(entries) < 10_000
