@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from colscope.operators import checks
+from colscope.operators import checks, profile
 from colscope.operators.checks import orphan_rows
 from colscope.operators.profile import profile_table
 from colscope.sources.findings_files import typed_findings
@@ -47,6 +47,17 @@ def test_stream_profile_over_batches_and_restart(spark, scratch):
     assert _rows(got) == _rows(profile_table(orders, "customer_orders", RUN))
 
 
+def test_no_task_merges_more_stored_counts_as_a_table_grows(spark, monkeypatch):
+    monkeypatch.setattr(profile, "VALUES_PER_PART", 10_000)
+    df = spark.range(60_000).selectExpr("id", "nullif(id % 3, 0) as kind").coalesce(1)
+    counts = jobs.value_partials(df).coalesce(1)
+    merged = jobs.merge_partials(counts.union(counts))
+    entries = [r["count"] for r in merged.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(entries) == 60_003 and max(entries) < 10_000
+    assert {(r.key.l, r.n) for r in merged.where("col = 1 and key is not null").collect()} == {(1, 40_000), (2, 40_000)}
+    assert merged.where("key is null").first().n == 40_000
+
+
 def test_stream_daily_null_rate_counts_every_row_once(spark, scratch):
     orders = read_table(spark, data_dir("odd"), "customer_orders")
     parts = _split(orders, scratch + "/parts", 3)
