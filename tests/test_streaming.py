@@ -1,11 +1,14 @@
 """Streaming jobs: several micro-batches and restarts give the batch result."""
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
 from colscope.operators import checks, profile
 from colscope.operators.checks import orphan_rows
 from colscope.operators.profile import profile_table
 from colscope.sources.findings_files import typed_findings
+from colscope.sources.history import read_history
 from colscope.sources.tables import read_table
 from colscope.streaming import jobs
 from tests.conftest import data_dir
@@ -102,7 +105,6 @@ def test_stream_findings_store_each_id_once(spark, scratch):
 
 
 def test_stream_profile_runs_compare_batches(spark, scratch):
-    import datetime as dt
     orders = read_table(spark, data_dir("odd"), "customer_orders")
     source = scratch + "/source"
     orders.where("id % 2 = 0").coalesce(1).write.parquet(source)
@@ -116,6 +118,20 @@ def test_stream_profile_runs_compare_batches(spark, scratch):
     assert [(r.column_name, r.run_at.hour) for r in rows] == [("email", 1)]
 
 
+def test_larger_batches_are_profiled_in_more_parts(spark, scratch, monkeypatch):
+    monkeypatch.setattr(profile, "VALUES_PER_PART", 5_000)
+    parts, even_parts = [], profile.even_parts
+    monkeypatch.setattr(profile, "even_parts", lambda *args: parts.append(even_parts(*args)) or parts[-1])
+    for rows in (40_000, 80_000):
+        spark.range(rows).selectExpr("id", "id % 3 as kind").coalesce(1).write.mode("append").parquet(scratch + "/source")
+    jobs.stream_profile_runs(spark, scratch + "/source", "t", scratch + "/h", scratch + "/d", scratch + "/s",
+                             dt.datetime(2024, 7, 1, tzinfo=dt.timezone.utc), max_files_per_trigger=1)
+    assert parts == [16, 32]
+    stored = read_history(spark, scratch + "/h").select("column_name", "row_count", "distinct_count")
+    assert sorted(map(tuple, stored.collect())) == [
+        ("id", 40_000, 40_000), ("id", 80_000, 80_000), ("kind", 40_000, 3), ("kind", 80_000, 3)]
+
+
 def test_orphans_with_many_rows_are_matched_apart(spark):
     ids = [1] * 9 + [2] * 7 + [3, 3, 4, None, None]
     rows = spark.createDataFrame(list(enumerate(ids)), "n int, customer long")
