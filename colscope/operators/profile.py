@@ -285,7 +285,7 @@ def profile_table(df: DataFrame, table_name: str,
     if not df.schema.fields:
         return empty_profile(spark)
     metrics = metrics_from_counts(long_value_counts(df), df.schema, pad=True)
-    return _in_schema_order(metrics).select(
+    return in_schema_order(metrics).select(
         F.lit(table_name).alias("table_name"), "column_name", "data_type",
         F.coalesce("row_count", F.lit(0)).cast("long").alias("row_count"),
         F.coalesce("null_count", F.lit(0)).cast("long").alias("null_count"),
@@ -296,10 +296,14 @@ def profile_table(df: DataFrame, table_name: str,
         ts_literal(profiled_at).alias("profiled_at"))
 
 
-def _in_schema_order(metrics: DataFrame) -> DataFrame:
+def in_schema_order(metrics: DataFrame) -> DataFrame:
     """One row per column in schema order: so few rows that one partition
-    sorts them."""
-    return metrics.coalesce(1).sortWithinPartitions("col")
+    sorts them.
+
+    The rows are shuffled into it. With ``coalesce`` one task would sum up all
+    parts itself, and hold memory for each of them until it ends.
+    """
+    return metrics.repartition(1).sortWithinPartitions("col")
 
 
 def profile_table_approx(df: DataFrame, table_name: str, profiled_at: dt.datetime | str,
@@ -394,7 +398,7 @@ def profile_sampled(df: DataFrame, table_name: str, fraction: float = 0.1,
         "min_value", "max_value",
         F.coalesce("empty_string_count", F.lit(0)).alias("m_empty"))
     out = with_scalars(per_column, rows)
-    return out.coalesce(1).sortWithinPartitions("col").select(
+    return in_schema_order(out).select(
         F.lit(table_name).alias("table_name"), "column_name", "data_type",
         F.col("row_count").cast("long").alias("row_count"),
         F.col("sample_rows").cast("long").alias("sample_rows"),

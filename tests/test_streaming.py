@@ -132,6 +132,16 @@ def test_larger_batches_are_profiled_in_more_parts(spark, scratch, monkeypatch):
         ("id", 40_000, 40_000), ("id", 80_000, 80_000), ("kind", 40_000, 3), ("kind", 80_000, 3)]
 
 
+def test_no_task_sums_up_the_parts_of_others(spark):
+    df = spark.range(30).selectExpr("id", "id % 3 as kind")
+    stored = jobs.value_partials(df)
+    for result in (profile_table(df, "t", RUN), profile.profile_sampled(df, "t", 1.0),
+                   jobs.profile_from_partials(stored, df.schema, "t", RUN)):
+        plan = result._jdf.queryExecution().executedPlan().toString()
+        assert "Exchange SinglePartition, REPARTITION_BY_NUM" in plan and "Coalesce 1" not in plan
+        assert [(r.column_name, r.row_count, r.distinct_count) for r in result.collect()] == [("id", 30, 30), ("kind", 30, 3)]
+
+
 def test_orphans_with_many_rows_are_matched_apart(spark):
     ids = [1] * 9 + [2] * 7 + [3, 3, 4, None, None]
     rows = spark.createDataFrame(list(enumerate(ids)), "n int, customer long")
